@@ -7,12 +7,14 @@ with it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    """Text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Text of ``<name>.sql``; ``@other@`` stands for ``(<text of other.sql>)``."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@([a-z_]+)@", lambda m: "(" + load(m.group(1)) + ")", text)
 
 
 def available() -> list[str]:
