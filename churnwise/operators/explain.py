@@ -86,32 +86,38 @@ def _log_odds(values: dict[str, Column]) -> Column:
     return z
 
 
-def shapley_columns(df: DataFrame, background: Sequence[dict[str, float]]) -> tuple[dict[str, Column], Column]:
-    """Exact Shapley values of the model probability for each input, and the base value.
-
-    v(S) averages p over the background with the inputs in S taken from the
-    customer; each input's value weighs the 8 subsets without it by
-    |S|! (3 - |S|)! / 4!.
-    """
+def coalition_values(df: DataFrame, background: Sequence[dict[str, float]]) -> dict[frozenset, Column]:
+    """v(S) for every subset S of the inputs: mean model probability over the
+    background with the inputs in S taken from the customer."""
     enc = encoded_inputs(df)
-    m = len(ENCODED_FEATURES)
+    out = {}
+    for size in range(len(ENCODED_FEATURES) + 1):
+        for subset in itertools.combinations(ENCODED_FEATURES, size):
+            s = frozenset(subset)
+            total = None
+            for r in background:
+                values = {n: (enc[n] if n in s else F.lit(r[n])) for n in ENCODED_FEATURES}
+                p = sigmoid(_log_odds(values))
+                total = p if total is None else total + p
+            out[s] = total / F.lit(float(len(background)))
+    return out
 
-    def v(subset: frozenset) -> Column:
-        total = None
-        for r in background:
-            values = {n: (enc[n] if n in subset else F.lit(r[n])) for n in ENCODED_FEATURES}
-            p = sigmoid(_log_odds(values))
-            total = p if total is None else total + p
-        return total / F.lit(float(len(background)))
 
-    values = {}
-    cache: dict[frozenset, Column] = {}
+def _coalition_name(s: frozenset) -> str:
+    return "_v_" + "_".join(sorted(str(ENCODED_FEATURES.index(n)) for n in s))
 
-    def vv(s):
-        if s not in cache:
-            cache[s] = v(s)
-        return cache[s]
 
+def with_shapley(df: DataFrame, background: Sequence[dict[str, float]], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``shap_<input>`` for each encoded input and ``shap_base``.
+
+    The 16 coalition values are computed in one projection and combined in a
+    second, which keeps each generated code block small. Each input's value
+    weighs the 8 subsets without it by |S|! (3 - |S|)! / 4!.
+    """
+    m = len(ENCODED_FEATURES)
+    values = coalition_values(df, background)
+    stage = df.select(*[F.col(c) for c in keep], *[v.alias(_coalition_name(s)) for s, v in values.items()])
+    cols = []
     for j in ENCODED_FEATURES:
         others = [n for n in ENCODED_FEATURES if n != j]
         acc = None
@@ -119,40 +125,40 @@ def shapley_columns(df: DataFrame, background: Sequence[dict[str, float]]) -> tu
             weight = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
             for s in itertools.combinations(others, size):
                 s = frozenset(s)
-                term = F.lit(weight) * (vv(s | {j}) - vv(s))
+                term = F.lit(weight) * (F.col(_coalition_name(s | {j})) - F.col(_coalition_name(s)))
                 acc = term if acc is None else acc + term
-        values[j] = acc
-    return values, vv(frozenset())
+        cols.append(acc.alias(f"shap_{j}"))
+    return stage.select(*[F.col(c) for c in keep], *cols, F.col(_coalition_name(frozenset())).alias("shap_base"))
 
 
 def probability_shapley(df: DataFrame, key: str = "customerID", background_size: int = 5, seed: int = SEED) -> DataFrame:
     """Long table ``(key, feature, shapley_value, base_value)`` named by raw input."""
     background = background_rows(df, key, background_size, seed)
-    values, base = shapley_columns(df, background)
+    wide = with_shapley(df, background, [key])
     rows = F.array(*[
-        F.struct(F.lit(raw).alias("feature"), values[enc].alias("shapley_value"))
+        F.struct(F.lit(raw).alias("feature"), F.col(f"shap_{enc}").alias("shapley_value"))
         for enc, raw in zip(ENCODED_FEATURES, RAW_INPUTS)
     ])
-    return df.select(key, F.inline(rows), base.alias("base_value"))
+    return wide.select(key, F.inline(rows), F.col("shap_base").alias("base_value"))
 
 
 def dependence_rows(df: DataFrame, pairs: Sequence[tuple[str, str]] = (("tenure", "MonthlyCharges"), ("MonthlyCharges", "tenure")),
                     key: str = "customerID", background_size: int = 5, seed: int = SEED) -> DataFrame:
     """Per customer and pair: the feature's value and Shapley value, and the colouring feature's value."""
     background = background_rows(df, key, background_size, seed)
-    values, _ = shapley_columns(df, background)
     by_raw = dict(zip(RAW_INPUTS, ENCODED_FEATURES))
+    wide = with_shapley(df, background, [key, "tenure", "MonthlyCharges"])
     rows = F.array(*[
         F.struct(
             F.lit(f).alias("feature"),
             F.col(f).cast("double").alias("feature_value"),
-            values[by_raw[f]].alias("attribution"),
+            F.col(f"shap_{by_raw[f]}").alias("attribution"),
             F.lit(c).alias("color_feature"),
             F.col(c).cast("double").alias("color_value"),
         )
         for f, c in pairs
     ])
-    return df.select(key, F.inline(rows))
+    return wide.select(key, F.inline(rows))
 
 
 def permutation_importance(df: DataFrame, label: Column, key: str = "customerID", inputs: Sequence[str] = RAW_INPUTS,
