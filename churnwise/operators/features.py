@@ -77,18 +77,23 @@ def indicator(c: str | Column, value) -> Column:
     return col(c).eqNullSafe(F.lit(value)).cast("int")
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each categorical column.
+def guard_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> None:
+    """Fail before collecting levels of a column that is not really categorical.
 
-    A cheap approximate count first guards the driver against a column that is
-    not really categorical.
+    A HyperLogLog count is cheap and bounded in memory, unlike collecting the
+    distinct values themselves.
     """
-    if not cols:
-        return {}
     approx = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first().asDict()
     wide = [c for c, n in approx.items() if n > max_levels]
     if wide:
         raise ValueError(f"too many levels to dummy-code: {', '.join(wide)}")
+
+
+def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of each categorical column, guarded by ``guard_levels``."""
+    if not cols:
+        return {}
+    guard_levels(df, cols, max_levels)
     row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in cols]).first()
     return {c: list(row[c]) for c in cols}
 
@@ -242,7 +247,7 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     """
     numeric, categorical = list(numeric), list(categorical)
     if categorical:
-        category_levels(train, categorical)  # guards the level count before collecting
+        guard_levels(train, categorical)
     first = train.agg(
         *[F.median(F.col(c).cast("double")).alias(f"med_{i}") for i, c in enumerate(numeric)],
         *[F.mode(F.col(c).cast("string"), True).alias(f"mode_{i}") for i, c in enumerate(categorical)],
