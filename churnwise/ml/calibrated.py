@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from churnwise.ml.calibration import apply_sigmoid, fit_sigmoid
 from churnwise.ml.learners import FEATURES, LABEL, WEIGHT, Learner
+from churnwise.ml.mlp import MlpModel
 from churnwise.operators.features import Preprocessor, fit_preprocessor
 from churnwise.operators.sampling import with_balanced_weight
 
@@ -161,7 +162,11 @@ def save_bundle(model: CalibratedModel, holdout: DataFrame, path: str, extra: di
         **(extra or {}),
     }
     for k, m in enumerate(model.members):
-        m.model.write().overwrite().save(os.path.join(path, f"member_{k}"))
+        target = os.path.join(path, f"member_{k}")
+        if hasattr(m.model, "write"):
+            m.model.write().overwrite().save(target)
+        else:
+            m.model.save_to(spark, target)
         meta["members"].append({
             "model_class": type(m.model).__name__, "prep": json.loads(m.prep.to_json()),
             "slope": m.slope, "intercept": m.intercept,
@@ -175,7 +180,11 @@ def load_bundle(spark: SparkSession, path: str, learner: Learner) -> tuple[Calib
     meta = json.loads(spark.read.json(os.path.join(path, "metadata")).first()["metadata"])
     members = []
     for k, m in enumerate(meta["members"]):
-        cls = MODEL_CLASSES[m["model_class"]]
-        members.append(Member(Preprocessor(**m["prep"]), cls.load(os.path.join(path, f"member_{k}")), m["slope"], m["intercept"]))
+        target = os.path.join(path, f"member_{k}")
+        if m["model_class"] == "MlpModel":
+            fitted = MlpModel.load_from(spark, target)
+        else:
+            fitted = MODEL_CLASSES[m["model_class"]].load(target)
+        members.append(Member(Preprocessor(**m["prep"]), fitted, m["slope"], m["intercept"]))
     model = CalibratedModel(learner, members, meta["numeric"], meta["categorical"], meta["threshold"])
     return model, spark.read.parquet(os.path.join(path, "holdout")), meta

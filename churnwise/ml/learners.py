@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import SEED
+from churnwise.session import ship_package
 
 FEATURES = "features"
 LABEL = "label"
@@ -168,6 +169,7 @@ class KernelSvmLearner(Learner):
     dim: int | None = None
 
     def prepare(self, df, features=FEATURES):
+        ship_package(df.sparkSession)
         if self.dim is None:
             self.dim = len(df.select(vector_to_array(features).alias("a")).first()["a"])
         rff = self._map(self.dim)

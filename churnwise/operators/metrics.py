@@ -12,12 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import clipped_log_loss, ratio_or_zero
 from churnwise.operators.ordering import ranked
+from churnwise.session import ship_package
 
 Y = "actual_churn"
 P = "predicted_churn_probability"
@@ -325,6 +326,9 @@ def format_mean_std(mean: Column, std: Column, decimals: int = 3) -> Column:
     formatter does; the helper only runs over small report tables.
     """
     spec = f".{decimals}f"
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
 
     @F.pandas_udf(T.StringType())
     def _fmt(m, s):

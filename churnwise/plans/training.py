@@ -20,6 +20,7 @@ from churnwise.ml.learners import (
     LogisticLearner,
     RandomForestLearner,
 )
+from churnwise.ml.mlp import MlpLearner
 from churnwise.operators import metrics as M
 from churnwise.operators.features import CUSTOMER_PREDICTORS, customer_features
 from churnwise.operators.sampling import stratified_folds, stratified_split
@@ -124,6 +125,12 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, output_path: str | Non
     return fit_on_given_folds(spark, data_dir, BoostedTreesLearner(num_trees=200, step=0.05, max_depth=3, min_rows=5), output_path)
 
 
+def mlp_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """ReLU network with early stopping and sigmoid calibration; held-out customers scored."""
+    learner = MlpLearner(hidden=(128,), alpha=1e-4, learning_rate=1e-3)
+    return fit_on_given_folds(spark, data_dir, learner, output_path)
+
+
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated (mean of five sigmoid-calibrated fold models) and uncalibrated test probabilities."""
     loaded = telco.customer_load(spark, data_dir)
