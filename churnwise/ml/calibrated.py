@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -27,6 +27,7 @@ from churnwise.ml.calibration import apply_sigmoid, fit_sigmoid
 from churnwise.ml.learners import FEATURES, LABEL, WEIGHT, Learner
 from churnwise.ml.mlp import MlpModel
 from churnwise.operators.features import Preprocessor, fit_preprocessor
+from churnwise.operators.metrics import ranking_metrics
 from churnwise.operators.sampling import with_balanced_weight
 
 MODEL_CLASSES = {
@@ -83,6 +84,7 @@ class CalibratedModel:
     numeric: list[str]
     categorical: list[str]
     threshold: float = 0.5
+    fold_average_precision: dict = field(default_factory=dict)
 
     @property
     def feature_names(self) -> list[str]:
@@ -130,12 +132,18 @@ def fit_calibrated(learner: Learner, train: DataFrame, numeric, categorical, lab
     scores = results[0][1]
     for _, s in results[1:]:
         scores = scores.unionByName(s)
+    scores = scores.cache()
     sigmoids = fit_sigmoid(scores, [fold], "_score", LABEL)
     for k, m in zip(folds, members):
         a, b, _ = sigmoids[(k,)]
         m.slope, m.intercept = a, b
+    # Validation average precision of each fold's model on its held-out fold.
+    per_fold = ranking_metrics(scores, [fold], y=LABEL, p="_score").collect()
+    scores.unpersist()
     train.unpersist()
-    return CalibratedModel(learner, members, list(numeric), list(categorical))
+    model = CalibratedModel(learner, members, list(numeric), list(categorical))
+    model.fold_average_precision = {r[fold]: r["average_precision"] for r in per_fold}
+    return model
 
 
 def fit_plain(learner: Learner, train: DataFrame, numeric, categorical, label: str):

@@ -8,8 +8,10 @@ training rows, so held-out labels never influence a fit.
 from __future__ import annotations
 
 import os
+import statistics
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.ml.calibrated import design, fit_calibrated, fit_plain, save_bundle
@@ -21,11 +23,13 @@ from churnwise.ml.learners import (
     RandomForestLearner,
 )
 from churnwise.ml.mlp import MlpLearner
+from churnwise.ml.treeshap import explain, read_trees
 from churnwise.operators import metrics as M
 from churnwise.operators.features import CUSTOMER_PREDICTORS, customer_features
 from churnwise.operators.sampling import stratified_folds, stratified_split
 from churnwise.plans import subscriber as subscriber_jobs
 from churnwise.plans import telco
+from churnwise.session import job_folder
 from churnwise.sources.tables import read_table
 
 KEY = "customerID"
@@ -185,3 +189,80 @@ def subscriber_model_training(spark: SparkSession, data_dir: str, output_path: s
     report = M.classification_report(scored.withColumn("_g", F.lit(1)), 0.5, ["_g"], y="Churn", p=P)
     return report.select("label", "precision", "recall", "f1", "support")
 
+
+
+BENCHMARK_LEARNERS = (
+    LogisticLearner(C=1.0),
+    KernelSvmLearner(C=300.0, gamma=0.01),
+    RandomForestLearner(num_trees=300, max_depth=8, min_rows=5),
+    BoostedTreesLearner(num_trees=200, step=0.05, max_depth=3, min_rows=5),
+    MlpLearner(hidden=(128,), alpha=1e-4, learning_rate=1e-3),
+)
+
+
+def _settings(learner: Learner) -> dict[str, str]:
+    return {k: str(v) for k, v in learner.__dict__.items() if k not in ("name", "params", "dim") and isinstance(v, (int, float, str, bool, tuple))}
+
+
+def model_benchmark(spark: SparkSession, data_dir: str, threshold: float = 0.30, repeats: int = 400,
+                    parallel_models: int = 2) -> DataFrame:
+    """Calibrate and compare the five learners on the engineered telco table; one row per model.
+
+    A stratified 20% holdout is scored by every model. Validation average
+    precision (mean and population deviation) comes from each calibration
+    fold's held-out rows, so test rows play no part in picking the champion.
+    Test metrics are at the campaign threshold, with bootstrap deviations.
+    """
+    feats = customer_features(telco.raw_customers(spark, data_dir))
+    split = stratified_split(feats, KEY, "Churn", 0.2, SEED)
+    train = stratified_folds(split.where(F.col("split") == "train").drop("split"), KEY, "Churn", 5, SEED).cache()
+    test = split.where(F.col("split") == "test").drop("split").cache()
+
+    def run(learner):
+        model = fit_calibrated(learner, train, list(CUSTOMER_PREDICTORS), [], "Churn", "fold")
+        scored = model.predict(test).select(F.lit(learner.name).alias("model_name"), KEY, F.col("Churn").alias("actual_churn"), P)
+        return learner, model, scored.cache()
+
+    with ThreadPoolExecutor(max_workers=parallel_models) as pool:
+        results = list(pool.map(run, BENCHMARK_LEARNERS))
+    summary_rows = []
+    for learner, model, _ in results:
+        aps = [v for v in model.fold_average_precision.values() if v is not None]
+        summary_rows.append((learner.name, statistics.fmean(aps), statistics.pstdev(aps), _settings(learner)))
+    summary = spark.createDataFrame(summary_rows, "model_name string, validation_pr_auc_mean double, validation_pr_auc_std double, best_parameters map<string,string>")
+    scored = results[0][2]
+    for _, _, s in results[1:]:
+        scored = scored.unionByName(s)
+    quality = M.evaluate(scored, threshold, ["model_name"]).select(
+        "model_name", F.col("roc_auc").alias("test_roc_auc"), F.col("average_precision").alias("test_pr_auc"),
+        F.col("brier_score").alias("test_brier"), F.col("log_loss").alias("test_log_loss"), "accuracy",
+        "balanced_accuracy", "precision", "recall", "f1", "flagged_rate",
+    )
+    spread = M.bootstrap_std(scored, ["model_name"], KEY, repeats=repeats).select(
+        "model_name", F.col("roc_auc_std").alias("test_roc_auc_std"), F.col("average_precision_std").alias("test_pr_auc_std"),
+        F.col("brier_score_std").alias("test_brier_std"),
+    )
+    board = summary.join(quality, "model_name").join(spread, "model_name")
+    w = Window.orderBy(F.col("validation_pr_auc_mean").desc(), F.col("model_name").asc())
+    # One row per model: a single-partition window over five rows.
+    board = board.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_champion", F.col("rank") == 1)
+    return board.withColumn("threshold", F.lit(float(threshold)))
+
+
+def tree_attribution(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Path-dependent Shapley attributions (log-odds) of the fitted boosted trees for every customer.
+
+    The model is fitted on a stratified 80% of customers and explains all of
+    them; a customer's attributions plus ``base_value`` equal its log-odds.
+    The fitted model is saved under ``output_path`` (or a fresh job folder).
+    """
+    feats = customer_features(telco.raw_customers(spark, data_dir))
+    split = stratified_split(feats, KEY, "Churn", 0.2, SEED)
+    train = split.where(F.col("split") == "train")
+    learner = BoostedTreesLearner(num_trees=200, step=0.05, max_depth=3, min_rows=5)
+    prep, model = fit_plain(learner, train, list(CUSTOMER_PREDICTORS), [], "Churn")
+    folder = os.path.join(output_path or job_folder(spark, "tree_attribution"), "model")
+    model.write().overwrite().save(folder)
+    trees = read_trees(spark, folder)
+    rows = feats.select(KEY, F.array(*prep.feature_columns()).alias("x"))
+    return explain(rows, trees, [n[len("num__"):] for n in prep.feature_names], KEY)

@@ -63,6 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under the shared checkpoint folder."""
+    import os
+    import uuid
+
+    return os.path.join(ensure_checkpoint_dir(spark), "jobs", job, uuid.uuid4().hex)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage.
 

@@ -15,7 +15,6 @@ so a stopped job resumes where it left off without losing or repeating rows:
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnwise.functions import fixed_model as FM
 from churnwise.operators.clean import transaction_cleaning, usage_cleaning
 from churnwise.operators.events import transaction_aggregates, usage_aggregates
-from churnwise.session import ensure_checkpoint_dir
+from churnwise.session import job_folder
 from churnwise.sources.requests import parsed, records, request_checks, typed_member
 from churnwise.sources.tables import SCHEMAS
 
@@ -42,8 +41,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | Non
 
 def workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's output and checkpoint under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "streams", job, uuid.uuid4().hex)
+    return job_folder(spark, job)
 
 
 # ---------------------------------------------------------------------------
