@@ -95,3 +95,22 @@ def finite_or_zero(c: str | Column) -> Column:
 
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def join_on_groups(left, right, keys, how: str = "inner"):
+    """Join on ``keys`` treating null as a value, so a null group key still finds its row.
+
+    Plain equi-joins never match nulls; group tables built by ``groupBy`` do
+    keep a null group, and joining them back must not lose it.
+    """
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = None
+    for k in keys:
+        c = F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`"))
+        cond = c if cond is None else cond & c
+    extra = [c for c in right.columns if c not in keys]
+    joined = l.join(r, cond, how)
+    return joined.select(*[F.col(f"_l.`{c}`").alias(c) for c in left.columns], *[F.col(f"_r.`{c}`").alias(c) for c in extra])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions.columns import clipped_log_loss, ratio_or_zero
+from churnwise.functions.columns import clipped_log_loss, join_on_groups, ratio_or_zero
 from churnwise.operators.ordering import ranked
 from churnwise.session import ship_package
 
@@ -122,7 +122,7 @@ def score_table(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, we
     )
     # Group totals: one small row per group, joined back by broadcast.
     tot = grouped.groupBy(*by).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
-    return table.join(F.broadcast(tot), list(by), "inner") if by else table.crossJoin(F.broadcast(tot))
+    return join_on_groups(table, F.broadcast(tot), by)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
@@ -206,7 +206,7 @@ def reliability_curve(scored: DataFrame, by: Sequence[str], bins: int = 10, y: s
     """
     qs = [i / bins for i in range(1, bins)]
     edges = scored.groupBy(*by).agg(F.percentile(F.col(p), F.array(*[F.lit(q) for q in qs])).alias("_edges"))
-    binned = scored.join(F.broadcast(edges), list(by), "inner") if by else scored.crossJoin(F.broadcast(edges))
+    binned = join_on_groups(scored, F.broadcast(edges), by)
     binned = binned.withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col(p))).cast("int"))
     return binned.groupBy(*by, "bin").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -246,10 +246,10 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], lo: int = 5, hi: int =
     spark = scored.sparkSession
     grid = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("_g"))
     groups = pos_counts.select(*by).distinct()
-    full = groups.crossJoin(F.broadcast(grid)).join(pos_counts, [*by, "_g"], "left").fillna(0, ["_pos", "_neg"])
+    full = join_on_groups(groups.crossJoin(F.broadcast(grid)), pos_counts, [*by, "_g"], "left").fillna(0, ["_pos", "_neg"])
     totals = pos_counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(F.col("_g").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = full.join(F.broadcast(totals), list(by), "inner") if by else full.crossJoin(F.broadcast(totals))
+    swept = join_on_groups(full, F.broadcast(totals), by)
     swept = swept.withColumns({"tp": F.sum("_pos").over(w), "fp": F.sum("_neg").over(w)})
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("_P") - tp, F.col("_N") - fp
@@ -289,7 +289,7 @@ def bootstrap_std(scored: DataFrame, by: Sequence[str], key: str, repeats: int =
     brier = weighted.groupBy(*groups).agg(
         (F.sum(F.col("_w") * F.pow(F.col(p) - F.col(y), 2)) / F.sum("_w")).alias("brier_score"),
     )
-    per_rep = rank.join(brier, groups, "inner").where(F.col("roc_auc").isNotNull())
+    per_rep = join_on_groups(rank, brier, groups).where(F.col("roc_auc").isNotNull())
     return per_rep.groupBy(*by).agg(
         F.stddev_samp("roc_auc").alias("roc_auc_std"),
         F.stddev_samp("average_precision").alias("average_precision_std"),
@@ -305,7 +305,7 @@ def evaluate(scored: DataFrame, t: float, by: Sequence[str], y: str = Y, p: str
     plain = counts.select(*by, "tn", "fp", "fn", "tp", *[rates[m].alias(m) for m in THRESHOLD_METRICS])
     ranks = ranking_metrics(scored, by, y, p)
     losses = probability_losses(scored, by, y, p).drop("rows")
-    return plain.join(ranks, list(by), "inner").join(losses, list(by), "inner")
+    return join_on_groups(join_on_groups(plain, ranks, by), losses, by)
 
 
 def log_loss_by_split(scored: DataFrame, by: Sequence[str], split: str = "split", train_value: str = "oof",

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import join_on_groups
 from churnwise.session import freeze
 
 DEFAULT_MAX_ROWS_PER_TASK = 2_000_000
@@ -80,7 +81,7 @@ def _ranked_by_range(df, group_cols, order, rank_col, running, slices):
         *[F.coalesce(F.sum(f"_t{c}").over(before), F.lit(0)).alias(f"_off{c}") for c in sums],
     )
     # One row per (group, slice): bounded by the slice count, safe to broadcast.
-    joined = cut.join(F.broadcast(offsets), [*group_cols, "_slice"], "inner")
+    joined = join_on_groups(cut, F.broadcast(offsets), [*group_cols, "_slice"])
     local = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
     frame = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exprs = {rank_col: (F.row_number().over(local) + F.col("_off_n")).cast("long")}

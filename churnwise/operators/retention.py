@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import join_on_groups
 from churnwise.operators.ordering import ranked
 
 P = "predicted_churn_probability"
@@ -63,7 +64,7 @@ def contact_list(scored: DataFrame, by: Sequence[str], budget: float = 0.20, key
     sizes = group_sizes(scored, by, p)
     r = rank_by_risk(scored, by, key, p)
     # One row per group: broadcast.
-    r = r.join(F.broadcast(sizes), list(by), "inner")
+    r = join_on_groups(r, F.broadcast(sizes), by)
     return r.where(F.col("risk_rank") <= budget_k(F.col("n"), budget)).select(*by, key, p, "risk_rank")
 
 
@@ -81,7 +82,7 @@ def budget_curve(scored: DataFrame, by: Sequence[str], percents: Sequence[int] =
         "risk_rank", budget_k(F.col("n"), F.col("budget_percent") / F.lit(100.0))
     )
     r = rank_by_risk(scored, by, key, p, cumulative=True)
-    hit = r.join(F.broadcast(wanted.select(*by, "budget_percent", "risk_rank")), [*by, "risk_rank"], "inner")
+    hit = join_on_groups(r, F.broadcast(wanted.select(*by, "budget_percent", "risk_rank")), [*by, "risk_rank"])
     s = F.col("cumulative_risk")
     return hit.select(
         *by,
@@ -100,7 +101,7 @@ def campaign_value(scored: DataFrame, by: Sequence[str], budget: float = 0.20, a
     listed = contact_list(scored, by, budget, key, p)
     sizes = group_sizes(scored, by, p)
     s = listed.groupBy(*by).agg(F.count(F.lit(1)).alias("targeted"), F.sum(p).alias("_s"))
-    out = sizes.join(s, list(by), "inner")
+    out = join_on_groups(sizes, s, by)
     return out.select(
         *by,
         F.col("n").alias("test_customers"),
@@ -119,7 +120,7 @@ def campaign_value(scored: DataFrame, by: Sequence[str], budget: float = 0.20, a
 def risk_concentration(scored: DataFrame, by: Sequence[str], key: str = KEY, p: str = P) -> DataFrame:
     """Cumulative risk and its share of the total against the share of customers contacted."""
     sizes = group_sizes(scored, by, p)
-    r = rank_by_risk(scored, by, key, p, cumulative=True).join(F.broadcast(sizes), list(by), "inner")
+    r = join_on_groups(rank_by_risk(scored, by, key, p, cumulative=True), F.broadcast(sizes), by)
     return r.select(
         *by,
         "risk_rank",
@@ -151,6 +152,6 @@ def risk_tiers(scored: DataFrame, by: Sequence[str], p: str = P) -> DataFrame:
     tiers = spark.createDataFrame([(t, a) for _, t, a in TIERS], "tier string, suggested_action string")
     groups = scored.select(*by).distinct()
     full = groups.crossJoin(F.broadcast(tiers))
-    return full.join(counts, [*by, "tier"], "left").select(
+    return join_on_groups(full, counts, [*by, "tier"], "left").select(
         *by, "tier", "suggested_action", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )

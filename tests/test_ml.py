@@ -98,3 +98,22 @@ def test_holdout_labels_do_not_change_fit(spark):
     pa = sorted(r["predicted_churn_probability"] for r in a.collect())
     pb = sorted(r["predicted_churn_probability"] for r in b.collect())
     assert np.allclose(pa, pb)
+
+
+def test_tree_attributions_add_up_to_the_margin(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from churnwise.ml.treeshap import explain, read_trees
+
+    df = planted(spark, n=300).withColumn("x", F.array("x1", "x2"))
+    data = df.select("key", "x", array_to_vector("x").alias("features"), F.col("y").cast("double").alias("label"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(data)
+    path = str(tmp_path / "gbt")
+    model.write().overwrite().save(path)
+    shap = explain(data, read_trees(spark, path), ["x1", "x2"], "key")
+    sums = shap.groupBy("key").agg((F.sum("shap_value") + F.first("base_value")).alias("z"))
+    margin = model.transform(data).select("key", (2 * vector_to_array("rawPrediction")[1]).alias("m"))
+    joined = sums.join(margin, "key").collect()
+    assert len(joined) == 300
+    assert all(abs(r["z"] - r["m"]) < 1e-9 for r in joined)
