@@ -170,12 +170,13 @@ def permutation_importance(df: DataFrame, label: Column, key: str = "customerID"
     position, so the shuffle is distributed and repeatable.
     """
     base = df.select(key, label.alias("_y"), *[F.col(c) for c in RAW_INPUTS])
-    by_key = ranked(base, [], [F.col(key).asc()], rank_col="_pos")
+    n = base.count()
+    by_key = ranked(base, [], [F.col(key).asc()], rank_col="_pos", total_rows=n)
     scored_parts = []
     for c in inputs:
         donors = ranked(
             base.select(key, F.col(c).alias("_donor"), portable_hash(f"perm:{c}", key, seed).alias("_h")),
-            [], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos",
+            [], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos", total_rows=n,
         ).select("_pos", "_donor")
         permuted = by_key.join(donors, "_pos").withColumn(c, F.col("_donor"))
         scored_parts.append(permuted.select(F.lit(c).alias("feature"), "_y", FM.probability().alias("_p")))
