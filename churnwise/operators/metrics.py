@@ -102,12 +102,14 @@ def classification_report(scored: DataFrame, t: float, by: Sequence[str], y: str
     return c.select(*by, F.inline(rows))
 
 
-def score_table(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, weight: str | None = None) -> DataFrame:
+def score_table(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, weight: str | None = None,
+                group_rows: int | None = None) -> DataFrame:
     """One row per group and distinct score, highest first, with running totals.
 
     Columns: ``by``, ``score``, ``pos``, ``neg``, ``cum_pos``, ``cum_neg``
     (counts at scores >= ``score``), ``total_pos``, ``total_neg`` and
-    ``score_rank`` (1 for the highest score).
+    ``score_rank`` (1 for the highest score). ``group_rows`` is a known
+    bound on the rows of one group, which saves counting them.
     """
     kind = "double" if weight else "long"
     w = F.col(weight).cast(kind) if weight else F.lit(1).cast(kind)
@@ -116,13 +118,12 @@ def score_table(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, we
         F.sum(F.when(F.col(y) == 1, w).otherwise(zero)).alias("pos"),
         F.sum(F.when(F.col(y) == 1, zero).otherwise(w)).alias("neg"),
     )
-    table = ranked(
+    return ranked(
         grouped, by, [F.col("score").desc()], rank_col="score_rank",
         running={"cum_pos": F.col("pos"), "cum_neg": F.col("neg")},
+        totals={"total_pos": F.col("pos"), "total_neg": F.col("neg")},
+        total_rows=group_rows,
     )
-    # Group totals: one small row per group, joined back by broadcast.
-    tot = grouped.groupBy(*by).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
-    return join_on_groups(table, F.broadcast(tot), by)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
@@ -164,27 +165,35 @@ def pr_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> Da
     return pts.unionByName(end)
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, weight: str | None = None) -> DataFrame:
+def ranking_metrics(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, weight: str | None = None,
+                    with_brier: bool = False, group_rows: int | None = None) -> DataFrame:
     """ROC-AUC (ties count one half) and average precision (a step sum) per group.
 
     ROC-AUC = sum over scores of neg x (positives above + pos / 2) / (P N);
     average precision = sum over scores of (pos / P) x precision at that score.
+    With ``with_brier`` the Brier score comes from the same score table:
+    each score contributes pos (s - 1)^2 + neg s^2.
     """
-    st = score_table(scored, by, y, p, weight)
+    st = score_table(scored, by, y, p, weight, group_rows)
     above = F.col("cum_pos") - F.col("pos")
     auc_term = F.col("neg").cast("double") * (above.cast("double") + F.col("pos").cast("double") / 2.0)
     ap_term = F.col("pos").cast("double") * F.try_divide(F.col("cum_pos").cast("double"), (F.col("cum_pos") + F.col("cum_neg")).cast("double"))
+    brier_term = F.col("pos") * F.pow(F.col("score") - 1.0, 2) + F.col("neg") * F.pow(F.col("score"), 2)
     agg = st.groupBy(*by).agg(
         F.sum(auc_term).alias("_auc"),
         F.sum(ap_term).alias("_ap"),
+        F.sum(brier_term).alias("_brier"),
         F.first("total_pos").alias("_P"),
         F.first("total_neg").alias("_N"),
     )
-    return agg.select(
+    cols = [
         *by,
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_auc") / (F.col("_P").cast("double") * F.col("_N").cast("double"))).alias("roc_auc"),
         F.when(F.col("_P") > 0, F.col("_ap") / F.col("_P").cast("double")).alias("average_precision"),
-    )
+    ]
+    if with_brier:
+        cols.append((F.col("_brier") / (F.col("_P") + F.col("_N")).cast("double")).alias("brier_score"))
+    return agg.select(*cols)
 
 
 def probability_losses(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
@@ -280,16 +289,15 @@ def bootstrap_std(scored: DataFrame, by: Sequence[str], key: str, repeats: int =
     them to (group, replicate, score), so the expansion is never stored.
     Replicates holding one class only are skipped.
     """
+    # A replicate holds at most as many distinct scores as the input has rows.
+    bound = scored.count()
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("replicate")
     expanded = scored.select(*by, key, y, p, reps)
     u = (F.xxhash64(F.lit(seed), F.col("replicate"), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
     weighted = expanded.withColumn("_w", poisson_weight(u)).where(F.col("_w") > 0)
     groups = [*by, "replicate"]
-    rank = ranking_metrics(weighted, groups, y, p, weight="_w")
-    brier = weighted.groupBy(*groups).agg(
-        (F.sum(F.col("_w") * F.pow(F.col(p) - F.col(y), 2)) / F.sum("_w")).alias("brier_score"),
-    )
-    per_rep = join_on_groups(rank, brier, groups).where(F.col("roc_auc").isNotNull())
+    per_rep = ranking_metrics(weighted, groups, y, p, weight="_w", with_brier=True, group_rows=bound)
+    per_rep = per_rep.where(F.col("roc_auc").isNotNull())
     return per_rep.groupBy(*by).agg(
         F.stddev_samp("roc_auc").alias("roc_auc_std"),
         F.stddev_samp("average_precision").alias("average_precision_std"),

@@ -38,54 +38,67 @@ def ranked(
     running: dict[str, Column] | None = None,
     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
     total_rows: int | None = None,
+    totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` and running sums in ``order`` within ``group_cols``.
 
     ``order`` must be a total order within a group (end it with a unique key)
     for the ranks to be repeatable. ``running`` maps output names to the
-    column whose running sum (inclusive of the current row) is wanted.
+    column whose running sum (inclusive of the current row) is wanted;
+    ``totals`` maps output names to columns summed over the whole group.
+    ``total_rows`` is a known bound on the rows of any one group; without it
+    the rows are counted to choose between the two plans.
     """
     running = dict(running or {})
+    totals = dict(totals or {})
     group_cols = list(group_cols)
     n = df.count() if total_rows is None else total_rows
     if n <= max_rows_per_task:
-        return _ranked_by_window(df, group_cols, order, rank_col, running)
+        return _ranked_by_window(df, group_cols, order, rank_col, running, totals)
     slices = max(2, -(-n // max_rows_per_task))
-    return _ranked_by_range(df, group_cols, order, rank_col, running, slices)
+    return _ranked_by_range(df, group_cols, order, rank_col, running, totals, slices)
 
 
-def _ranked_by_window(df, group_cols, order, rank_col, running):
+def _ranked_by_window(df, group_cols, order, rank_col, running, totals):
     w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     exprs = {rank_col: F.row_number().over(w).cast("long")}
     for name, value in running.items():
         exprs[name] = F.sum(value).over(frame)
+    for name, value in totals.items():
+        exprs[name] = F.sum(value).over(whole)
     return df.withColumns(exprs)
 
 
-def _ranked_by_range(df, group_cols, order, rank_col, running, slices):
-    sums = {f"_v_{i}": value for i, value in enumerate(running.values())}
+def _ranked_by_range(df, group_cols, order, rank_col, running, totals, slices):
+    wanted = {**{f"r:{k}": v for k, v in running.items()}, **{f"t:{k}": v for k, v in totals.items()}}
+    sums = {f"_v_{i}": value for i, value in enumerate(wanted.values())}
+    names = dict(zip(sums, wanted))
     keyed = df.withColumns(sums) if sums else df
     keys = [F.col(c).asc() for c in group_cols] + list(order)
     cut = keyed.repartitionByRange(slices, *keys).withColumn("_slice", F.spark_partition_id())
     cut = freeze(cut)
 
-    totals = cut.groupBy(*group_cols, "_slice").agg(
+    per_slice = cut.groupBy(*group_cols, "_slice").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t{c}") for c in sums]
     )
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1) if group_cols \
         else Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    offsets = per_slice.select(
         *group_cols, "_slice",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t{c}").over(before), F.lit(0)).alias(f"_off{c}") for c in sums],
+        *[F.sum(f"_t{c}").over(whole).alias(f"_all{c}") for c in sums],
     )
     # One row per (group, slice): bounded by the slice count, safe to broadcast.
     joined = join_on_groups(cut, F.broadcast(offsets), [*group_cols, "_slice"])
     local = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
     frame = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exprs = {rank_col: (F.row_number().over(local) + F.col("_off_n")).cast("long")}
-    for (name, _), c in zip(running.items(), sums):
-        exprs[name] = F.sum(c).over(frame) + F.col(f"_off{c}")
+    for c, label in names.items():
+        kind, name = label.split(":", 1)
+        exprs[name] = F.sum(c).over(frame) + F.col(f"_off{c}") if kind == "r" else F.col(f"_all{c}")
     out = joined.withColumns(exprs)
-    return out.drop("_slice", "_off_n", *sums, *[f"_off{c}" for c in sums])
+    return out.drop("_slice", "_off_n", *sums, *[f"_off{c}" for c in sums], *[f"_all{c}" for c in sums])

@@ -58,10 +58,11 @@ def test_ranked_range_path_equals_window_path(spark):
     df = scored(spark, rows)
     order = [F.col("predicted_churn_probability").desc(), F.col("customerID").asc()]
     run = {"cum": F.col("predicted_churn_probability")}
-    small = ranked(df, ["g"], order, "rk", run, max_rows_per_task=10**9).select("customerID", "rk", "cum").collect()
-    split = ranked(df, ["g"], order, "rk", run, max_rows_per_task=150).select("customerID", "rk", "cum").collect()
-    a = {r["customerID"]: (r["rk"], round(r["cum"], 9)) for r in small}
-    b = {r["customerID"]: (r["rk"], round(r["cum"], 9)) for r in split}
+    tot = {"tot": F.col("predicted_churn_probability")}
+    small = ranked(df, ["g"], order, "rk", run, max_rows_per_task=10**9, totals=tot).collect()
+    split = ranked(df, ["g"], order, "rk", run, max_rows_per_task=150, totals=tot).collect()
+    a = {r["customerID"]: (r["rk"], round(r["cum"], 9), round(r["tot"], 9)) for r in small}
+    b = {r["customerID"]: (r["rk"], round(r["cum"], 9), round(r["tot"], 9)) for r in split}
     assert a == b
 
 
