@@ -266,3 +266,24 @@ def tree_attribution(spark: SparkSession, data_dir: str, output_path: str | None
     trees = read_trees(spark, folder)
     rows = feats.select(KEY, F.array(*prep.feature_columns()).alias("x"))
     return explain(rows, trees, [n[len("num__"):] for n in prep.feature_names], KEY)
+
+
+SEARCH_FAMILIES = ("logistic_regression", "rbf_svm", "random_forest", "boosted_trees", "neural_network")
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_iter: int = 20, families=SEARCH_FAMILIES,
+                          parallelism: int = 4) -> DataFrame:
+    """Random search per model family over the training customers' five given folds.
+
+    Each family draws ``n_iter`` settings (seed 42); every setting is fitted on
+    four folds and scored by average precision on the fifth, for all folds.
+    """
+    from churnwise.ml.search import random_search
+
+    train, _ = _given_folds(spark, data_dir)
+    parts = [random_search(spark, train, list(CUSTOMER_PREDICTORS), [], "Churn", "fold", f, n_iter, SEED, parallelism)
+             for f in families]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

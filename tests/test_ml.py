@@ -117,3 +117,15 @@ def test_tree_attributions_add_up_to_the_margin(spark, tmp_path):
     joined = sums.join(margin, "key").collect()
     assert len(joined) == 300
     assert all(abs(r["z"] - r["m"]) < 1e-9 for r in joined)
+
+
+def test_random_search_ranks_by_mean_fold_precision(spark):
+    from churnwise.ml.search import random_search, sample_settings
+
+    df = planted(spark, n=400)
+    out = random_search(spark, df, ["x1", "x2"], ["cat"], "y", "fold", "logistic_regression", n_iter=3).collect()
+    assert len(out) == 3
+    best = max(out, key=lambda r: r["mean_average_precision"])
+    assert best["rank"] == 1 and all(0 <= r["std_average_precision"] < 0.3 for r in out)
+    assert sample_settings("random_forest", 5) == sample_settings("random_forest", 5)
+    assert all(s["max_depth"] <= 30 for s in sample_settings("random_forest", 50))
