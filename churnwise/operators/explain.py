@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnwise.functions import fixed_model as FM
 from churnwise.functions.columns import SEED, portable_hash, sigmoid
 from churnwise.operators.metrics import ranking_metrics
-from churnwise.operators.ordering import ranked
+from churnwise.operators.ordering import exact_quantiles, ranked
 
 # Encoded model inputs and their coefficients, in model order.
 ENCODED_FEATURES = ("contract_month_to_month", "fiber_optic", "tenure", "MonthlyCharges")
@@ -200,10 +200,12 @@ def tenure_grid(df: DataFrame, column: str = "tenure", max_distinct: int = 100,
                 points: int = 100) -> list[float]:
     """The distinct values when fewer than ``max_distinct``, else evenly spaced between two percentiles."""
     x = F.col(column).cast("double")
-    stats = df.agg(F.count_distinct(x).alias("n"), F.percentile(x, F.lit(lo_q)).alias("lo"), F.percentile(x, F.lit(hi_q)).alias("hi")).first()
-    if stats["n"] < max_distinct:
-        return [float(r[0]) for r in df.select(x).distinct().orderBy(x).collect() if r[0] is not None]
-    lo, hi = float(stats["lo"]), float(stats["hi"])
+    # At most max_distinct values are collected, so a continuous column is never pulled whole.
+    few = df.select(x.alias("v")).where(F.col("v").isNotNull()).distinct().limit(max_distinct).collect()
+    if len(few) < max_distinct:
+        return sorted(float(r["v"]) for r in few)
+    q = {r["q"]: r["value"] for r in exact_quantiles(df, [], column, [lo_q, hi_q]).collect()}
+    lo, hi = float(q[lo_q]), float(q[hi_q])
     return [lo + i * (hi - lo) / (points - 1) for i in range(points)]
 
 
@@ -232,9 +234,10 @@ def partial_dependence(df: DataFrame, features: Sequence[str] = ("tenure", "Mont
     Grids span two exact percentiles; the means for every (feature, grid value)
     are one aggregate with one column each, so the table is read twice in all.
     """
-    bounds = df.agg(*[
-        F.percentile(F.col(f).cast("double"), F.array(F.lit(lo_q), F.lit(hi_q))).alias(f) for f in features
-    ]).first()
+    bounds = {}
+    for f in features:
+        q = {r["q"]: r["value"] for r in exact_quantiles(df, [], f, [lo_q, hi_q]).collect()}
+        bounds[f] = (q[lo_q], q[hi_q])
     entries, aggs = [], []
     for f in features:
         lo, hi = (float(v) for v in bounds[f])

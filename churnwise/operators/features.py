@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import col
 from churnwise.operators.clean import coerce_numeric, normalize_label
+from churnwise.operators.ordering import exact_quantiles
 
 # Largest number of levels a categorical column may have before dummy coding
 # refuses it; levels are collected to the driver.
@@ -140,9 +141,11 @@ def bin_right_closed(c: str | Column, edges: Sequence[float]) -> Column:
 def above_quantile(df: DataFrame, column: str, q: float, name: str) -> DataFrame:
     """``name`` = 1 when ``column`` is strictly above its interpolated ``q`` quantile.
 
-    The quantile is one exact aggregate; its single row is broadcast back.
+    The quantile is exact (``ordering.exact_quantiles``); its single row is
+    broadcast back.
     """
-    cut = df.agg(F.percentile(F.col(column), F.lit(q)).alias("_cut"))
+    cut = exact_quantiles(df, [], column, [q]).select(F.col("value").alias("_cut"))
+    # One row: safe to broadcast.
     return df.crossJoin(F.broadcast(cut)).withColumn(name, (F.col(column) > F.col("_cut")).cast("int")).drop("_cut")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import clipped_log_loss, join_on_groups, ratio_or_zero
-from churnwise.operators.ordering import ranked
+from churnwise.operators.ordering import exact_quantiles, ranked
 from churnwise.session import ship_package
 
 Y = "actual_churn"
@@ -208,13 +208,16 @@ def probability_losses(scored: DataFrame, by: Sequence[str], y: str = Y, p: str
 def reliability_curve(scored: DataFrame, by: Sequence[str], bins: int = 10, y: str = Y, p: str = P) -> DataFrame:
     """Mean score and observed rate per quantile bin.
 
-    Edges are exact interpolated percentiles of each group's scores (one
-    grouped aggregate, broadcast back: one row per group). A row's bin is the
-    number of inner edges strictly below its score, so a value on an edge goes
-    to the lower bin; empty bins have no row.
+    Edges are exact interpolated percentiles of each group's scores
+    (``ordering.exact_quantiles``), gathered into one small row per group and
+    broadcast back. A row's bin is the number of inner edges strictly below
+    its score, so a value on an edge goes to the lower bin; empty bins have no
+    row.
     """
     qs = [i / bins for i in range(1, bins)]
-    edges = scored.groupBy(*by).agg(F.percentile(F.col(p), F.array(*[F.lit(q) for q in qs])).alias("_edges"))
+    q = exact_quantiles(scored, by, p, qs)
+    edges = q.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("q", "value"))).alias("_qv"))
+    edges = edges.select(*by, F.transform("_qv", lambda e: e["value"]).alias("_edges"))
     binned = join_on_groups(scored, F.broadcast(edges), by)
     binned = binned.withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col(p))).cast("int"))
     return binned.groupBy(*by, "bin").agg(

@@ -102,3 +102,44 @@ def _ranked_by_range(df, group_cols, order, rank_col, running, totals, slices):
         exprs[name] = F.sum(c).over(frame) + F.col(f"_off{c}") if kind == "r" else F.col(f"_all{c}")
     out = joined.withColumns(exprs)
     return out.drop("_slice", "_off_n", *sums, *[f"_off{c}" for c in sums], *[f"_all{c}" for c in sums])
+
+
+DEFAULT_MAX_PERCENTILE_ROWS = 1_000_000
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
+                    max_rows: int = DEFAULT_MAX_PERCENTILE_ROWS) -> DataFrame:
+    """Linearly interpolated quantiles ``(group..., q, value)`` of non-null ``value`` per group.
+
+    Position ``q (n - 1)`` in the sorted values, interpolated between its two
+    neighbours. Groups up to ``max_rows`` rows use Spark's ``percentile``,
+    which keeps a group's distinct values in one buffer; larger inputs rank
+    the values with ``ranked`` and pick the two order statistics by a join,
+    so no group is held in one task.
+    """
+    group_cols = list(group_cols)
+    x = F.col(value).cast("double")
+    rows = df.select(*group_cols, x.alias("_x")).where(F.col("_x").isNotNull())
+    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    spark = df.sparkSession
+    q_table = spark.createDataFrame([(float(q),) for q in qs], "q double")
+    if largest <= max_rows:
+        agg = rows.groupBy(*group_cols).agg(F.percentile("_x", F.array(*[F.lit(float(q)) for q in qs])).alias("_v"))
+        return agg.select(*group_cols, F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))))
+    wanted = sizes.crossJoin(F.broadcast(q_table)).withColumn("_pos", (F.col("_n") - 1) * F.col("q"))
+    wanted = wanted.withColumns({
+        "_lo": F.floor("_pos").cast("long") + 1,
+        "_hi": F.ceil("_pos").cast("long") + 1,
+    })
+    ranks = ranked(rows, group_cols, [F.col("_x").asc()], rank_col="_r", total_rows=largest)
+    picks = wanted.select(*group_cols, "q", F.col("_lo").alias("_r")).unionByName(
+        wanted.select(*group_cols, "q", F.col("_hi").alias("_r"))).distinct()
+    # Two rows per group and quantile: a small table to broadcast.
+    hit = join_on_groups(ranks, F.broadcast(picks), [*group_cols, "_r"])
+    lo = hit.select(*group_cols, "q", F.col("_r").alias("_lo"), F.col("_x").alias("_vlo"))
+    hi = hit.select(*group_cols, "q", F.col("_r").alias("_hi"), F.col("_x").alias("_vhi"))
+    out = join_on_groups(join_on_groups(wanted, lo, [*group_cols, "q", "_lo"]), hi, [*group_cols, "q", "_hi"])
+    pos, low, high = F.col("_pos"), F.floor("_pos"), F.ceil("_pos")
+    interpolated = F.when(low == high, F.col("_vlo")).otherwise((high - pos) * F.col("_vlo") + (pos - low) * F.col("_vhi"))
+    return out.select(*group_cols, "q", interpolated.alias("value"))

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import trim_all
+from churnwise.functions.columns import join_on_groups, trim_all
+from churnwise.operators.ordering import exact_quantiles
 
 
 def missing_counts(df: DataFrame, blank_as_missing: Sequence[str] = ()) -> DataFrame:
@@ -114,12 +115,14 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count per group."""
     by = list(by)
     x = F.col(value).cast("double")
-    quart = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.percentile(x, F.lit(0.25)).alias("q1"),
-        F.percentile(x, F.lit(0.5)).alias("median"),
-        F.percentile(x, F.lit(0.75)).alias("q3"),
+    q = exact_quantiles(df, by, value, [0.25, 0.5, 0.75])
+    pivot = q.groupBy(*by).agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
     )
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("customers"))
+    quart = join_on_groups(counts, pivot, by)
     fences = quart.withColumns({
         "_low_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "_high_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),

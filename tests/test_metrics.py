@@ -121,3 +121,17 @@ def test_bootstrap_close_to_resampling_spread(spark):
     r = M.bootstrap_std(scored(spark, rows), ["g"], "customerID", repeats=200).first()
     assert 150 <= r["resamples_used"] <= 200
     assert 0.005 < r["roc_auc_std"] < 0.05 and 0.001 < r["brier_score_std"] < 0.05
+
+
+def test_exact_quantiles_match_percentile_on_both_plans(spark):
+    from churnwise.operators.ordering import exact_quantiles
+
+    rng = random.Random(9)
+    rows = [("m" if i % 3 else "n", f"c{i}", rng.choice([0.1, 0.5, rng.random()]), 0) for i in range(900)]
+    df = scored(spark, rows)
+    qs = [0.0, 0.02, 0.25, 0.5, 0.75, 0.98, 1.0]
+    small = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "predicted_churn_probability", qs).collect()}
+    large = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "predicted_churn_probability", qs, max_rows=50).collect()}
+    assert small.keys() == large.keys() and len(small) == 14
+    for k in small:
+        assert small[k] == pytest.approx(large[k], abs=1e-12)
