@@ -252,12 +252,11 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     if categorical:
         guard_levels(train, categorical)
     first = train.agg(
-        *[F.median(F.col(c).cast("double")).alias(f"med_{i}") for i, c in enumerate(numeric)],
         *[F.mode(F.col(c).cast("string"), True).alias(f"mode_{i}") for i, c in enumerate(categorical)],
         *[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"lev_{i}") for i, c in enumerate(categorical)],
         F.count(F.lit(1)).alias("_rows"),
     ).first()
-    medians = {c: first[f"med_{i}"] for i, c in enumerate(numeric)}
+    medians = column_medians(train, numeric)
     modes = {c: first[f"mode_{i}"] for i, c in enumerate(categorical)}
     levels = {c: list(first[f"lev_{i}"] or []) for i, c in enumerate(categorical)}
     kept = [c for c in numeric if medians[c] is not None]
@@ -275,9 +274,23 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     return Preprocessor(numeric, categorical, medians, means, scales, modes, levels, scale_numeric)
 
 
+def column_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Exact median of each column (mean of the two middle values when even), None when all null.
+
+    The columns are stacked into (column, value) rows so all medians come from
+    one grouped quantile pass.
+    """
+    if not cols:
+        return {}
+    stacked = train.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.col(f"`{c}`").cast("double").alias("_v")) for c in cols
+    ])))
+    found = {r["_c"]: r["value"] for r in exact_quantiles(stacked, ["_c"], "_v", [0.5]).collect()}
+    return {c: found.get(c) for c in cols}
+
+
 def impute_median(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return row.asDict()
+    return column_medians(train, cols)
 
 
 def impute_mode(train: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:

@@ -88,17 +88,31 @@ def start_append(df: DataFrame, output: str, checkpoint: str, once: bool = True)
     return writer.start()
 
 
+def unique_requests(requests: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Drop redelivered requests by id.
+
+    By default every id seen is kept in the state store (exact, state grows
+    with the number of requests; use the RocksDB state store on a cluster).
+    With ``dedupe_within`` (such as ``"1 day"``) ids are remembered only that
+    long past the event-time watermark on ``received_at``, which bounds the
+    state; rows later than the watermark are then dropped.
+    """
+    if dedupe_within is None:
+        return requests.dropDuplicates(["request_id"])
+    return requests.withWatermark("received_at", dedupe_within).dropDuplicatesWithinWatermark(["request_id"])
+
+
 def start_request_scoring(spark: SparkSession, folder: str, output: str, checkpoint: str, once: bool = True,
-                          pattern: str | None = None) -> StreamingQuery:
+                          pattern: str | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Score requests as they arrive; redelivered request ids are dropped by keyed state."""
-    requests = read_stream(spark, folder, "score_requests", pattern).dropDuplicates(["request_id"])
+    requests = unique_requests(read_stream(spark, folder, "score_requests", pattern), dedupe_within)
     return start_append(scored_rows(requests), output, checkpoint, once)
 
 
 def start_request_quarantine(spark: SparkSession, folder: str, output: str, checkpoint: str, once: bool = True,
-                             pattern: str | None = None) -> StreamingQuery:
+                             pattern: str | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Append every invalid request, once per request id, to a quarantine table."""
-    requests = read_stream(spark, folder, "score_requests", pattern).dropDuplicates(["request_id"])
+    requests = unique_requests(read_stream(spark, folder, "score_requests", pattern), dedupe_within)
     return start_append(quarantine_rows(requests), output, checkpoint, once)
 
 
