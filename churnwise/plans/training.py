@@ -149,20 +149,27 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, "calibrated_probability", "uncalibrated_probability")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, inner_folds: int = 5) -> DataFrame:
-    """Each training customer scored by a calibrated baseline refitted without its fold."""
+def out_of_fold_scores(spark: SparkSession, data_dir: str, inner_folds: int = 5, parallelism: int = 3) -> DataFrame:
+    """Each training customer scored by a calibrated baseline refitted without its fold.
+
+    The outer folds are independent fits and run concurrently; each is itself
+    a five-fold calibrated baseline on the other folds' customers.
+    """
     loaded = telco.customer_load(spark, data_dir)
     numeric, categorical = telco.baseline_roles(loaded)
     rows = loaded.join(_assignments(spark, data_dir), KEY, "inner").where(F.col("split") == "oof")
     rows = rows.cache()
     folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    parts = []
-    for f in folds:
+
+    def score_fold(f):
         fit_rows = rows.where(F.col("fold") != f).drop("fold")
         fit_rows = stratified_folds(fit_rows, KEY, "Churn", inner_folds, SEED, tag="calibration").withColumnRenamed("fold", "_inner")
         model = fit_calibrated(LogisticLearner(C=1.0), fit_rows, numeric, categorical, "Churn", "_inner")
         held = model.predict(rows.where(F.col("fold") == f), "oof_probability")
-        parts.append(held.select(KEY, "fold", "oof_probability"))
+        return held.select(KEY, "fold", "oof_probability")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(score_fold, folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
