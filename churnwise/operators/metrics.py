@@ -273,31 +273,59 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], lo: int = 5, hi: int =
     )
 
 
-def poisson_weight(u: Column, max_k: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at a uniform ``u`` in [0, 1)."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k):
-        cdf += term
-        term /= (k + 1)
-        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(max_k))
+def _uniform(*cols: Column, salt: int = 0) -> Column:
+    """A repeatable uniform number in (0, 1] from a hash of the given columns."""
+    bits = F.xxhash64(F.lit(salt), *cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+    return (bits + F.lit(1.0)) / F.lit(float(1 << 53))
 
 
-def bootstrap_std(scored: DataFrame, by: Sequence[str], key: str, repeats: int = 400, seed: int = 42, y: str = Y, p: str = P) -> DataFrame:
+# Cells up to this size draw Poisson(c) exactly by inverse CDF; larger cells
+# use the normal approximation, whose error is negligible there.
+EXACT_POISSON_LIMIT = 30
+
+
+def poisson_draw(lam: Column, u: Column, u2: Column) -> Column:
+    """A Poisson(lam) draw from uniforms ``u`` and ``u2``.
+
+    Small means walk the cumulative distribution in one ``aggregate`` over a
+    bounded sequence; large means use round(lam + sqrt(lam) z) with a
+    Box-Muller normal z.
+    """
+    lam = lam.cast("double")
+    kmax = F.least(F.ceil(lam + 12 * F.sqrt(lam) + 12), F.lit(200)).cast("int")
+    start = F.struct(F.lit(0).alias("k"), F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"))
+
+    def step(acc, i):
+        pmf = acc["pmf"] * lam / i.cast("double")
+        return F.when(acc["cdf"] < u, F.struct(i.alias("k"), pmf.alias("pmf"), (acc["cdf"] + pmf).alias("cdf"))).otherwise(acc)
+
+    exact = F.aggregate(F.sequence(F.lit(1), kmax), start, step)["k"]
+    z = F.sqrt(-2.0 * F.log(u)) * F.cos(2.0 * math.pi * u2)
+    approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
+    return F.when(lam <= EXACT_POISSON_LIMIT, exact).otherwise(approx).cast("long")
+
+
+def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed: int = 42, y: str = Y, p: str = P) -> DataFrame:
     """Sample standard deviation of ROC-AUC, average precision and Brier over resamples.
 
-    Each replicate weights every row by a Poisson(1) draw taken from a hash of
-    (seed, replicate, key), the distributed form of resampling with
-    replacement. Rows expand by ``repeats`` inside the stage that aggregates
-    them to (group, replicate, score), so the expansion is never stored.
-    Replicates holding one class only are skipped.
+    Resampling with replacement is replaced by independent Poisson(1) weights
+    per row (the distributed bootstrap). Rows of a group with the same score
+    and label are interchangeable, so they are first counted into cells; a
+    cell of c rows then takes one Poisson(c) weight per replicate, which has
+    exactly the distribution of the sum of its rows' weights. Only cells, not
+    rows, are expanded by ``repeats``. Draws come from a hash of seed,
+    replicate and cell, so results repeat. Replicates holding one class only
+    are skipped.
     """
-    # A replicate holds at most as many distinct scores as the input has rows.
-    bound = scored.count()
+    by = list(by)
+    cells = scored.groupBy(*by, F.col(p).alias(p), F.col(y).alias(y)).agg(F.count(F.lit(1)).alias("_c"))
+    # A replicate holds at most as many distinct scores as there are cells.
+    bound = cells.count()
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("replicate")
-    expanded = scored.select(*by, key, y, p, reps)
-    u = (F.xxhash64(F.lit(seed), F.col("replicate"), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)))
-    weighted = expanded.withColumn("_w", poisson_weight(u)).where(F.col("_w") > 0)
+    expanded = cells.select(*by, p, y, "_c", reps)
+    ident = [F.lit(seed), F.col("replicate"), *[F.col(c).cast("string") for c in by], F.col(p), F.col(y)]
+    weighted = expanded.withColumn("_w", poisson_draw(F.col("_c"), _uniform(*ident, salt=1), _uniform(*ident, salt=2)))
+    weighted = weighted.where(F.col("_w") > 0)
     groups = [*by, "replicate"]
     per_rep = ranking_metrics(weighted, groups, y, p, weight="_w", with_brier=True, group_rows=bound)
     per_rep = per_rep.where(F.col("roc_auc").isNotNull())

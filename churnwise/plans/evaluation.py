@@ -76,7 +76,7 @@ def reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_std(spark: SparkSession, data_dir: str, repeats: int = 400, seed: int = 42) -> DataFrame:
     """Bootstrap standard deviation of held-out ROC-AUC, average precision and Brier score."""
-    return M.bootstrap_std(test_rows(spark, data_dir), ["model_name"], "customerID", repeats=repeats, seed=seed)
+    return M.bootstrap_std(test_rows(spark, data_dir), ["model_name"], repeats=repeats, seed=seed)
 
 
 def loss_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,7 +245,7 @@ def model_benchmark(spark: SparkSession, data_dir: str, threshold: float = 0.30,
         F.col("brier_score").alias("test_brier"), F.col("log_loss").alias("test_log_loss"), "accuracy",
         "balanced_accuracy", "precision", "recall", "f1", "flagged_rate",
     )
-    spread = M.bootstrap_std(scored, ["model_name"], KEY, repeats=repeats).select(
+    spread = M.bootstrap_std(scored, ["model_name"], repeats=repeats).select(
         "model_name", F.col("roc_auc_std").alias("test_roc_auc_std"), F.col("average_precision_std").alias("test_pr_auc_std"),
         F.col("brier_score_std").alias("test_brier_std"),
     )

@@ -59,7 +59,7 @@ def test_bootstrap_std_close_to_resampling(spark):
         y = 1 if rng.random() < 0.3 else 0
         rows.append(("m", f"c{i}", min(1.0, max(0.0, 0.35 * y + rng.random() * 0.65)), y))
     df = spark.createDataFrame(rows, "g string, customerID string, predicted_churn_probability double, actual_churn int")
-    got = M.bootstrap_std(df, ["g"], "customerID", repeats=400).first()
+    got = M.bootstrap_std(df, ["g"], repeats=400).first()
     p = np.array([r[2] for r in rows])
     y = np.array([r[3] for r in rows])
     gen = np.random.default_rng(0)
@@ -95,3 +95,34 @@ def test_decision_report_budget_rows(spark, sf001):
     assert len(budgets) == 80
     tiers = report.where(F.col("chart") == "risk_tiers").collect()
     assert len(tiers) == 3
+
+
+def test_poisson_draw_moments(spark):
+    df = spark.range(20000).select(F.col("id"))
+    for lam in (0.5, 4.0, 25.0, 80.0):
+        u1 = M._uniform(F.col("id"), F.lit(lam), salt=1)
+        u2 = M._uniform(F.col("id"), F.lit(lam), salt=2)
+        r = df.select(M.poisson_draw(F.lit(lam), u1, u2).alias("k")).agg(F.avg("k"), F.var_samp("k")).first()
+        assert r[0] == pytest.approx(lam, rel=0.05, abs=0.02)
+        assert r[1] == pytest.approx(lam, rel=0.1, abs=0.05)
+
+
+def test_bootstrap_with_heavy_ties(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(1500):
+        y = 1 if rng.random() < 0.3 else 0
+        level = min(8, max(0, int(rng.gauss(5 if y else 3, 2))))
+        rows.append(("m", f"c{i}", (level + 1) / 10, y))
+    df = spark.createDataFrame(rows, "g string, customerID string, predicted_churn_probability double, actual_churn int")
+    got = M.bootstrap_std(df, ["g"], repeats=400).first()
+    p = np.array([r[2] for r in rows])
+    y = np.array([r[3] for r in rows])
+    gen = np.random.default_rng(1)
+    aucs = []
+    for _ in range(1000):
+        idx = gen.integers(0, len(y), len(y))
+        pp, yy = p[idx], y[idx]
+        pos, neg = pp[yy == 1], pp[yy == 0]
+        aucs.append((pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean())
+    assert got["roc_auc_std"] == pytest.approx(np.std(aucs, ddof=1), rel=0.2)

@@ -118,7 +118,7 @@ def test_bootstrap_close_to_resampling_spread(spark):
     rng = random.Random(5)
     rows = [("m", f"c{i}", rng.random(), 1 if rng.random() < 0.3 else 0) for i in range(500)]
     rows = [(g, c, min(1.0, p * 0.6 + 0.4 * y), y) for g, c, p, y in rows]
-    r = M.bootstrap_std(scored(spark, rows), ["g"], "customerID", repeats=200).first()
+    r = M.bootstrap_std(scored(spark, rows), ["g"], repeats=200).first()
     assert 150 <= r["resamples_used"] <= 200
     assert 0.005 < r["roc_auc_std"] < 0.05 and 0.001 < r["brier_score_std"] < 0.05
 
