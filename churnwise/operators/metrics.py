@@ -284,25 +284,37 @@ def _uniform(*cols: Column, salt: int = 0) -> Column:
 EXACT_POISSON_LIMIT = 30
 
 
+def poisson_one(u: Column, max_k: int = 12) -> Column:
+    """Inverse CDF of Poisson(1) at ``u``, as one generated-code CASE chain."""
+    cdf, term, expr = 0.0, math.exp(-1.0), None
+    for k in range(max_k):
+        cdf += term
+        term /= (k + 1)
+        expr = F.when(u <= F.lit(cdf), F.lit(k)) if expr is None else expr.when(u <= F.lit(cdf), F.lit(k))
+    return expr.otherwise(F.lit(max_k))
+
+
 def poisson_draw(lam: Column, u: Column, u2: Column) -> Column:
     """A Poisson(lam) draw from uniforms ``u`` and ``u2``.
 
-    Small means walk the cumulative distribution in one ``aggregate`` over a
-    bounded sequence; large means use round(lam + sqrt(lam) z) with a
-    Box-Muller normal z.
+    lam = 1 (a cell of one row, the common case for continuous scores) uses a
+    CASE chain; other small means walk the cumulative distribution in one
+    ``aggregate`` over a bounded sequence; large means use
+    round(lam + sqrt(lam) z) with a Box-Muller normal z.
     """
     lam = lam.cast("double")
-    kmax = F.least(F.ceil(lam + 12 * F.sqrt(lam) + 12), F.lit(200)).cast("int")
+    kmax = F.least(F.ceil(lam + 8 * F.sqrt(lam) + 8), F.lit(100)).cast("int")
     start = F.struct(F.lit(0).alias("k"), F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"))
 
     def step(acc, i):
         pmf = acc["pmf"] * lam / i.cast("double")
         return F.when(acc["cdf"] < u, F.struct(i.alias("k"), pmf.alias("pmf"), (acc["cdf"] + pmf).alias("cdf"))).otherwise(acc)
 
+
     exact = F.aggregate(F.sequence(F.lit(1), kmax), start, step)["k"]
     z = F.sqrt(-2.0 * F.log(u)) * F.cos(2.0 * math.pi * u2)
     approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(lam <= EXACT_POISSON_LIMIT, exact).otherwise(approx).cast("long")
+    return F.when(lam == 1.0, poisson_one(u)).when(lam <= EXACT_POISSON_LIMIT, exact).otherwise(approx).cast("long")
 
 
 def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed: int = 42, y: str = Y, p: str = P) -> DataFrame:
