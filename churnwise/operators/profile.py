@@ -187,3 +187,14 @@ def top_correlations(df: DataFrame, label: str, features: Sequence[str], k: int
     w = Window.orderBy(F.abs("correlation").desc(), F.col("feature").asc())
     # One row per feature: a single-partition window over a handful of rows.
     return ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def table_summary(df: DataFrame, label: str, by: str | None = None, ids: Sequence[str] = ("customerID", "msno")) -> DataFrame:
+    """Rows, feature count and label rate, overall or per value of ``by``."""
+    features = len([c for c in df.columns if c not in (label, by, *ids)])
+    groups = [by] if by else []
+    return df.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.lit(features).alias("features"),
+        F.avg(F.col(label).cast("double")).alias("label_rate"),
+    )

@@ -90,7 +90,13 @@ def with_balanced_weight(df: DataFrame, label: str, weight_col: str = "weight")
     return df.join(F.broadcast(w), label)
 
 
+def attach_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Align outcomes with sampled or scored rows by key (an inner equi-join)."""
+    return rows.join(labels, key, "inner")
+
+
 __all__: Sequence[str] = (
+    "attach_labels",
     "class_counts", "holdout_quotas", "stratified_split", "stratified_folds", "sample_n", "balanced_weights",
     "with_balanced_weight",
 )

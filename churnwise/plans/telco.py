@@ -145,13 +145,18 @@ def batch_scoring(spark: SparkSession, data_dir: str, output_path: str | None =
     return scored
 
 
+def apply_threshold(p: F.Column, threshold: float) -> F.Column:
+    """1 when ``p >= threshold`` (a score on the threshold is flagged), else 0."""
+    return (p >= F.lit(float(threshold))).cast("int")
+
+
 def score(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Append ``predicted_churn_probability`` and ``predicted_churn`` (p >= threshold)."""
     df = clean.enforce_contract(df, FM.REQUIRED_COLUMNS)
     p = FM.probability()
     return df.withColumns({
         "predicted_churn_probability": p,
-        "predicted_churn": (p >= F.lit(threshold)).cast("int"),
+        "predicted_churn": apply_threshold(p, threshold),
     })
 
 

@@ -134,23 +134,56 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
-def find_table(data_dir: str, name: str, fmt: str = "parquet") -> str | None:
-    """Path of the newest version of a table in ``data_dir``, or None."""
+def find_table(data_dir: str, name: str, fmt: str = "parquet", search_subfolders: bool = False) -> str | None:
+    """Path of the newest version of a table in ``data_dir``, or None.
+
+    With ``search_subfolders`` the first folder below ``data_dir`` (in sorted
+    walk order) that holds the table is used when ``data_dir`` itself does not.
+    """
     for suffix in VERSION_SUFFIXES:
         candidate = table_path(data_dir, f"{name}{suffix}", fmt)
         if os.path.exists(candidate):
             return candidate
+    if search_subfolders:
+        for root, dirs, _ in os.walk(data_dir):
+            dirs.sort()
+            if root == data_dir:
+                continue
+            found = find_table(root, name, fmt)
+            if found:
+                return found
     return None
 
 
-def read_required(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", schema_name: str | None = None) -> DataFrame:
+def read_required(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", schema_name: str | None = None,
+                  search_subfolders: bool = False) -> DataFrame:
     """Read the newest version of a table, failing with its name when it is missing."""
-    path = find_table(data_dir, name, fmt)
+    path = find_table(data_dir, name, fmt, search_subfolders)
     if path is None:
         raise FileNotFoundError(f"required table '{name}' not found in {data_dir}")
     return read_path(spark, path, SCHEMAS.get(schema_name or name), fmt)
 
 
+# Older listening exports spell the distinct-songs counter differently.
+EVENT_ALIASES = {"num_uniq": "num_unq"}
+
+
+def read_events(spark: SparkSession, path: str, columns, aliases: dict[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read only ``columns`` of an event table, renaming an alias when its target is absent.
+
+    Everything is read as stored; column pruning reaches the scan.
+    """
+    aliases = EVENT_ALIASES if aliases is None else aliases
+    df = read_path(spark, path, None, fmt)
+    renames = {old: new for old, new in aliases.items() if old in df.columns and new not in df.columns}
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"event table {path} lacks columns: {', '.join(missing)}")
+    return df.select(*columns)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table, replacing any earlier one at ``path``."""
     writer = df.write.mode("overwrite")

@@ -12,6 +12,7 @@ from churnwise.sources.tables import MEMBER_PROFILES, SUBSCRIBER_LABELS, find_ta
 
 
 def test_newest_version_wins_and_missing_tables_fail(spark, tmp_path, sf0001):
+    # Label and profile rows made up for the test.
     folder = str(tmp_path)
     spark.createDataFrame([("a", 1)], SUBSCRIBER_LABELS).write.parquet(os.path.join(folder, "subscriber_labels.parquet"))
     spark.createDataFrame([("b", 0)], SUBSCRIBER_LABELS).write.parquet(os.path.join(folder, "subscriber_labels_v2.parquet"))
@@ -44,3 +45,22 @@ def test_approximate_quantiles_rank_error(spark, sf001):
         hi = n - next(i for i, v in enumerate(reversed(values)) if v == r["value"])
         target = r["quantile"] * n
         assert min(abs(k - target) for k in (lo, hi, min(max(target, lo), hi))) <= 0.01 * n
+
+
+def test_event_reader_maps_old_counter_name(spark, tmp_path):
+    from churnwise.sources.tables import read_events
+
+    path = str(tmp_path / "logs.parquet")
+    spark.createDataFrame([("a", 20170101, 3, 1.5)], "msno string, date bigint, num_uniq int, total_secs double").write.parquet(path)
+    df = read_events(spark, path, ["msno", "num_unq"])
+    assert df.columns == ["msno", "num_unq"] and df.first()["num_unq"] == 3
+    with pytest.raises(ValueError, match="num_985"):
+        read_events(spark, path, ["msno", "num_985"])
+
+
+def test_label_file_found_in_subfolder(spark, tmp_path):
+    nested = tmp_path / "kaggle" / "data"
+    os.makedirs(nested)
+    spark.createDataFrame([("a", 1)], SUBSCRIBER_LABELS).write.parquet(str(nested / "subscriber_labels_v2.parquet"))
+    assert find_table(str(tmp_path), "subscriber_labels") is None
+    assert find_table(str(tmp_path), "subscriber_labels", search_subfolders=True).endswith("subscriber_labels_v2.parquet")

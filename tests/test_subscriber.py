@@ -9,6 +9,7 @@ from churnwise.sources.tables import MEMBER_PROFILES, PAYMENT_TRANSACTIONS, SUBS
 
 
 def tables(spark):
+    # Four tiny subscriber tables made up for the test, with hand-computed results below.
     labels = spark.createDataFrame([("a", 1), ("b", 0)], SUBSCRIBER_LABELS)
     members = spark.createDataFrame([("a", 1, 30, "male", 7, None, 1), ("b", 2, 40, "female", 9, None, 2)], MEMBER_PROFILES)
     trans = spark.createDataFrame([
