@@ -212,7 +212,7 @@ def _settings(learner: Learner) -> dict[str, str]:
 
 
 def model_benchmark(spark: SparkSession, data_dir: str, threshold: float = 0.30, repeats: int = 400,
-                    parallel_models: int = 2) -> DataFrame:
+                    parallel_models: int = 5) -> DataFrame:
     """Calibrate and compare the five learners on the engineered telco table; one row per model.
 
     A stratified 20% holdout is scored by every model. Validation average
