@@ -126,9 +126,9 @@ def score_table(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, we
     )
 
 
-def roc_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
+def roc_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, group_rows: int | None = None) -> DataFrame:
     """False and true positive rates at every distinct score, plus the (0, 0) start."""
-    st = score_table(scored, by, y, p)
+    st = score_table(scored, by, y, p, group_rows=group_rows)
     pts = st.select(
         *by,
         F.col("score").alias("threshold"),
@@ -144,9 +144,9 @@ def roc_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> D
     return start.unionByName(pts)
 
 
-def pr_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
+def pr_curve(scored: DataFrame, by: Sequence[str], y: str = Y, p: str = P, group_rows: int | None = None) -> DataFrame:
     """Precision and recall at every distinct score, the (recall 0, precision 1) end point, prevalence."""
-    st = score_table(scored, by, y, p)
+    st = score_table(scored, by, y, p, group_rows=group_rows)
     prevalence = F.try_divide(F.col("total_pos").cast("double"), (F.col("total_pos") + F.col("total_neg")).cast("double"))
     pts = st.select(
         *by,
@@ -349,12 +349,12 @@ def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed
     )
 
 
-def evaluate(scored: DataFrame, t: float, by: Sequence[str], y: str = Y, p: str = P) -> DataFrame:
+def evaluate(scored: DataFrame, t: float, by: Sequence[str], y: str = Y, p: str = P, group_rows: int | None = None) -> DataFrame:
     """One row of sixteen metrics per group: counts, threshold metrics, ranking metrics, losses."""
     counts = confusion(scored, t, by, y, p)
     rates = rates_from_counts(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
     plain = counts.select(*by, "tn", "fp", "fn", "tp", *[rates[m].alias(m) for m in THRESHOLD_METRICS])
-    ranks = ranking_metrics(scored, by, y, p)
+    ranks = ranking_metrics(scored, by, y, p, group_rows=group_rows)
     losses = probability_losses(scored, by, y, p).drop("rows")
     return join_on_groups(join_on_groups(plain, ranks, by), losses, by)
 

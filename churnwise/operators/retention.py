@@ -38,10 +38,14 @@ TIERS = (
 )
 
 
-def rank_by_risk(scored: DataFrame, by: Sequence[str], key: str = KEY, p: str = P, cumulative: bool = False) -> DataFrame:
-    """Add ``risk_rank`` (1 = highest p, ties by key) and, optionally, ``cumulative_risk``."""
+def rank_by_risk(scored: DataFrame, by: Sequence[str], key: str = KEY, p: str = P, cumulative: bool = False,
+                 group_rows: int | None = None) -> DataFrame:
+    """Add ``risk_rank`` (1 = highest p, ties by key) and, optionally, ``cumulative_risk``.
+
+    ``group_rows`` is a known bound on the rows of one group (it saves a count).
+    """
     running = {"cumulative_risk": F.col(p)} if cumulative else None
-    return ranked(scored, by, [F.col(p).desc(), F.col(key).asc()], rank_col="risk_rank", running=running)
+    return ranked(scored, by, [F.col(p).desc(), F.col(key).asc()], rank_col="risk_rank", running=running, total_rows=group_rows)
 
 
 def budget_k(n: F.Column, budget: F.Column | float) -> F.Column:
@@ -59,17 +63,18 @@ def group_sizes(scored: DataFrame, by: Sequence[str], p: str = P) -> DataFrame:
     return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(p).alias("total_risk"))
 
 
-def contact_list(scored: DataFrame, by: Sequence[str], budget: float = 0.20, key: str = KEY, p: str = P) -> DataFrame:
+def contact_list(scored: DataFrame, by: Sequence[str], budget: float = 0.20, key: str = KEY, p: str = P,
+                 group_rows: int | None = None) -> DataFrame:
     """The first k customers by risk per group."""
     sizes = group_sizes(scored, by, p)
-    r = rank_by_risk(scored, by, key, p)
+    r = rank_by_risk(scored, by, key, p, group_rows=group_rows)
     # One row per group: broadcast.
     r = join_on_groups(r, F.broadcast(sizes), by)
     return r.where(F.col("risk_rank") <= budget_k(F.col("n"), budget)).select(*by, key, p, "risk_rank")
 
 
 def budget_curve(scored: DataFrame, by: Sequence[str], percents: Sequence[int] = tuple(range(1, 81)),
-                 a: Assumptions = Assumptions(), key: str = KEY, p: str = P) -> DataFrame:
+                 a: Assumptions = Assumptions(), key: str = KEY, p: str = P, group_rows: int | None = None) -> DataFrame:
     """Campaign value at each budget ``i / 100``.
 
     The ranked rows carry the running risk sum; the grid of (group, budget)
@@ -81,7 +86,7 @@ def budget_curve(scored: DataFrame, by: Sequence[str], percents: Sequence[int] =
     wanted = sizes.crossJoin(grid).withColumn(
         "risk_rank", budget_k(F.col("n"), F.col("budget_percent") / F.lit(100.0))
     )
-    r = rank_by_risk(scored, by, key, p, cumulative=True)
+    r = rank_by_risk(scored, by, key, p, cumulative=True, group_rows=group_rows)
     hit = join_on_groups(r, F.broadcast(wanted.select(*by, "budget_percent", "risk_rank")), [*by, "risk_rank"])
     s = F.col("cumulative_risk")
     return hit.select(
@@ -96,9 +101,9 @@ def budget_curve(scored: DataFrame, by: Sequence[str], percents: Sequence[int] =
 
 
 def campaign_value(scored: DataFrame, by: Sequence[str], budget: float = 0.20, a: Assumptions = Assumptions(),
-                   key: str = KEY, p: str = P) -> DataFrame:
+                   key: str = KEY, p: str = P, group_rows: int | None = None) -> DataFrame:
     """n, k, coverage, expected saves, contact cost, protected and net value, assumptions."""
-    listed = contact_list(scored, by, budget, key, p)
+    listed = contact_list(scored, by, budget, key, p, group_rows)
     sizes = group_sizes(scored, by, p)
     s = listed.groupBy(*by).agg(F.count(F.lit(1)).alias("targeted"), F.sum(p).alias("_s"))
     out = join_on_groups(sizes, s, by)
@@ -117,10 +122,11 @@ def campaign_value(scored: DataFrame, by: Sequence[str], budget: float = 0.20, a
     )
 
 
-def risk_concentration(scored: DataFrame, by: Sequence[str], key: str = KEY, p: str = P) -> DataFrame:
+def risk_concentration(scored: DataFrame, by: Sequence[str], key: str = KEY, p: str = P,
+                       group_rows: int | None = None) -> DataFrame:
     """Cumulative risk and its share of the total against the share of customers contacted."""
     sizes = group_sizes(scored, by, p)
-    r = join_on_groups(rank_by_risk(scored, by, key, p, cumulative=True), F.broadcast(sizes), by)
+    r = join_on_groups(rank_by_risk(scored, by, key, p, cumulative=True, group_rows=group_rows), F.broadcast(sizes), by)
     return r.select(
         *by,
         "risk_rank",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import SEED
 from churnwise.operators import metrics as M
 from churnwise.operators import retention as R
-from churnwise.plans.evaluation import oof_rows, test_rows
+from churnwise.plans.evaluation import oof_rows, row_bound, test_rows
 
 BY_MODEL = ["model_name"]
 CONTACT_BUDGET = 0.20
@@ -18,7 +18,7 @@ CONTACT_BUDGET = 0.20
 
 def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's held-out customers ranked by predicted risk, highest first."""
-    r = R.rank_by_risk(test_rows(spark, data_dir), BY_MODEL)
+    r = R.rank_by_risk(test_rows(spark, data_dir), BY_MODEL, group_rows=row_bound(spark, data_dir))
     return r.select("model_name", "customerID", "predicted_churn_probability", "risk_rank")
 
 
@@ -30,17 +30,17 @@ def expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_list(spark: SparkSession, data_dir: str, budget: float = CONTACT_BUDGET) -> DataFrame:
     """The highest-risk share of held-out customers per model, at least one."""
-    return R.contact_list(test_rows(spark, data_dir), BY_MODEL, budget)
+    return R.contact_list(test_rows(spark, data_dir), BY_MODEL, budget, group_rows=row_bound(spark, data_dir))
 
 
 def budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign value per model at contact budgets of 1% to 80%."""
-    return R.budget_curve(test_rows(spark, data_dir), BY_MODEL)
+    return R.budget_curve(test_rows(spark, data_dir), BY_MODEL, group_rows=row_bound(spark, data_dir))
 
 
 def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative predicted risk against the share of held-out customers contacted."""
-    return R.risk_concentration(test_rows(spark, data_dir), BY_MODEL)
+    return R.risk_concentration(test_rows(spark, data_dir), BY_MODEL, group_rows=row_bound(spark, data_dir))
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_campaign(spark: SparkSession, data_dir: str, budget: float = CONTACT_BUDGET) -> DataFrame:
     """Per model: contact the highest-risk 20% of test customers and value the campaign."""
-    return R.campaign_value(test_rows(spark, data_dir), BY_MODEL, budget)
+    return R.campaign_value(test_rows(spark, data_dir), BY_MODEL, budget, group_rows=row_bound(spark, data_dir))
 
 
 def threshold_policy(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -25,6 +25,11 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_predictions")
 
 
+def row_bound(spark: SparkSession, data_dir: str) -> int:
+    """Rows of the scored table: a bound on any group, read from Parquet metadata."""
+    return predictions(spark, data_dir).count()
+
+
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(spark, data_dir).where(F.col("split") == "test")
 
@@ -51,17 +56,17 @@ def classification_report(spark: SparkSession, data_dir: str, threshold: float =
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points per model and split at every distinct score."""
-    return M.roc_curve(predictions(spark, data_dir), MODEL_SPLIT)
+    return M.roc_curve(predictions(spark, data_dir), MODEL_SPLIT, group_rows=row_bound(spark, data_dir))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall points per model and split, end point and prevalence."""
-    return M.pr_curve(predictions(spark, data_dir), MODEL_SPLIT)
+    return M.pr_curve(predictions(spark, data_dir), MODEL_SPLIT, group_rows=row_bound(spark, data_dir))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC and average precision per model and split."""
-    return M.ranking_metrics(predictions(spark, data_dir), MODEL_SPLIT)
+    return M.ranking_metrics(predictions(spark, data_dir), MODEL_SPLIT, group_rows=row_bound(spark, data_dir))
 
 
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +104,12 @@ def best_thresholds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def model_evaluation(spark: SparkSession, data_dir: str, threshold: float = CAMPAIGN_THRESHOLD) -> DataFrame:
     """Sixteen quality metrics per model and split at the campaign threshold."""
-    return M.evaluate(predictions(spark, data_dir), threshold, MODEL_SPLIT)
+    return M.evaluate(predictions(spark, data_dir), threshold, MODEL_SPLIT, group_rows=row_bound(spark, data_dir))
 
 
-def fold_average_precision(oof: DataFrame) -> DataFrame:
+def fold_average_precision(oof: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Average precision of each model in each validation fold."""
-    return M.ranking_metrics(oof, ["model_name", "fold"]).select("model_name", "fold", "average_precision")
+    return M.ranking_metrics(oof, ["model_name", "fold"], group_rows=group_rows).select("model_name", "fold", "average_precision")
 
 
 def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only out-of-fold rows are read, so test rows play no part.
     """
-    folds = fold_average_precision(oof_rows(spark, data_dir))
+    folds = fold_average_precision(oof_rows(spark, data_dir), row_bound(spark, data_dir))
     per_model = folds.groupBy("model_name").agg(
         F.avg("average_precision").alias("validation_pr_auc_mean"),
         F.stddev_pop("average_precision").alias("validation_pr_auc_std"),
@@ -210,7 +215,7 @@ def calibration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     t = test_rows(spark, data_dir)
     by = ["model_name"]
     losses = M.probability_losses(t, by)
-    ranks = M.ranking_metrics(t, by).select("model_name", "roc_auc")
+    ranks = M.ranking_metrics(t, by, group_rows=row_bound(spark, data_dir)).select("model_name", "roc_auc")
     report = losses.join(ranks, by).select(
         "model_name", F.col("rows").alias("test_rows"), "roc_auc", "brier_score", "log_loss"
     )
