@@ -279,8 +279,9 @@ def _uniform(*cols: Column, salt: int = 0) -> Column:
     return (bits + F.lit(1.0)) / F.lit(float(1 << 53))
 
 
-# Cells up to this size draw Poisson(c) exactly by inverse CDF; larger cells
-# use the normal approximation, whose error is negligible there.
+# Cells up to this many rows draw one exact Poisson(1) weight per row; larger
+# cells draw a single Poisson(c) weight by the normal approximation, whose
+# error is negligible at that size.
 EXACT_POISSON_LIMIT = 30
 
 
@@ -295,26 +296,15 @@ def poisson_one(u: Column, max_k: int = 12) -> Column:
 
 
 def poisson_draw(lam: Column, u: Column, u2: Column) -> Column:
-    """A Poisson(lam) draw from uniforms ``u`` and ``u2``.
+    """A Poisson(lam) draw: exact for lam = 1, round(lam + sqrt(lam) z) otherwise.
 
-    lam = 1 (a cell of one row, the common case for continuous scores) uses a
-    CASE chain; other small means walk the cumulative distribution in one
-    ``aggregate`` over a bounded sequence; large means use
-    round(lam + sqrt(lam) z) with a Box-Muller normal z.
+    ``z`` is a Box-Muller normal from the uniforms ``u`` and ``u2``; callers
+    use the approximation only for large means.
     """
     lam = lam.cast("double")
-    kmax = F.least(F.ceil(lam + 8 * F.sqrt(lam) + 8), F.lit(100)).cast("int")
-    start = F.struct(F.lit(0).alias("k"), F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"))
-
-    def step(acc, i):
-        pmf = acc["pmf"] * lam / i.cast("double")
-        return F.when(acc["cdf"] < u, F.struct(i.alias("k"), pmf.alias("pmf"), (acc["cdf"] + pmf).alias("cdf"))).otherwise(acc)
-
-
-    exact = F.aggregate(F.sequence(F.lit(1), kmax), start, step)["k"]
     z = F.sqrt(-2.0 * F.log(u)) * F.cos(2.0 * math.pi * u2)
     approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(lam == 1.0, poisson_one(u)).when(lam <= EXACT_POISSON_LIMIT, exact).otherwise(approx).cast("long")
+    return F.when(lam == 1.0, poisson_one(u)).otherwise(approx).cast("long")
 
 
 def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed: int = 42, y: str = Y, p: str = P) -> DataFrame:
@@ -322,21 +312,26 @@ def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed
 
     Resampling with replacement is replaced by independent Poisson(1) weights
     per row (the distributed bootstrap). Rows of a group with the same score
-    and label are interchangeable, so they are first counted into cells; a
-    cell of c rows then takes one Poisson(c) weight per replicate, which has
-    exactly the distribution of the sum of its rows' weights. Only cells, not
-    rows, are expanded by ``repeats``. Draws come from a hash of seed,
-    replicate and cell, so results repeat. Replicates holding one class only
-    are skipped.
+    and label are interchangeable, so they are first counted into cells. A
+    cell of at most 30 rows draws one Poisson(1) weight per row; a larger cell
+    draws a single Poisson(c) weight (their sum's distribution), so heavily
+    tied scores expand by cells, not rows. Draws come from a hash of seed,
+    replicate, cell and copy, so results repeat. Replicates holding one class
+    only are skipped.
     """
     by = list(by)
     cells = scored.groupBy(*by, F.col(p).alias(p), F.col(y).alias(y)).agg(F.count(F.lit(1)).alias("_c"))
     # A replicate holds at most as many distinct scores as there are cells.
     bound = cells.count()
+    small = F.col("_c") <= EXACT_POISSON_LIMIT
+    copies = cells.select(
+        *by, p, y, F.when(small, F.lit(1)).otherwise(F.col("_c")).alias("_lam"),
+        F.explode(F.sequence(F.lit(1), F.when(small, F.col("_c")).otherwise(F.lit(1)).cast("int"))).alias("_copy"),
+    )
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("replicate")
-    expanded = cells.select(*by, p, y, "_c", reps)
-    ident = [F.lit(seed), F.col("replicate"), *[F.col(c).cast("string") for c in by], F.col(p), F.col(y)]
-    weighted = expanded.withColumn("_w", poisson_draw(F.col("_c"), _uniform(*ident, salt=1), _uniform(*ident, salt=2)))
+    expanded = copies.select(*by, p, y, "_lam", "_copy", reps)
+    ident = [F.lit(seed), F.col("replicate"), *[F.col(c).cast("string") for c in by], F.col(p), F.col(y), F.col("_copy")]
+    weighted = expanded.withColumn("_w", poisson_draw(F.col("_lam"), _uniform(*ident, salt=1), _uniform(*ident, salt=2)))
     weighted = weighted.where(F.col("_w") > 0)
     groups = [*by, "replicate"]
     per_rep = ranking_metrics(weighted, groups, y, p, weight="_w", with_brier=True, group_rows=bound)

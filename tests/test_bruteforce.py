@@ -99,7 +99,7 @@ def test_decision_report_budget_rows(spark, sf001):
 
 def test_poisson_draw_moments(spark):
     df = spark.range(20000).select(F.col("id"))
-    for lam in (0.5, 4.0, 25.0, 80.0):
+    for lam in (1.0, 40.0, 80.0):
         u1 = M._uniform(F.col("id"), F.lit(lam), salt=1)
         u2 = M._uniform(F.col("id"), F.lit(lam), salt=2)
         r = df.select(M.poisson_draw(F.lit(lam), u1, u2).alias("k")).agg(F.avg("k"), F.var_samp("k")).first()
