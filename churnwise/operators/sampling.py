@@ -47,10 +47,12 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
 
     Within each class the test rows are those with the smallest hash, ties by key.
     """
-    quotas = holdout_quotas(class_counts(df, label), test_size)
+    counts = class_counts(df, label)
+    quotas = holdout_quotas(counts, test_size)
     quota_df = df.sparkSession.createDataFrame([(int(c), int(q)) for c, q in quotas.items()], f"{label} int, _quota bigint")
     h = portable_hash(tag, key, seed)
-    r = ranked(df.withColumn("_h", h), [label], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos")
+    largest = max(counts.values(), default=0)
+    r = ranked(df.withColumn("_h", h), [label], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos", total_rows=largest)
     # One row per class: broadcast.
     r = r.join(F.broadcast(quota_df), label)
     return r.withColumn("split", F.when(F.col("_pos") <= F.col("_quota"), "test").otherwise("train")).drop("_h", "_pos", "_quota")
