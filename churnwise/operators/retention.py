@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import join_on_groups
@@ -161,3 +161,31 @@ def risk_tiers(scored: DataFrame, by: Sequence[str], p: str = P) -> DataFrame:
     return join_on_groups(full, counts, [*by, "tier"], "left").select(
         *by, "tier", "suggested_action", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )
+
+
+def lift_by_decile(scored: DataFrame, by: Sequence[str], y: str = "actual_churn", key: str = KEY, p: str = P,
+                   group_rows: int | None = None, buckets: int = 10) -> DataFrame:
+    """Churn rate, lift and cumulative capture per risk decile.
+
+    Customers are ranked by p (highest first, ties by key); rank r of n falls
+    in decile ceil(10 r / n). Lift is the decile's churn rate over the group's;
+    captured_share is the share of all churners found up to that decile.
+    """
+    sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(y)).alias("_churners"))
+    r = join_on_groups(rank_by_risk(scored, by, key, p, group_rows=group_rows), F.broadcast(sizes), by)
+    r = r.withColumn("decile", F.ceil(F.lit(float(buckets)) * F.col("risk_rank") / F.col("_n")).cast("int"))
+    per = r.groupBy(*by, "decile").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.col(y)).cast("long").alias("churners"),
+        F.first("_n").alias("_n"),
+        F.first("_churners").alias("_all"),
+    )
+    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most ten rows per group: a per-group window over deciles.
+    rate = F.col("churners") / F.col("customers")
+    overall = F.col("_all") / F.col("_n")
+    return per.select(
+        *by, "decile", "customers", "churners", rate.alias("churn_rate"),
+        F.try_divide(rate, F.when(overall != 0, overall)).alias("lift"),
+        F.try_divide(F.sum("churners").over(w).cast("double"), F.when(F.col("_all") != 0, F.col("_all")).cast("double")).alias("captured_share"),
+    )

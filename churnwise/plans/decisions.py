@@ -80,3 +80,8 @@ def policy_json(policy_row) -> str:
     """One policy row as a JSON document."""
     return json.dumps({k: policy_row[k] for k in ("model_name", "decision_threshold", "selection_metric", "seed")})
 
+
+
+def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, held-out churn rate, lift and cumulative churner capture by risk decile."""
+    return R.lift_by_decile(test_rows(spark, data_dir), BY_MODEL, group_rows=row_bound(spark, data_dir))
