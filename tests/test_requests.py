@@ -86,3 +86,13 @@ def test_stream_resumes_without_repeats(spark, tmp_path):
     final = spark.read.parquet(out)
     assert final.count() == 4
     assert final.groupBy("request_id", "record_index").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_and_batch_scoring_agree(spark, sf0001):
+    from churnwise.plans import streams
+    from churnwise.sources.tables import read_table
+    from compare import diff
+
+    batch = jobs.scored_rows(read_table(spark, sf0001, "score_requests").dropDuplicates(["request_id"]))
+    live = streams.request_scoring_stream(spark, sf0001).select(batch.columns)
+    assert diff([tuple(r) for r in live.collect()], [tuple(r) for r in batch.collect()]) is None
