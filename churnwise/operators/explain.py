@@ -41,25 +41,22 @@ def encoded_inputs(df: DataFrame) -> dict[str, Column]:
 def linear_attributions(df: DataFrame, key: str = "customerID") -> DataFrame:
     """Coefficient x (value - background mean) per customer and feature, in log-odds.
 
-    The background is every row; its means are one aggregate, broadcast back
-    as a single row. base_value is z at the means, so a customer's attributions
-    plus base_value equal its z.
+    The background is every row; its means are one aggregate, applied as
+    literals. base_value is z at the means, so a customer's attributions plus
+    base_value equal its z.
     """
     enc = df.select(key, *[c.alias(n) for n, c in encoded_inputs(df).items()])
-    means = enc.agg(*[F.avg(n).alias(f"_m_{n}") for n in ENCODED_FEATURES])
-    base = F.lit(FM.INTERCEPT)
-    for n in ENCODED_FEATURES:
-        base = base + F.lit(FM.COEFFICIENTS[n]) * F.col(f"_m_{n}")
+    means = enc.agg(*[F.avg(n).alias(n) for n in ENCODED_FEATURES]).first().asDict()
+    base = FM.INTERCEPT + sum(FM.COEFFICIENTS[n] * means[n] for n in ENCODED_FEATURES)
     rows = F.array(*[
         F.struct(
             F.lit(n).alias("feature"),
             F.col(n).alias("feature_value"),
-            (F.lit(FM.COEFFICIENTS[n]) * (F.col(n) - F.col(f"_m_{n}"))).alias("attribution"),
+            (F.lit(FM.COEFFICIENTS[n]) * (F.col(n) - F.lit(means[n]))).alias("attribution"),
         )
         for n in ENCODED_FEATURES
     ])
-    joined = enc.crossJoin(F.broadcast(means))
-    return joined.select(key, F.inline(rows), base.alias("base_value"), F.lit("log_odds").alias("output_scale"))
+    return enc.select(key, F.inline(rows), F.lit(float(base)).alias("base_value"), F.lit("log_odds").alias("output_scale"))
 
 
 def attribution_importance(attributions: DataFrame, k: int = 20) -> DataFrame:

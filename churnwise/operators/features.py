@@ -141,12 +141,11 @@ def bin_right_closed(c: str | Column, edges: Sequence[float]) -> Column:
 def above_quantile(df: DataFrame, column: str, q: float, name: str) -> DataFrame:
     """``name`` = 1 when ``column`` is strictly above its interpolated ``q`` quantile.
 
-    The quantile is exact (``ordering.exact_quantiles``); its single row is
-    broadcast back.
+    The quantile is exact (``ordering.exact_quantiles``) and is applied as a
+    literal.
     """
-    cut = exact_quantiles(df, [], column, [q]).select(F.col("value").alias("_cut"))
-    # One row: safe to broadcast.
-    return df.crossJoin(F.broadcast(cut)).withColumn(name, (F.col(column) > F.col("_cut")).cast("int")).drop("_cut")
+    cut = exact_quantiles(df, [], column, [q]).first()["value"]
+    return df.withColumn(name, (F.col(column) > F.lit(cut)).cast("int"))
 
 
 def customer_features(raw: DataFrame) -> DataFrame:
