@@ -159,35 +159,40 @@ def dependence_rows(df: DataFrame, pairs: Sequence[tuple[str, str]] = (("tenure"
 
 
 def permutation_importance(df: DataFrame, label: Column, key: str = "customerID", inputs: Sequence[str] = RAW_INPUTS,
-                           seed: int = SEED) -> DataFrame:
+                           seed: int = SEED, repeats: int = 1) -> DataFrame:
     """Fall in ROC-AUC when one input is shuffled by a hash permutation, per input.
 
     The row at position r in key order takes the input from the row at
     position r in hash order: two exact global ranks and an equi-join on the
-    position, so the shuffle is distributed and repeatable.
+    position, so the shuffle is distributed and repeatable. Repeat 0 orders by
+    ``perm:<input>``, repeat k > 0 by ``perm:<input>:<k>``; the mean and
+    population deviation of the falls are reported (0 for one repeat) and
+    ``permuted_auc`` is the mean permuted AUC.
     """
     base = df.select(key, label.alias("_y"), *[F.col(c) for c in RAW_INPUTS])
     n = base.count()
     by_key = ranked(base, [], [F.col(key).asc()], rank_col="_pos", total_rows=n)
     scored_parts = []
     for c in inputs:
-        donors = ranked(
-            base.select(key, F.col(c).alias("_donor"), portable_hash(f"perm:{c}", key, seed).alias("_h")),
-            [], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos", total_rows=n,
-        ).select("_pos", "_donor")
-        permuted = by_key.join(donors, "_pos").withColumn(c, F.col("_donor"))
-        scored_parts.append(permuted.select(F.lit(c).alias("feature"), "_y", FM.probability().alias("_p")))
-    baseline = base.select(F.lit("__baseline__").alias("feature"), "_y", FM.probability().alias("_p"))
+        for k in range(repeats):
+            tag = f"perm:{c}" if k == 0 else f"perm:{c}:{k}"
+            donors = ranked(
+                base.select(key, F.col(c).alias("_donor"), portable_hash(tag, key, seed).alias("_h")),
+                [], [F.col("_h").asc(), F.col(key).asc()], rank_col="_pos", total_rows=n,
+            ).select("_pos", "_donor")
+            permuted = by_key.join(donors, "_pos").withColumn(c, F.col("_donor"))
+            scored_parts.append(permuted.select(F.lit(c).alias("feature"), F.lit(k).alias("_rep"), "_y", FM.probability().alias("_p")))
+    baseline = base.select(F.lit("__baseline__").alias("feature"), F.lit(0).alias("_rep"), "_y", FM.probability().alias("_p"))
     all_scores = baseline
     for part in scored_parts:
         all_scores = all_scores.unionByName(part)
-    aucs = ranking_metrics(all_scores, ["feature"], y="_y", p="_p").select("feature", "roc_auc")
-    base_auc = aucs.where(F.col("feature") == "__baseline__").select(F.col("roc_auc").alias("baseline_auc"))
-    out = aucs.where(F.col("feature") != "__baseline__").crossJoin(F.broadcast(base_auc)).select(
-        "feature", "baseline_auc", F.col("roc_auc").alias("permuted_auc"),
-        (F.col("baseline_auc") - F.col("roc_auc")).alias("importance_mean"),
-        F.lit(0.0).alias("importance_std"),
-    )
+    aucs = ranking_metrics(all_scores, ["feature", "_rep"], y="_y", p="_p", group_rows=n).select("feature", "_rep", "roc_auc")
+    base_auc = float(aucs.where(F.col("feature") == "__baseline__").first()["roc_auc"])
+    falls = aucs.where(F.col("feature") != "__baseline__").withColumn("_fall", F.lit(base_auc) - F.col("roc_auc"))
+    out = falls.groupBy("feature").agg(
+        F.avg("roc_auc").alias("permuted_auc"), F.avg("_fall").alias("importance_mean"),
+        F.coalesce(F.stddev_pop("_fall"), F.lit(0.0)).alias("importance_std"),
+    ).select("feature", F.lit(base_auc).alias("baseline_auc"), "permuted_auc", "importance_mean", "importance_std")
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature").asc())
     # One row per input: a single-partition window over four rows.
     return out.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -205,19 +205,22 @@ def probability_losses(scored: DataFrame, by: Sequence[str], y: str = Y, p: str
     )
 
 
-def reliability_curve(scored: DataFrame, by: Sequence[str], bins: int = 10, y: str = Y, p: str = P) -> DataFrame:
+def reliability_curve(scored: DataFrame, by: Sequence[str], bins: int = 10, y: str = Y, p: str = P,
+                      merge_duplicates: bool = False) -> DataFrame:
     """Mean score and observed rate per quantile bin.
 
     Edges are exact interpolated percentiles of each group's scores
     (``ordering.exact_quantiles``), gathered into one small row per group and
     broadcast back. A row's bin is the number of inner edges strictly below
     its score, so a value on an edge goes to the lower bin; empty bins have no
-    row.
+    row. ``merge_duplicates`` drops repeated edges first, which renumbers the
+    bins when many scores tie.
     """
     qs = [i / bins for i in range(1, bins)]
     q = exact_quantiles(scored, by, p, qs)
     edges = q.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("q", "value"))).alias("_qv"))
-    edges = edges.select(*by, F.transform("_qv", lambda e: e["value"]).alias("_edges"))
+    values = F.transform("_qv", lambda e: e["value"])
+    edges = edges.select(*by, (F.array_distinct(values) if merge_duplicates else values).alias("_edges"))
     binned = join_on_groups(scored, F.broadcast(edges), by)
     binned = binned.withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col(p))).cast("int"))
     return binned.groupBy(*by, "bin").agg(

@@ -126,3 +126,21 @@ def test_bootstrap_with_heavy_ties(spark):
         pos, neg = pp[yy == 1], pp[yy == 0]
         aucs.append((pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean())
     assert got["roc_auc_std"] == pytest.approx(np.std(aucs, ddof=1), rel=0.2)
+
+
+def test_permutation_repeats_and_merged_reliability_edges(spark, sf001):
+    from churnwise.functions.columns import churn_label
+    from churnwise.operators import explain
+    from churnwise.plans import telco
+
+    raw = telco.raw_customers(spark, sf001)
+    once = {r["feature"]: r for r in explain.permutation_importance(raw, churn_label("Churn")).collect()}
+    twice = {r["feature"]: r for r in explain.permutation_importance(raw, churn_label("Churn"), repeats=3).collect()}
+    assert once.keys() == twice.keys() and all(r["importance_std"] == 0.0 for r in once.values())
+    assert all(r["importance_std"] >= 0.0 for r in twice.values())
+    # Many made-up rows tie at the lowest score, so several quantile edges coincide.
+    rows = [("m", f"c{i}", 0.05 if i < 60 else i / 100, int(i % 3 == 0)) for i in range(100)]
+    df = spark.createDataFrame(rows, "g string, customerID string, predicted_churn_probability double, actual_churn int")
+    plain = M.reliability_curve(df, ["g"]).count()
+    merged = M.reliability_curve(df, ["g"], merge_duplicates=True).collect()
+    assert sum(r["rows"] for r in merged) == 100 and len(merged) <= plain
