@@ -46,7 +46,8 @@ def linear_attributions(df: DataFrame, key: str = "customerID") -> DataFrame:
     base_value equal its z.
     """
     enc = df.select(key, *[c.alias(n) for n, c in encoded_inputs(df).items()])
-    means = enc.agg(*[F.avg(n).alias(n) for n in ENCODED_FEATURES]).first().asDict()
+    # An empty table has no means; its attribution table is empty anyway.
+    means = {k: (0.0 if v is None else v) for k, v in enc.agg(*[F.avg(n).alias(n) for n in ENCODED_FEATURES]).first().asDict().items()}
     base = FM.INTERCEPT + sum(FM.COEFFICIENTS[n] * means[n] for n in ENCODED_FEATURES)
     rows = F.array(*[
         F.struct(
@@ -187,12 +188,13 @@ def permutation_importance(df: DataFrame, label: Column, key: str = "customerID"
     for part in scored_parts:
         all_scores = all_scores.unionByName(part)
     aucs = ranking_metrics(all_scores, ["feature", "_rep"], y="_y", p="_p", group_rows=n).select("feature", "_rep", "roc_auc")
-    base_auc = float(aucs.where(F.col("feature") == "__baseline__").first()["roc_auc"])
-    falls = aucs.where(F.col("feature") != "__baseline__").withColumn("_fall", F.lit(base_auc) - F.col("roc_auc"))
+    first = aucs.where(F.col("feature") == "__baseline__").first()
+    base_auc = None if first is None or first["roc_auc"] is None else float(first["roc_auc"])
+    falls = aucs.where(F.col("feature") != "__baseline__").withColumn("_fall", F.lit(base_auc).cast("double") - F.col("roc_auc"))
     out = falls.groupBy("feature").agg(
         F.avg("roc_auc").alias("permuted_auc"), F.avg("_fall").alias("importance_mean"),
         F.coalesce(F.stddev_pop("_fall"), F.lit(0.0)).alias("importance_std"),
-    ).select("feature", F.lit(base_auc).alias("baseline_auc"), "permuted_auc", "importance_mean", "importance_std")
+    ).select("feature", F.lit(base_auc).cast("double").alias("baseline_auc"), "permuted_auc", "importance_mean", "importance_std")
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature").asc())
     # One row per input: a single-partition window over four rows.
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -239,9 +241,12 @@ def partial_dependence(df: DataFrame, features: Sequence[str] = ("tenure", "Mont
     bounds = {}
     for f in features:
         q = {r["q"]: r["value"] for r in exact_quantiles(df, [], f, [lo_q, hi_q]).collect()}
-        bounds[f] = (q[lo_q], q[hi_q])
+        if q.get(lo_q) is not None and q.get(hi_q) is not None:
+            bounds[f] = (q[lo_q], q[hi_q])
+    if not bounds:
+        return df.sparkSession.createDataFrame([], "feature string, grid_index int, grid_value double, mean_probability double")
     entries, aggs = [], []
-    for f in features:
+    for f in bounds:
         lo, hi = (float(v) for v in bounds[f])
         for k in range(points):
             g = lo + k * (hi - lo) / (points - 1)

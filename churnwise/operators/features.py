@@ -144,8 +144,9 @@ def above_quantile(df: DataFrame, column: str, q: float, name: str) -> DataFrame
     The quantile is exact (``ordering.exact_quantiles``) and is applied as a
     literal.
     """
-    cut = exact_quantiles(df, [], column, [q]).first()["value"]
-    return df.withColumn(name, (F.col(column) > F.lit(cut)).cast("int"))
+    row = exact_quantiles(df, [], column, [q]).first()
+    cut = None if row is None else row["value"]
+    return df.withColumn(name, (F.col(column) > F.lit(cut).cast("double")).cast("int"))
 
 
 def customer_features(raw: DataFrame) -> DataFrame:

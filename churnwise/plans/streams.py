@@ -12,8 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.operators import events
 from churnwise.sources.requests import unpack_records
-from churnwise.sources.tables import read_table
+from churnwise.sources.tables import PAYMENT_TRANSACTIONS, SCORE_REQUESTS, USER_LOGS, read_table
 from churnwise.streaming import jobs
 
 
@@ -23,6 +24,26 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_records(requests)
 
 
+def _read_output(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The stream's output table; ``empty`` (its schema, no rows) when nothing was written."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(empty.schema).parquet(path)
+    except AnalysisException:
+        return empty
+
+
+def _current_or_empty(spark: SparkSession, path: str, columns, empty: DataFrame) -> DataFrame:
+    """The newest row per subscriber from an upsert log; ``empty`` when no micro-batch wrote one."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return jobs.current_rollup(spark, path, "msno", columns)
+    except AnalysisException:
+        return empty.select("msno", *columns)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -34,7 +55,8 @@ def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = jobs.workspace(spark, "request_scoring")
     out, ckpt = os.path.join(home, "scored"), os.path.join(home, "checkpoint")
     _run(jobs.start_request_scoring(spark, data_dir, out, ckpt))
-    return spark.read.parquet(out)
+    empty = jobs.scored_rows(spark.createDataFrame([], SCORE_REQUESTS))
+    return _read_output(spark, out, empty)
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +64,8 @@ def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     home = jobs.workspace(spark, "request_quarantine")
     out, ckpt = os.path.join(home, "quarantine"), os.path.join(home, "checkpoint")
     _run(jobs.start_request_quarantine(spark, data_dir, out, ckpt))
-    return spark.read.parquet(out)
+    empty = jobs.quarantine_rows(spark.createDataFrame([], SCORE_REQUESTS))
+    return _read_output(spark, out, empty)
 
 
 USAGE_COLUMNS = (
@@ -61,7 +84,7 @@ def usage_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = jobs.workspace(spark, "usage_rollup")
     out, ckpt = os.path.join(home, "rollup"), os.path.join(home, "checkpoint")
     _run(jobs.start_usage_rollup(spark, data_dir, out, ckpt))
-    return jobs.current_rollup(spark, out, "msno", USAGE_COLUMNS)
+    return _current_or_empty(spark, out, USAGE_COLUMNS, events.aggregate_usage(spark.createDataFrame([], USER_LOGS)))
 
 
 def transaction_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +92,5 @@ def transaction_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     home = jobs.workspace(spark, "transaction_rollup")
     out, ckpt = os.path.join(home, "rollup"), os.path.join(home, "checkpoint")
     _run(jobs.start_transaction_rollup(spark, data_dir, out, ckpt))
-    return jobs.current_rollup(spark, out, "msno", TRANSACTION_COLUMNS)
+    empty = events.aggregate_transactions(spark.createDataFrame([], PAYMENT_TRANSACTIONS))
+    return _current_or_empty(spark, out, TRANSACTION_COLUMNS, empty)

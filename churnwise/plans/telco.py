@@ -120,6 +120,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric, categorical = baseline_roles(loaded)
     prep = features.fit_preprocessor(loaded, numeric, categorical)
     names = prep.feature_names
+    if not names:
+        return spark.createDataFrame([], "customerID string, feature string, feature_index int, value double")
     entries = F.array(*[
         F.struct(F.lit(n).alias("feature"), F.lit(i).alias("feature_index"), c.alias("value"))
         for i, (n, c) in enumerate(zip(names, prep.feature_columns()))
