@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontaminate import find_benchmark_text
+from churnwise.llm.language import fit_languages, text_language
+from churnwise.llm.line_chunks import drop_repeated_lines
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.ngram_join import similar_texts
+from churnwise.llm.passages import drop_repeats
 from churnwise.llm.quality import fit_quality, quality_score
 from churnwise.llm.sharding import add_shards
 from churnwise.session import freeze
@@ -78,3 +81,23 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in groups that share nine tenths of their three-word shingles."""
     return similar_texts(read(spark, data_dir, "documents"), n=3, similarity=(90, 100))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without blocks of lines that another one already has."""
+    kept = drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed_lines", F.sha2(F.coalesce("kept_text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    kept = drop_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those that aren't held out."""
+    docs = read(spark, data_dir, "documents")
+    languages, weights = fit_languages(docs, docs.where(~held_out(4, 2)).select("doc_id", F.col("lang").alias("label")))
+    found = docs.select("doc_id", held_out(4, 2).alias("held_out"), text_language(F.col("text"), languages, weights).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.fitting import fit_on_sample
 from churnwise.llm.words import Words, mix, slices, split_words
 from churnwise.session import ship_package
 
 BITS = 18
 SAMPLE_ROWS = 20_000
-FIT_PARTS = 4
 EPOCHS = 2
 ALPHA, BETA, L1, L2 = 2.0, 0.05, 2e-4, 1e-3
 SCALE = 20.0  # of the mean of a text's feature weights
@@ -87,18 +87,11 @@ def _fit_partition(batches):
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Weights learned from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
-    At most ``sample_rows`` labelled rows are used, drawn by a hash of the id; rows
-    without a label or an id are left out. Without any labelled row all weights are 0.
+    See :func:`fit_on_sample` for the sample.
     """
     ship_package(docs.sparkSession)
-    labels = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("label").cast("int").alias("label"))
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-    fitted = rows.repartition(FIT_PARTS).mapInArrow(_fit_partition, "n long, weights binary").collect()
-    total = np.zeros((1 << BITS) + 1, np.float32)
-    for row in fitted:
-        total += np.frombuffer(row.weights, np.float32) * np.float32(row.n / sum(r.n for r in fitted))
-    return total
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    return fit_on_sample(docs, labels, _fit_partition, (1 << BITS) + 1, sample_rows)
 
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:

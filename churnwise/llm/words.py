@@ -21,7 +21,7 @@ NOT_ALPHANUMERIC = bytes([*range(0, 48), *range(58, 97), *range(123, 128)])
 SLICE_BYTES = 4_000_000
 PIECE_BYTES = 1 << 20
 
-_BYTE_VALUES = np.random.default_rng(2024).integers(1, 2**63, 256).astype(np.uint64) | np.uint64(1)
+BYTE_VALUES = np.random.default_rng(2024).integers(1, 2**63, 256).astype(np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -106,7 +106,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = F
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE_BYTES, "right")))
         begin = starts[at]
-        hashes[at:to] = span_hashes(_BYTE_VALUES[data[begin : ends[to - 1]]], starts[at:to] - begin, ends[at:to] - begin)
+        hashes[at:to] = span_hashes(BYTE_VALUES[data[begin : ends[to - 1]]], starts[at:to] - begin, ends[at:to] - begin)
         at = to
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
 
