@@ -11,6 +11,7 @@ from churnwise.llm.line_chunks import drop_repeated_lines
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.ngram_join import similar_texts
 from churnwise.llm.passages import drop_repeats
+from churnwise.llm.private_data import KINDS, fit_trees, private_spans
 from churnwise.llm.quality import fit_quality, quality_score
 from churnwise.llm.sharding import add_shards
 from churnwise.session import freeze
@@ -101,3 +102,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages, weights = fit_languages(docs, docs.where(~held_out(4, 2)).select("doc_id", F.col("lang").alias("label")))
     found = docs.select("doc_id", held_out(4, 2).alias("held_out"), text_language(F.col("text"), languages, weights).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def _span_list(spans: Column) -> Column:
+    """kind:start:end of each span, comma-joined, by start and then by kind in the order of KINDS."""
+    order = F.array(*[F.lit(k) for k in KINDS])
+    ranked = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the checked kinds, and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", private_spans(F.col("text"), fit_trees(docs)).alias("found")).select("doc_id", "found.*")
+    count = [F.expr(f"cast(size(filter(checked, s -> s.kind = '{kind}')) as bigint) as n_{kind}") for kind in KINDS[:4]]
+    return found.select("doc_id", *count, F.sha2(_span_list(F.col("checked")).cast("binary"), 256).alias("base_sha256"), _span_list(F.concat("checked", "added")).alias("spans"))
