@@ -14,6 +14,7 @@ from churnwise.llm.passages import drop_repeats
 from churnwise.llm.private_data import KINDS, fit_trees, private_spans
 from churnwise.llm.quality import fit_quality, quality_score
 from churnwise.llm.sharding import add_shards
+from churnwise.llm.vectors import near_duplicates
 from churnwise.session import freeze
 
 QUALITY_THRESHOLD = 0.3
@@ -117,3 +118,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", private_spans(F.col("text"), fit_trees(docs)).alias("found")).select("doc_id", "found.*")
     count = [F.expr(f"cast(size(filter(checked, s -> s.kind = '{kind}')) as bigint) as n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *count, F.sha2(_span_list(F.col("checked")).cast("binary"), 256).alias("base_sha256"), _span_list(F.concat("checked", "added")).alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in groups of near-duplicates with one label, and which of each group to keep."""
+    return near_duplicates(read(spark, data_dir, "embeddings"))
