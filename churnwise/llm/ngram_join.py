@@ -27,7 +27,7 @@ from churnwise.session import freeze, ship_package
 NGRAM = 5
 SIMILARITY = (80, 100)
 BUCKET_BYTES = 64_000_000  # text bytes for each bucket of bands
-GROUP_ROWS = 1000  # sets that one task joins at a time
+GROUP_ROWS = 4000  # sets that one task joins at a time
 PIVOTS = 32
 ORDERS = 128
 MISS = 1e-9
@@ -177,7 +177,7 @@ class PrefixTree:
             need = -(-num * (len(own) + smallest) // (num + den))
             at, path = above, self.sets[lo]
             while at < below:  # a long path is left as soon as it is hopeless
-                to = min(below, at + max(64, at - above))
+                to = min(below, at + max(256, at - above))
                 place = np.searchsorted(own, path[at:to])
                 overlap += int((own[np.minimum(place, len(own) - 1)] == path[at:to]).sum())
                 at = to
