@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, source: Column, tokens: Column, order: Column,
         "source_weight": mixture.weight(F.col("_total")),
         "_begin": F.col("_before") + F.coalesce(F.sum("_tokens").over(inside), F.lit(0)),
     })
-    quota = F.col("source_weight") * mixture.budget
+    quota = F.round(F.col("source_weight") * mixture.budget)  # whole tokens, so that one pass is not a little more
     passes = F.ceil((quota - F.col("_begin")) / F.col("_total")).cast("int")
     drawn = placed.where(passes > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), passes - 1)))
     along = (F.col("_begin") + F.col("epoch") * F.col("_total")) / F.col("source_weight")
