@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionAll(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         least = both.groupBy("hi").agg(F.min("lo").alias("low"))
         above = links.select(F.col("lo").alias("hi"), F.col("hi").alias("up")).join(least, "hi").select(F.col("up").alias("hi"), F.least("hi", "low").alias("lo"))
-        links = above.distinct()
+        links = above
         least = links.groupBy("hi").agg(F.min("lo").alias("low"))
         below = links.join(least, "hi").where(F.col("lo") != F.col("low")).select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         links = freeze(below.unionAll(least.select("hi", F.col("low").alias("lo"))).distinct())

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from churnwise.session import freeze
+
 SLICES = 1024
 BLOCK_TOKENS = 100_000
 MAX_REPEATS = 2.0
@@ -87,7 +89,7 @@ def mix_sources(docs: DataFrame, source: Column, tokens: Column, order: Column,
     key = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
     place = F.xxhash64(F.lit(seed), order)
     rows = docs.withColumns({"_source": key, "_slice": F.shiftrightunsigned(place, 54).cast("int"), "_place": place, "_tokens": size})
-    slices = rows.groupBy("_source", "_slice").agg(F.sum("_tokens").alias("_sum"))
+    slices = freeze(rows.groupBy("_source", "_slice").agg(F.sum("_tokens").alias("_sum")))
     mixture = fit_mixture(slices.groupBy(F.col("_source").alias("source")).agg(F.sum("_sum").alias("tokens")), **targets)
     if mixture is None:
         mixture = Mixture(1.0, 1, 1.0, 1.0)

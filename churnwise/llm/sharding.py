@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from churnwise.session import freeze
+
 UNIT_BITS = 16
 SLICES = 1024
 
@@ -71,7 +73,7 @@ def add_shards(df: DataFrame, shards: int, group: Column, size: Column, order: C
     shard = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= unit)) - 1
     dealt = df.withColumns({"shard": shard, "_slice": F.pmod(F.xxhash64(order), F.lit(SLICES)).cast("int"), "_order": order})
     before = W.partitionBy("shard").orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
-    counts = dealt.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = freeze(dealt.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_rows")))
     offsets = counts.select("shard", "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(W.partitionBy("shard", "_slice").orderBy("_order"))
     return dealt.join(offsets, ["shard", "_slice"]).withColumn("slot", F.col("_before") + place - 1).select(
