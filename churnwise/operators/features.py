@@ -99,6 +99,9 @@ def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LE
     return {c: list(row[c]) for c in cols}
 
 
+PAYMENT_LEVELS = ["Bank transfer (automatic)", "Credit card (automatic)", "Electronic check", "Mailed check"]
+
+
 def dummies(df: DataFrame, cols: Sequence[str], drop_first: bool = False, dummy_na: bool = False,
             levels: dict[str, list[str]] | None = None) -> DataFrame:
     """One ``<col>_<level>`` 0/1 column per sorted level, replacing ``col``.
@@ -165,10 +168,7 @@ def customer_features(raw: DataFrame) -> DataFrame:
         "InternetService_Fiber": indicator("InternetService", "Fiber optic"),
         "InternetService_None": indicator("InternetService", "No"),
     })
-    df = dummies(df, ["PaymentMethod"], drop_first=True)
-    for level in ("Credit card (automatic)", "Electronic check", "Mailed check"):
-        if f"PaymentMethod_{level}" not in df.columns:
-            df = df.withColumn(f"PaymentMethod_{level}", F.lit(0))
+    df = dummies(df, ["PaymentMethod"], drop_first=True, levels={"PaymentMethod": PAYMENT_LEVELS})
     df = df.withColumns({
         "AutoPay": auto_pay(),
         "NumServices": count_flags(SERVICE_COLUMNS),

@@ -65,7 +65,9 @@ def threshold_policy(spark: SparkSession, data_dir: str, output_path: str | None
         "model_name", F.col("threshold").alias("decision_threshold"), F.col("f1").alias("oof_f1")
     )
     t = test_rows(spark, data_dir).join(F.broadcast(best), "model_name")
-    counts = M.confusion(t, F.col("decision_threshold"), ["model_name", "decision_threshold", "oof_f1"])
+    counts = M.confusion(t, F.col("decision_threshold"), ["model_name"]).select("model_name", "tn", "fp", "fn", "tp")
+    # A model without held-out rows keeps its threshold, with counts of 0.
+    counts = best.join(counts, "model_name", "left").fillna(0, ["tn", "fp", "fn", "tp"])
     rates = M.rates_from_counts(F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp"))
     policy = counts.select(
         "model_name", "decision_threshold", F.lit("f1").alias("selection_metric"), F.lit(SEED).cast("int").alias("seed"),

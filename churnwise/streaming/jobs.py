@@ -31,9 +31,14 @@ from churnwise.sources.tables import SCHEMAS
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """A file stream over ``folder`` with the table's declared schema.
 
-    ``pattern`` selects the files (default ``<table>.parquet``).
+    Without ``pattern`` it reads ``<table>.parquet`` there, a single file or a folder of part
+    files; ``pattern`` selects files of ``folder`` itself.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    else:
+        folder = f"{folder}/{{{table}.parquet}}"  # a stream takes a single file only by a glob
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
