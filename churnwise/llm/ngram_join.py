@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.storage import packed, saved, unpacked_slices
 from churnwise.llm.words import WHITESPACE, mix, slices, span_hashes, split_words, window_hashes
 from churnwise.session import freeze, ship_package
 
@@ -134,10 +135,11 @@ def _share_band(table: pa.Table) -> pa.Table:
         return pa.table({c: np.concatenate([_from_planes(x.as_py()) for x in table.column(c)]) for c in ("a", "b")})
     found = np.concatenate([_from_planes(x.as_py(), 6) for x in table.column("a")])
     doc = np.concatenate([_from_planes(x.as_py()) for x in table.column("b")])
-    order = np.argsort(found, kind="stable")
+    order = np.lexsort((doc, found))
     found, doc = found[order], doc[order]
-    same = np.flatnonzero(found[1:] == found[:-1])
-    pairs = np.unique(np.stack([doc[same + 1], doc[same]], axis=1), axis=0)
+    lead = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    leader = np.repeat(doc[lead], np.diff(np.append(lead, len(doc))))  # links to the smallest id need few rounds to connect
+    pairs = np.unique(np.stack([doc, leader], axis=1)[doc != leader], axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
@@ -198,23 +200,24 @@ class PrefixTree:
 
 
 def join_group(ids: np.ndarray, sets: list[np.ndarray], num: int, den: int, late: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect exactly the texts of a group that similar pairs connect.
+    """Links to the smallest id of each part of a group that similar pairs connect.
 
     With ``late``, only pairs that hold a marked text are tried.
     """
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    tree, part, out = PrefixTree([sets[i] for i in order]), np.arange(len(order)), []
+    tree, part = PrefixTree([sets[i] for i in order]), np.arange(len(order))
     late = None if late is None else late[order]
     for x in range(len(order)):
         skip = part == part[x]
         if late is not None and not late[x]:
             skip |= ~late
         for y in tree.linked(x, num, den, skip):
-            out.append((int(ids[order[x]]), int(ids[order[y]])))
             joined = part == part[y]
             part[joined] = part[x]
             skip |= joined
-    return out
+    least = np.full(len(order), np.iinfo(np.int64).max)
+    np.minimum.at(least, part, ids[order])
+    return [(int(a), int(b)) for a, b in zip(ids[order], least[part]) if a != b]
 
 
 def _summaries(n: int):
@@ -233,7 +236,7 @@ def _join(n: int, num: int, den: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         late = table.column("late").to_numpy()
-        links = join_group(table.column("doc_id").to_numpy(), list(ngram_sets(table.column("text").chunk(0), n)), num, den, late if late.any() else None)
+        links = join_group(table.column("doc_id").to_numpy(), [own for _, part in unpacked_slices(table.column("text").chunk(0)) for own in ngram_sets(part, n)], num, den, late if late.any() else None)
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -256,7 +259,7 @@ def similar_texts(docs: DataFrame, n: int = NGRAM, similarity: tuple[int, int] =
     ship_package(spark)
     num, den = similarity
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = freeze(docs.mapInArrow(_summaries(n), "doc_id long, n_shingles long, same long"))
+    sets = saved(docs.mapInArrow(_summaries(n), "doc_id long, n_shingles long, same long"), "similar_texts")
     same = sets.where(F.col("same").isNotNull()).groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = sets.join(same.where("n > 1"), "same").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
@@ -281,7 +284,7 @@ def _join_groups(docs: DataFrame, members: DataFrame, n: int, num: int, den: int
     first = dealt.select("doc_id", "group", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array(F.col("own").cast("int")))).alias("part"), F.lit(False).alias("late"))
 
     def join(rows: DataFrame) -> DataFrame:
-        texts = docs.join(rows, "doc_id").select("group", "part", "doc_id", "text", "late")
+        texts = docs.select("doc_id", packed("text").alias("text")).join(rows, "doc_id").select("group", "part", "doc_id", "text", "late")
         return freeze(texts.groupBy("group", "part").applyInArrow(_join(n, num, den), "a long, b long"))
 
     links = join(first)

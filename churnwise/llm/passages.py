@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import packed, saved, unpacked, unpacked_slices
 from churnwise.llm.words import Words, slices, span_hashes, split_words, window_hashes
-from churnwise.session import freeze, ship_package
+from churnwise.session import ship_package
 
 SIZE = 35
 ANCHOR = 12
@@ -65,7 +66,7 @@ def _windows(size: int):
 
     def run(batches):
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
+            for at, texts in unpacked_slices(batch.column("text")):
                 words = split_words(texts)
                 places = batch.column("places").slice(at, len(texts))
                 flat, row = places.flatten(), np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
@@ -93,14 +94,14 @@ def repeated_places(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     kind = docs.schema["doc_id"].dataType.simpleString()
     edges = docs.mapInArrow(_paths(size, min(anchor, size)), f"doc_id {kind}, first int, windows int, anchor long, path long")
     twice = edges.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    edges = freeze(edges.join(twice, "anchor"))
-    counted = freeze(edges.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "windows")).alias("at")))
+    edges = saved(edges.join(twice, "anchor"), "passages")
+    counted = saved(edges.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "windows")).alias("at")), "passages")
     whole = edges.join(counted.where("n > 1").select("anchor", "path"), ["anchor", "path"]).select("doc_id", "first", "windows")
 
     branching = counted.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1").select("anchor")
     open_paths = counted.join(branching, "anchor").select("at.doc_id", F.struct("at.first", "at.windows", "anchor", (F.col("n") > 1).alias("known")).alias("place"))
-    texts = docs.join(open_paths.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id")
-    windows = freeze(texts.mapInArrow(_windows(size), f"doc_id {kind}, first int, anchor long, window long, known boolean"))
+    texts = docs.select("doc_id", packed("text").alias("text")).join(open_paths.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id")
+    windows = saved(texts.mapInArrow(_windows(size), f"doc_id {kind}, first int, anchor long, window long, known boolean"), "passages")
     again = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "window")
     single = windows.where(~F.col("known")).join(again, ["anchor", "window"]).select("doc_id", "first", F.lit(1).alias("windows"))
     return whole.unionAll(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("places"))
@@ -118,7 +119,7 @@ def drop_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     @F.arrow_udf("struct<kept_text: string, n_words: bigint, n_removed: bigint>")
     def keep(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept, total, removed = [], [], []
-        for at, part in slices(texts):
+        for at, part in unpacked_slices(texts):
             words = split_words(part)
             for row, own in enumerate(places.slice(at, len(part))):
                 begin, end = words.rows[row], words.rows[row + 1]
@@ -135,5 +136,7 @@ def drop_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
 
     added = {"kept_text", "n_words", "n_removed"}
     own = [c for c in docs.columns if c.lower() not in added]
-    joined = docs.select(*[F.col(f"`{c}`") for c in own]).join(found.withColumnRenamed("places", "_places"), "doc_id", "left")
-    return joined.withColumn("_kept", keep.asNondeterministic()("text", "_places")).select(*[F.col(f"`{c}`") for c in own], "_kept.*")
+    # Texts go through the join packed, and are unpacked again only for those who read them.
+    joined = docs.select(*[F.col(f"`{c}`") for c in own]).withColumn("text", packed("text")).join(found.withColumnRenamed("places", "_places"), "doc_id", "left")
+    kept = joined.withColumn("_kept", keep.asNondeterministic()("text", "_places"))
+    return kept.select(*[unpacked(F.col("text")).alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in own], "_kept.*")
