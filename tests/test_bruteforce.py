@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.ml.treeshap import Tree, expected_value, shap_matrix, tree_shap_row, tree_table
+from churnwise.ml.treeshap import Tree, attributions, expected_value, leaf_rules
 from churnwise.operators import metrics as M
 from churnwise.plans import evaluation, reports
 
@@ -35,21 +35,36 @@ def conditional_expectation(t, x, subset):
     return go(0)
 
 
-@pytest.mark.parametrize("x", [[0.3, 0.1, 0.0], [0.9, 0.5, 1.0], [0.6, 0.1, 2.0], [0.5, 0.2, 0.0]])
-def test_tree_shap_matches_brute_force(x):
-    t, x, m = small_tree(), np.array(x), 3
-    phi = np.zeros(m)
-    tree_shap_row(t, x, phi, 1.0)
-    brute = np.zeros(m)
-    for j in range(m):
-        others = [k for k in range(m) if k != j]
-        for r in range(m):
-            for s in itertools.combinations(others, r):
-                w = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
-                brute[j] += w * (conditional_expectation(t, x, set(s) | {j}) - conditional_expectation(t, x, set(s)))
-    assert np.allclose(phi, brute)
-    assert np.allclose(shap_matrix([tree_table(t, m, 1.0)], x[None, :])[0], phi)
-    assert expected_value(t) + phi.sum() == pytest.approx(conditional_expectation(t, x, {0, 1, 2}))
+def random_tree(seed, splits=25, features=5):
+    """A made-up tree with many splits, several of them on the same feature."""
+    rng = random.Random(seed)
+    feature, threshold, left, right, cover = [-1], [0.0], [-1], [-1], [4000.0]
+    for _ in range(splits):
+        node = rng.choice([i for i, f in enumerate(feature) if f < 0 and cover[i] > 1])
+        feature[node], threshold[node] = rng.randrange(features), rng.random()
+        left[node], right[node] = len(feature), len(feature) + 1
+        part = float(rng.randrange(1, int(cover[node])))
+        cover += [part, cover[node] - part]
+        feature, threshold, left, right = feature + [-1, -1], threshold + [0.0, 0.0], left + [-1, -1], right + [-1, -1]
+    value = [rng.uniform(-2, 2) for _ in feature]
+    return Tree(*(np.array(c) for c in (feature, threshold, left, right, value, cover)), weight=1.0)
+
+
+@pytest.mark.parametrize("t, m", [(small_tree(), 3), *[(random_tree(seed), 5) for seed in range(4)]])
+def test_tree_attributions_match_brute_force(t, m):
+    rows = np.random.default_rng(5).random((6, m))
+    rows[0, 0], rows[1] = np.nan, t.threshold[0]
+    got = attributions([(leaf_rules(t), 1.0)], rows)
+    for x, phi in zip(rows, got):
+        brute = np.zeros(m)
+        for j in range(m):
+            others = [k for k in range(m) if k != j]
+            for r in range(m):
+                for s in itertools.combinations(others, r):
+                    w = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
+                    brute[j] += w * (conditional_expectation(t, x, set(s) | {j}) - conditional_expectation(t, x, set(s)))
+        assert np.allclose(phi, brute)
+        assert expected_value(t) + phi.sum() == pytest.approx(conditional_expectation(t, x, set(range(m))))
 
 
 def test_bootstrap_std_close_to_resampling(spark):

@@ -4,51 +4,58 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from churnwise.operators import clean, events
 from churnwise.sources.tables import MEMBER_PROFILES, PAYMENT_TRANSACTIONS, SUBSCRIBER_LABELS, USER_LOGS
 
 
 def tables(spark):
-    # Four tiny subscriber tables made up for the test, with hand-computed results below.
-    labels = spark.createDataFrame([("a", 1), ("b", 0)], SUBSCRIBER_LABELS)
-    members = spark.createDataFrame([("a", 1, 30, "male", 7, None, 1), ("b", 2, 40, "female", 9, None, 2)], MEMBER_PROFILES)
+    # Subscribers made up for the test: repeated rows, a null key, bad dates and one who never listened.
+    labels = spark.createDataFrame([("kim", 0), ("lou", 1), ("pat", 1)], SUBSCRIBER_LABELS)
+    members = spark.createDataFrame([
+        ("kim", 13, 0, None, 3, 20150412, 8), ("kim", 5, 27, "female", 4, 20150412, 9), ("lou", None, 61, "male", 9, None, 3),
+    ], MEMBER_PROFILES)
     trans = spark.createDataFrame([
-        ("a", 1, 30, 100, 100, 1, 20170101, 20170131, 0),
-        ("a", 1, 30, 100, 100, 1, 20170201, 20170303, 0),
-        ("b", 2, 30, 80, 80, 0, 20170101, 20170131, 1),
+        ("kim", 41, 30, 149, 149, 1, 20161231, 20170130, 0),
+        ("kim", 41, 30, 149, 149, 1, 20161231, 20170130, 0),
+        ("kim", 36, 90, 450, 0, 0, 20170130, 20170231, 1),
+        ("lou", 38, None, 99, 129, None, None, 20170102, 1),
+        (None, 38, 7, 0, 0, 0, 20170101, 20170108, 0),
     ], PAYMENT_TRANSACTIONS)
     logs = spark.createDataFrame([
-        ("a", 20170201, 1, 0, 0, 0, 5, 4, 100.0),
-        ("a", 20170202, 2, 1, 0, 0, 6, 5, 200.0),
-        ("b", 20170201, 0, 0, 1, 0, 2, 2, 50.0),
+        ("kim", 20170103, 7, None, 1, 0, 20, 18, 1200.5),
+        ("kim", 20170103, 7, None, 1, 0, 20, 18, 1200.5),
+        ("kim", 20171301, 0, 3, 0, 2, 1, 6, None),
+        ("pat", 20170110, 4, 0, 0, 0, 0, 3, 61.0),
     ], USER_LOGS)
     return labels, members, trans, logs
 
 
-def test_golden_subscriber_features(spark):
-    out = {r["msno"]: r.asDict() for r in events.subscriber_features(*tables(spark)).collect()}
-    assert len(out) == 2
-    a, b = out["a"], out["b"]
-    assert (a["Churn"], a["city"], a["bd"], a["gender"], a["registered_via"]) == (1, 1, 30, "male", 7)
-    assert (a["transaction_count"], a["payment_method_nunique"]) == (2, 1)
-    assert (a["payment_plan_days_mean"], a["plan_list_price_mean"], a["actual_amount_paid_mean"]) == (30, 100, 100)
-    assert (a["auto_renew_rate"], a["cancel_rate"], b["auto_renew_rate"], b["cancel_rate"]) == (1, 0, 0, 1)
-    assert (a["log_row_count"], a["log_days"], b["log_row_count"], b["log_days"]) == (2, 2, 1, 1)
-    assert [a[f"{c}_sum"] for c in events.PLAY_COUNTERS] == [3, 1, 0, 0, 11, 9]
-    assert [b[f"{c}_sum"] for c in events.PLAY_COUNTERS] == [0, 0, 1, 0, 2, 2]
-    assert (a["total_secs_sum"], a["total_secs_mean"], b["total_secs_sum"], b["total_secs_mean"]) == (300, 150, 50, 50)
-    assert (a["first_transaction_date_ordinal"], a["last_transaction_date_ordinal"]) == (0, 31)
-    assert (a["latest_membership_expire_date_ordinal"], a["last_log_date_ordinal"]) == (61, 32)
-    assert (b["latest_membership_expire_date_ordinal"], b["last_log_date_ordinal"]) == (30, 31)
-
-
-def test_repeated_labels_repeat_and_missing_sources_give_nulls(spark):
+def test_subscriber_features_worked_out_by_hand(spark):
+    rows = events.subscriber_features(*tables(spark)).collect()
+    kim, lou, pat = sorted(rows, key=lambda r: r["msno"])
+    # The first loaded profile counts, and its age of 0 is no age.
+    assert (kim["Churn"], kim["city"], kim["bd"], kim["gender"], kim["registered_via"]) == (0, 13, None, None, 3)
+    assert (kim["transaction_count"], kim["payment_method_nunique"]) == (3, 2)
+    assert (kim["payment_plan_days_mean"], kim["actual_amount_paid_mean"]) == (50, pytest.approx(298 / 3))
+    assert (kim["auto_renew_rate"], kim["cancel_rate"]) == (pytest.approx(2 / 3), pytest.approx(1 / 3))
+    assert (kim["log_row_count"], kim["log_days"]) == (3, 1)
+    assert [kim[f"{c}_sum"] for c in events.PLAY_COUNTERS] == [14, 3, 2, 2, 41, 42]
+    assert (kim["total_secs_sum"], kim["total_secs_mean"]) == (2401, 1200.5)
+    assert (lou["transaction_count"], lou["plan_list_price_mean"], lou["payment_plan_days_mean"], lou["cancel_rate"]) == (1, 99, None, 1)
+    assert lou["log_row_count"] is None and pat["transaction_count"] is None and pat["city"] is None
+    assert (pat["log_days"], pat["total_secs_mean"]) == (1, 61)
+    # Ordinals count days from the earliest valid date of their column.
+    days = [r["last_log_date_ordinal"] for r in (kim, pat)]
+    assert days[1] - days[0] == 7
+
+
+def test_repeated_labels_repeat(spark):
     labels, members, trans, logs = tables(spark)
-    labels = labels.unionByName(spark.createDataFrame([("a", 1), ("c", 0)], SUBSCRIBER_LABELS))
+    labels = labels.unionByName(spark.createDataFrame([("kim", 0), ("sam", 0)], SUBSCRIBER_LABELS))
     out = events.subscriber_features(labels, members, trans, logs).collect()
-    assert sorted(r["msno"] for r in out) == ["a", "a", "b", "c"]
-    c = [r for r in out if r["msno"] == "c"][0]
-    assert c["transaction_count"] is None and c["log_days"] is None and c["city"] is None
+    assert sorted(r["msno"] for r in out) == ["kim", "kim", "lou", "pat", "sam"]
 
 
 def test_dates_and_ages(spark):
