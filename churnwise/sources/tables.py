@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUBSCRIBER_LABELS = T.StructType([
@@ -115,42 +116,63 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+# Older listening exports spell the distinct-songs counter differently.
+EVENT_ALIASES = {"num_uniq": "num_unq"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one named table from ``data_dir`` with its declared schema."""
-    schema = SCHEMAS.get(name)
-    return read_path(spark, table_path(data_dir, name, fmt), schema, fmt)
+    """Read one named table from ``data_dir``, its declared columns in their declared types."""
+    return read_path(spark, table_path(data_dir, name, fmt), SCHEMAS.get(name), fmt)
 
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a Parquet or headed CSV file or folder; CSV column names are trimmed."""
+    """Read the columns that a Parquet or headed CSV file or folder really holds, names trimmed.
+
+    Columns that ``schema`` declares get its types: text that doesn't fit becomes null, a number that
+    doesn't fit fails. Other columns stay as stored, and absent ones stay absent, so that a job that needs them
+    fails by their name.
+    """
     if fmt == "csv":
-        reader = spark.read.option("header", True)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        df = reader.csv(path)
-        return df.toDF(*[c.strip() for c in df.columns])
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        df = spark.read.csv(path, header=True, inferSchema=schema is None)
+    else:
+        df = spark.read.parquet(path)
+    df = df.toDF(*[c.strip() for c in df.columns])
+    if schema is None:
+        return df
+    df = rename_aliases(df, {old: new for old, new in EVENT_ALIASES.items() if new in schema.names})
+    types = {f.name: f.dataType for f in schema}
+    stored = {f.name: f.dataType for f in df.schema}
+    columns = []
+    for name, kind in stored.items():
+        column, wanted = F.col(f"`{name}`"), types.get(name, kind)
+        if wanted != kind:
+            column = (column.try_cast(wanted) if isinstance(kind, T.StringType) else column.cast(wanted)).alias(name)
+        columns.append(column)
+    return df.select(*columns)
+
 
+def rename_aliases(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
+    """Rename each alias whose target is absent."""
+    return df.withColumnsRenamed({old: new for old, new in aliases.items() if old in df.columns and new not in df.columns})
 
-def find_table(data_dir: str, name: str, fmt: str = "parquet", search_subfolders: bool = False) -> str | None:
-    """Path of the newest version of a table in ``data_dir``, or None.
+
+def find_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", search_subfolders: bool = False) -> str | None:
+    """Path of the newest version of a table in ``data_dir``, on any storage Spark can read, or None.
 
     With ``search_subfolders`` the first folder below ``data_dir`` (in sorted
-    walk order) that holds the table is used when ``data_dir`` itself does not.
+    order, outer ones first) that holds the table is used when ``data_dir`` itself does not.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     for suffix in VERSION_SUFFIXES:
         candidate = table_path(data_dir, f"{name}{suffix}", fmt)
-        if os.path.exists(candidate):
+        if files.exists(path(candidate)):
             return candidate
-    if search_subfolders:
-        for root, dirs, _ in os.walk(data_dir):
-            dirs.sort()
-            if root == data_dir:
-                continue
-            found = find_table(root, name, fmt)
-            if found:
+    if search_subfolders and files.exists(folder):
+        below = sorted(x.getPath().toString() for x in files.listStatus(folder) if x.isDirectory())
+        for subfolder in below:
+            if not subfolder.endswith(f".{fmt}") and (found := find_table(spark, subfolder, name, fmt, True)):
                 return found
     return None
 
@@ -158,26 +180,19 @@ def find_table(data_dir: str, name: str, fmt: str = "parquet", search_subfolders
 def read_required(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", schema_name: str | None = None,
                   search_subfolders: bool = False) -> DataFrame:
     """Read the newest version of a table, failing with its name when it is missing."""
-    path = find_table(data_dir, name, fmt, search_subfolders)
+    path = find_table(spark, data_dir, name, fmt, search_subfolders)
     if path is None:
         raise FileNotFoundError(f"required table '{name}' not found in {data_dir}")
     return read_path(spark, path, SCHEMAS.get(schema_name or name), fmt)
 
 
-# Older listening exports spell the distinct-songs counter differently.
-EVENT_ALIASES = {"num_uniq": "num_unq"}
-
-
 def read_events(spark: SparkSession, path: str, columns, aliases: dict[str, str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read only ``columns`` of an event table, renaming an alias when its target is absent.
 
     Everything is read as stored; column pruning reaches the scan.
     """
     aliases = EVENT_ALIASES if aliases is None else aliases
-    df = read_path(spark, path, None, fmt)
-    renames = {old: new for old, new in aliases.items() if old in df.columns and new not in df.columns}
-    if renames:
-        df = df.withColumnsRenamed(renames)
+    df = rename_aliases(read_path(spark, path, None, fmt), aliases)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"event table {path} lacks columns: {', '.join(missing)}")

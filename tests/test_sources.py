@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.plans import subscriber
+from churnwise.plans import subscriber, telco
 from churnwise.sources.tables import MEMBER_PROFILES, SUBSCRIBER_LABELS, find_table, read_table
 
 
@@ -16,7 +16,7 @@ def test_newest_version_wins_and_missing_tables_fail(spark, tmp_path, sf0001):
     folder = str(tmp_path)
     spark.createDataFrame([("a", 1)], SUBSCRIBER_LABELS).write.parquet(os.path.join(folder, "subscriber_labels.parquet"))
     spark.createDataFrame([("b", 0)], SUBSCRIBER_LABELS).write.parquet(os.path.join(folder, "subscriber_labels_v2.parquet"))
-    assert find_table(folder, "subscriber_labels").endswith("subscriber_labels_v2.parquet")
+    assert find_table(spark, folder, "subscriber_labels").endswith("subscriber_labels_v2.parquet")
     with pytest.raises(FileNotFoundError, match="member_profiles"):
         subscriber.subscriber_features(spark, folder)
     spark.createDataFrame([("b", 1, 30, None, 4, None, 1)], MEMBER_PROFILES).write.parquet(os.path.join(folder, "member_profiles.parquet"))
@@ -62,5 +62,27 @@ def test_label_file_found_in_subfolder(spark, tmp_path):
     nested = tmp_path / "kaggle" / "data"
     os.makedirs(nested)
     spark.createDataFrame([("a", 1)], SUBSCRIBER_LABELS).write.parquet(str(nested / "subscriber_labels_v2.parquet"))
-    assert find_table(str(tmp_path), "subscriber_labels") is None
-    assert find_table(str(tmp_path), "subscriber_labels", search_subfolders=True).endswith("subscriber_labels_v2.parquet")
+    assert find_table(spark, str(tmp_path), "subscriber_labels") is None
+    assert find_table(spark, str(tmp_path), "subscriber_labels", search_subfolders=True).endswith("subscriber_labels_v2.parquet")
+
+
+def test_readers_take_what_the_table_holds(spark, tmp_path, sf0001):
+    customers = read_table(spark, sf0001, "telco_customers")
+    folder = str(tmp_path)
+    changed = customers.drop("Contract").withColumnRenamed("tenure", " tenure ").withColumn("Region", F.lit("north"))
+    changed.repartition(3).write.parquet(f"{folder}/telco_customers.parquet")
+    loaded = telco.customer_load(spark, folder)
+    assert "Region" in loaded.columns and "Contract" not in loaded.columns
+    assert loaded.agg(F.sum("tenure")).first() == customers.agg(F.sum("tenure")).first()
+    assert {"Region", "tenure"} <= {r.column_name for r in telco.feature_roles(spark, folder).collect()}
+    with pytest.raises(ValueError, match="Contract"):
+        telco.batch_scoring(spark, folder)
+
+
+def test_subscriber_features_from_headed_csv_and_by_url(spark, tmp_path, sf0001):
+    for name in ("subscriber_labels", "member_profiles", "payment_transactions", "user_logs"):
+        read_table(spark, sf0001, name).withColumnRenamed("num_unq", "num_uniq").write.csv(f"{tmp_path}/{name}.csv", header=True)
+    stored = subscriber.subscriber_features(spark, f"file://{sf0001}")
+    from_csv = subscriber.subscriber_features(spark, f"file://{tmp_path}", fmt="csv").select(*stored.columns)
+    assert stored.agg(F.sum("num_unq_sum")).first()[0] > 0
+    assert stored.exceptAll(from_csv).isEmpty() and from_csv.exceptAll(stored).isEmpty()
