@@ -144,13 +144,35 @@ def _share_band(table: pa.Table) -> pa.Table:
 
 
 class PrefixTree:
-    """Sets of ordered n-grams as a tree whose shared beginnings are stored once."""
+    """Sets of n-grams, rare ones first, as a tree whose shared beginnings are stored once.
+
+    Sets that differ do so early in this order, so most searches end near the root. Node ``i`` stands for the sets ``lo[i]`` to ``hi[i]`` (exclusive) and their shared n-grams from
+    ``above[i]`` to ``below[i]``; ``first_child[i]`` and ``n_children[i]`` name the nodes that go on from there.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        """``sets`` in lexicographic order, none empty."""
-        self.sets, self.sizes = sets, np.array([len(s) for s in sets])
-        self.common = [self._shared(a, b) for a, b in zip(sets, sets[1:])]
-        self.roots = self._children(0, len(sets), 0)
+        """``sets`` may have any order, none empty; ``order`` has the place in ``sets`` of each set of the tree."""
+        grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+        rank = np.empty(len(grams), np.int32)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(grams))
+        ranked = [np.sort(rank[np.searchsorted(grams, s)]) for s in sets]
+        self.order = np.array(sorted(range(len(sets)), key=lambda i: ranked[i].astype(">i4").tobytes()))
+        self.sets = [ranked[i] for i in self.order]
+        self.sizes = np.array([len(s) for s in self.sets])
+        self.flat = np.concatenate(self.sets)
+        self.begin = np.cumsum(self.sizes) - self.sizes
+        self.has = np.zeros(len(grams), bool)
+        common = np.array([self._shared(a, b) for a, b in zip(self.sets, self.sets[1:])], np.int64)
+        nodes, children = self._children(common, 0, len(sets), 0), []
+        self.roots = np.arange(len(nodes))
+        for lo, hi, _, below in nodes:  # grows meanwhile
+            own = [] if hi - lo == 1 and below == self.sizes[lo] else self._children(common, lo, hi, below)
+            children.append((len(nodes), len(own)))
+            nodes += own
+        self.lo, self.hi, self.above, self.below = np.array(nodes).T
+        self.first_child, self.n_children = np.array(children).T
+        self.smallest = np.array([self.sizes[lo:hi].min() for lo, hi, *_ in nodes])
+        self.largest = np.array([self.sizes[lo:hi].max() for lo, hi, *_ in nodes])
 
     @staticmethod
     def _shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -158,63 +180,56 @@ class PrefixTree:
         differ = np.flatnonzero(a[:n] != b[:n])
         return int(differ[0]) if len(differ) else n
 
-    def _children(self, lo: int, hi: int, depth: int) -> list[tuple]:
-        """Nodes (first set, end, depth above, depth below, smallest and largest size) under a path."""
-        common = np.array(self.common[lo : hi - 1], np.int64)
-        cuts = [lo, *(lo + 1 + np.flatnonzero(common <= depth)), hi]
-        out = []
-        for a, b in zip(cuts, cuts[1:]):
-            below = int(min(self.common[a : b - 1], default=self.sizes[a]))
-            out.append((int(a), int(b), depth, below, int(self.sizes[a:b].min()), int(self.sizes[a:b].max())))
-        return out
-
-    def linked(self, x: int, num: int, den: int, skip: np.ndarray) -> Iterator[int]:
-        """Sets after ``x`` linked with it, but for those marked in ``skip``, which may grow meanwhile."""
-        own = self.sets[x]
-        stack = [(node, 0) for node in self.roots]
-        while stack:
-            (lo, hi, above, below, smallest, largest), overlap = stack.pop()
-            if hi <= x + 1 or skip[max(lo, x + 1) : hi].all():
-                continue
-            need = -(-num * (len(own) + smallest) // (num + den))
-            at, path = above, self.sets[lo]
-            while at < below:  # a long path is left as soon as it is hopeless
-                to = min(below, at + max(256, at - above))
-                place = np.searchsorted(own, path[at:to])
-                overlap += int((own[np.minimum(place, len(own) - 1)] == path[at:to]).sum())
-                at = to
-                if overlap + min(largest - at, len(own) - int(place[-1])) < need:
-                    break
-            else:
-                if hi - lo == 1:
-                    if lo > x and not skip[lo] and overlap * (num + den) >= num * (len(own) + largest):
-                        yield lo
-                    continue
-                first = lo
-                while first < hi and self.sizes[first] == below:  # sets that end here
-                    if first > x and not skip[first] and overlap * (num + den) >= num * (len(own) + below):
-                        yield first
-                    first += 1
-                if first < hi:
-                    stack += [(node, overlap) for node in self._children(first, hi, below)]
+    def _children(self, common: np.ndarray, lo: int, hi: int, depth: int) -> list[tuple[int, int, int, int]]:
+        """Nodes (lo, hi, above, below) under a path; long ones are cut, so that a search can leave them halfway."""
+        cuts = [lo, *(lo + 1 + np.flatnonzero(common[lo : hi - 1] <= depth)).tolist(), hi]
+        ends = [int(common[a : b - 1].min()) if b - a > 1 else int(self.sizes[a]) for a, b in zip(cuts, cuts[1:])]
+        return [(a, b, depth, min(end, depth + max(16, depth))) for a, b, end in zip(cuts, cuts[1:], ends)]
+
+    def linked(self, x: int, num: int, den: int, wanted: np.ndarray) -> np.ndarray:
+        """The sets marked in ``wanted`` that are linked with set ``x``, found level by level."""
+        own, total = self.sets[x], num + den
+        self.has[own] = True
+        left = np.concatenate([[0], np.cumsum(wanted)])
+        nodes, overlap, found = self.roots, np.zeros(len(self.roots), np.int64), []
+        while len(nodes):
+            need = -(-num * (len(own) + self.smallest[nodes]) // total)
+            room = np.minimum(self.largest[nodes] - self.above[nodes], len(own))
+            open_ = (left[self.hi[nodes]] > left[self.lo[nodes]]) & (overlap + room >= need)
+            nodes, overlap, need = nodes[open_], overlap[open_], need[open_]
+            start, length = self.begin[self.lo[nodes]] + self.above[nodes], self.below[nodes] - self.above[nodes]
+            ends = np.cumsum(length)
+            path = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+            hits = np.concatenate([[0], np.cumsum(self.has[self.flat[path]])])
+            overlap = overlap + hits[ends] - hits[ends - length]
+            passed = np.searchsorted(own, self.flat[start + length - 1], "right")
+            open_ = overlap + np.minimum(self.largest[nodes] - self.below[nodes], len(own) - passed) >= need
+            nodes, overlap = nodes[open_], overlap[open_]
+            count = self.n_children[nodes]
+            found.append(self.lo[nodes[count == 0]])  # nothing remains here, so the overlap itself suffices
+            ends = np.cumsum(count)
+            nodes = np.repeat(self.first_child[nodes] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
+            overlap = np.repeat(overlap, count)
+        self.has[own] = False
+        return np.concatenate(found)
 
 
 def join_group(ids: np.ndarray, sets: list[np.ndarray], num: int, den: int, late: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links to the smallest id of each part of a group that similar pairs connect.
 
-    With ``late``, only pairs that hold a marked text are tried.
+    With ``late``, only pairs that hold a marked text are tried. Sets of common n-grams come
+    first: they have the most links, and connected sets needn't be compared again.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    tree, part = PrefixTree([sets[i] for i in order]), np.arange(len(order))
-    late = None if late is None else late[order]
-    for x in range(len(order)):
-        skip = part == part[x]
-        if late is not None and not late[x]:
-            skip |= ~late
-        for y in tree.linked(x, num, den, skip):
-            joined = part == part[y]
-            part[joined] = part[x]
-            skip |= joined
+    tree = PrefixTree(sets)
+    order, part = tree.order, np.arange(len(sets))
+    late = np.ones(len(order), bool) if late is None else late[order]
+    common = np.add.reduceat(np.bincount(tree.flat)[tree.flat], tree.begin) / tree.sizes
+    waiting = np.ones(len(order), bool)
+    for x in np.argsort(-common, kind="stable"):
+        waiting[x] = False
+        wanted = waiting & (part != part[x])
+        found = tree.linked(x, num, den, wanted if late[x] else wanted & late)
+        part[np.isin(part, part[found])] = part[x]
     least = np.full(len(order), np.iinfo(np.int64).max)
     np.minimum.at(least, part, ids[order])
     return [(int(a), int(b)) for a, b in zip(ids[order], least[part]) if a != b]
