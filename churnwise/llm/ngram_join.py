@@ -1,10 +1,9 @@
 """Jaccard join of texts on word n-grams, by prefix trees over globally ordered sets.
 
-A text's set is its distinct n-grams as hashes, and the order of the hashes is the
-global order. Texts that begin alike under some of many random orders are brought
+A text's set is its distinct n-grams as hashes. Texts that begin alike under some of many random orders are brought
 together: a band holds the first n-grams of some of the orders, and there are so many bands
 that a linked pair hardly ever (about once in 10**8) differs in all of them. Each such
-group is then joined exactly in a prefix tree: the overlap with a shared path is counted once
+group is then joined exactly in a prefix tree, whose n-grams are ordered from rare to common: the overlap with a shared path is counted once
 for all sets below it, and a subtree is left when the n-grams that remain can't make up the
 required overlap.
 """
