@@ -1,67 +1,60 @@
 """Remove blocks of lines that other texts already have.
 
-A text's lines are cut into chunks where a rolling hash over the last ``ROLL`` lines says
-so. The cuts depend on nearby lines only, so a block that is copied into another
-text gets the same chunks there, wherever it stands. Chunks of at least two lines are grouped by their
-bytes over all texts, and all but the first of each group are removed.
+Every two neighbouring lines of a text are a block, and so is a text's only line. Longer blocks
+are made of these, so wherever a copied block stands and whatever surrounds it, all of its lines are found.
+Blocks are compared over all texts by a 128-bit digest of their bytes.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import Words, mix, slices, split_words
+from churnwise.llm.storage import saved
+from churnwise.llm.words import slices, split_words
 from churnwise.session import ship_package
 
-ROLL = 2
-LINES = 4  # of a chunk, on average
-
-
-def chunk_bounds(lines: Words, row: int) -> np.ndarray:
-    """Numbers of the lines that the row's chunks begin at, and the end of its lines."""
-    begin, end = int(lines.rows[row]), int(lines.rows[row + 1])
-    rolled = np.zeros(max(end - begin, 0), np.uint64)
-    for back in range(ROLL):
-        rolled[back:] = rolled[back:] * np.uint64(3) + lines.hashes[begin : end - back] if end - begin > back else rolled[back:]
-    cuts = np.flatnonzero(mix(rolled) % np.uint64(LINES) == 0) + 1
-    return begin + np.unique(np.concatenate([[0], cuts[cuts < end - begin], [end - begin]])).astype(np.int64)
-
 
-def _chunks(batches):
+def _blocks(batches):
+    """Map (doc_id, text) to the number of each block's first line, and its digest as two longs."""
     for batch in batches:
         for at, texts in slices(batch.column("text")):
             lines = split_words(texts, b"\n")
-            rows, number, chunk = [], [], []
-            for row in range(len(texts)):
-                bounds = chunk_bounds(lines, row)
-                for k in np.flatnonzero(np.diff(bounds) > 1):
-                    rows.append(at + row)
-                    number.append(int(k))
-                    chunk.append(lines.data[lines.starts[bounds[k]] : lines.ends[bounds[k + 1] - 1]].tobytes())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())), "chunk": pa.array(number, pa.int32()), "lines": pa.array(chunk, pa.binary())})
+            total = np.diff(lines.rows)
+            count = np.maximum(total - 1, np.minimum(total, 1))
+            row = np.repeat(np.arange(len(total)), count)
+            line = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            first = lines.rows[row] + line
+            last = np.minimum(first + 1, lines.rows[row + 1] - 1)
+            data = memoryview(lines.data)
+            digests = b"".join(blake2b(data[a:b], digest_size=16).digest() for a, b in zip(lines.starts[first].tolist(), lines.ends[last].tolist()))
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(at + row)), "line": line.astype(np.int32), "high": high.copy(), "low": low.copy()})
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_lines`` and ``n_removed_lines``.
 
-    Of equal chunks of several lines the one in the row with the smallest doc_id stays, and there the
-    first. Blank lines aren't counted; inside a chunk they are compared like all its bytes.
+    A line is removed when it and a neighbour also stand together earlier: in a row with a smaller doc_id, or
+    further up in the same text. The only line of a text is removed when an earlier text is that line alone. So
+    the first copy of every line stays. Blank lines aren't counted; between two lines they are compared like all bytes.
     A null text has no lines and stays null. Rows with one id should be one row; rows without an id keep their
     lines. Columns with these names are replaced.
     """
     ship_package(docs.sparkSession)
     known = docs.select("doc_id", "text").where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = known.mapInArrow(_chunks, f"doc_id {kind}, chunk int, lines binary").withColumn("hash", F.xxhash64("lines"))
-    at = F.struct("doc_id", "chunk")
-    # Grouping by the bytes themselves compares them; after that a hash with a single text stands for it.
-    groups = chunks.groupBy("hash", "lines").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"))
-    repeated = groups.groupBy("hash").agg(F.count(F.lit(1)).alias("texts"), F.max("n").alias("n"), F.min("first").alias("first")).where("texts = 1 and n > 1")
-    drop = chunks.select("doc_id", "chunk", "hash").join(repeated.select("hash", "first"), "hash").where(at != F.col("first"))
-    drop = drop.groupBy("doc_id").agg(F.collect_list("chunk").alias("_drop"))
+    blocks = known.mapInArrow(_blocks, f"doc_id {kind}, line int, high long, low long")
+    at = F.struct("doc_id", "line")
+    groups = blocks.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"))
+    # Saved, the join shuffles both sides itself and can split a very common block over several tasks.
+    repeated = saved(groups.where("n > 1").select("high", "low", "first"), "repeated_lines")
+    drop = blocks.join(repeated, ["high", "low"]).where(at != F.col("first"))
+    drop = drop.groupBy("doc_id").agg(F.collect_list("line").alias("_drop"))
 
     @F.arrow_udf("struct<kept_text: string, n_lines: bigint, n_removed_lines: bigint>")
     def keep(texts: pa.Array, drop: pa.Array) -> pa.Array:
@@ -69,14 +62,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         for start, part in slices(texts):
             lines = split_words(part, b"\n")
             for row in range(len(part)):
-                own, total = drop[start + row], int(lines.rows[row + 1] - lines.rows[row])
+                own, begin, total = drop[start + row], int(lines.rows[row]), int(lines.rows[row + 1] - lines.rows[row])
                 if not own.is_valid:
                     out.append({"kept_text": part[row].as_py(), "n_lines": total, "n_removed_lines": 0})
                     continue
-                bounds, gone = chunk_bounds(lines, row), set(own.as_py())
-                stay = [lines.data[lines.starts[a] : lines.ends[b - 1]].tobytes() for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if k not in gone]
-                removed = sum(int(bounds[k + 1] - bounds[k]) for k in gone)
-                out.append({"kept_text": b"\n".join(stay).decode(), "n_lines": total, "n_removed_lines": removed})
+                stays = np.ones(total + 2, bool)
+                blocks = np.array(own.as_py())
+                stays[blocks] = stays[blocks + 1] = False
+                stays[total:] = False
+                edges = begin + np.flatnonzero(np.diff(stays, prepend=False))
+                runs = [lines.data[lines.starts[a] : lines.ends[b - 1]].tobytes() for a, b in zip(edges[::2], edges[1::2])]
+                out.append({"kept_text": b"\n".join(runs).decode(), "n_lines": total, "n_removed_lines": total - int(stays.sum())})
         return pa.array(out, pa.struct([("kept_text", pa.string()), ("n_lines", pa.int64()), ("n_removed_lines", pa.int64())]))
 
     added = {"kept_text", "n_lines", "n_removed_lines"}
