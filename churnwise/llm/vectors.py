@@ -3,9 +3,9 @@
 A first neighbour graph links vectors that stand next to each other when sorted by the
 signs of random projections. Joins of neighbours with each other's neighbours then refine it until no
 new links turn up. An audit compares a sample of vectors with all others; while links are
-missing, more orders are sorted and refined. A vector whose list is full of
-near-duplicates has more of them than the list can hold, so links are counted over whole
-components, block by block, and never listed.
+missing, more orders are sorted and refined, with longer lists for vectors whose list is full of
+near-duplicates. One vector stands for its exact copies, so that they don't fill the lists. Links are counted
+over whole components, block by block, and never listed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ COSINE = 0.98
 NEIGHBOURS = 10
 ORDERS = 24
 AHEAD = 3  # rows that a row is compared with in each order
-AUDIT = 200  # vectors compared with all others
+AUDIT = 3000  # vectors compared with all others
 RECALL = 0.999
-ROUNDS = 4
+ROUNDING = 1e-9  # the audit leaves out links that rounding alone decides
 BLOCK = 1000
 
 LINKS = "a long, b long, cosine double"
@@ -124,66 +124,81 @@ def near_duplicates(vectors: DataFrame, limit: float = COSINE) -> DataFrame:
     vectors = vectors.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("v"), "label")
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("label").isNotNull() & F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False)))
-    usable = freeze(usable.select("vec_id", F.xxhash64("label", F.size("v")).alias("space"), "v"))
-
-    links = groups = None
-    for turn in range(ROUNDS):
-        found = _descend(usable, limit, turn)
+    usable = usable.select("vec_id", F.xxhash64("label", F.size("v")).alias("space"), "v")
+    copied = usable.groupBy("space", "v").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    usable = freeze(usable.join(copied, ["space", "v"], "left").select("vec_id", "space", "v", F.coalesce("first", "vec_id").alias("first")))
+    single = freeze(usable.where("vec_id = first").drop("first"))
+
+    links, turn, recall = None, 0, 0.0
+    while recall < RECALL:
+        found = _descend(single, limit, turn)
         links = found if links is None else links.unionAll(found)
         groups = freeze(connected_components(links))
-        if _recall(usable, groups, limit) >= RECALL:
-            break
+        recall = _recall(single, groups, limit, turn)
+        turn += 1
+    placed = usable.select("vec_id", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
+    groups = freeze(placed.select(F.col("vec_id").alias("node"), F.coalesce("component", "first").alias("component")))
     counted = _link_counts(usable, groups, limit)
     out = vectors.select("vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counted, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 
 
-def _descend(usable: DataFrame, limit: float, seed: int) -> DataFrame:
-    """Links (a, b) found from one set of orders and the joins that follow."""
+def _descend(usable: DataFrame, limit: float, turn: int) -> DataFrame:
+    """Links (a, b) found from the turn's own orders and the joins that follow. Each turn doubles the lists that near-duplicates fill."""
     key = ["order", "space", "signs", "vec_id"]
-    ordered = usable.mapInArrow(_signs(seed), f"order int, signs long, space long, vec_id long, v {usable.schema['v'].dataType.simpleString()}")
+    ordered = usable.mapInArrow(_signs(turn), f"order int, signs long, space long, vec_id long, v {usable.schema['v'].dataType.simpleString()}")
     pairs = freeze(ordered.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(_adjacent(limit), LINKS))
     count = -1
     while True:
         links = pairs.where(F.col("cosine") >= limit).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         now = links.count()
-        if now <= count * 1.01:
+        if now == count:
             return freeze(links)
         count = now
         # Each vector's list: its nearest known neighbours, from either side of a pair.
         both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-        near = both.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("near"))
+        near = both.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False).alias("near"))
+        full = F.get("near", F.lit(NEIGHBOURS - 1))["cosine"] >= limit
+        near = near.select("a", F.slice("near", 1, F.when(full, NEIGHBOURS << turn).otherwise(NEIGHBOURS)).alias("near"))
         near = near.select("a", F.explode(F.concat("near.b", F.array("a"))).alias("vec_id")).join(usable, "vec_id")
         lists = near.groupBy("a").agg(F.collect_list(F.struct("vec_id", "v")).alias("near")).select("near")
         pairs = freeze(pairs.unionAll(lists.mapInArrow(_neighbours_meet(limit), LINKS)).distinct())
 
 
-def _recall(usable: DataFrame, groups: DataFrame, limit: float) -> float:
-    """Share of the links of ``AUDIT`` vectors, compared with all others, whose ends are in one component."""
-    asked = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDIT).toArrow().combine_chunks()
+def _recall(usable: DataFrame, groups: DataFrame, limit: float, seed: int = 0) -> float:
+    """Share of a vector's links whose ends are in one component, on average over those of ``AUDIT`` vectors that have links.
+
+    Every vector counts the same, however many links it has.
+    """
+    placed = usable.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select("vec_id", "space", "v", F.coalesce("component", "vec_id").alias("component"))
+    asked = placed.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(AUDIT).toArrow().combine_chunks()
     if not len(asked):
         return 1.0
-    queries, ids, spaces = unit_rows(asked.column("v").chunk(0)), asked.column("vec_id").to_numpy(), asked.column("space").to_numpy()
+    queries = unit_rows(asked.column("v").chunk(0))
+    ids, spaces, components = (asked.column(c).to_numpy() for c in ("vec_id", "space", "component"))
 
     def compare(batches):
-        for batch in batches:
-            rows, own = unit_rows(batch.column("v")), batch.column("vec_id").to_numpy()
-            width = min(rows.shape[1], queries.shape[1])
-            near = (rows[:, :width] @ queries[:, :width].T >= limit) & (batch.column("space").to_numpy()[:, None] == spaces) & (own[:, None] != ids)
-            a, b = np.nonzero(near)
-            yield pa.RecordBatch.from_pydict({"a": own[a], "b": ids[b]})
-
-    true = usable.mapInArrow(compare, "a long, b long")
-    for end in ("a", "b"):
-        true = true.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-    same = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))
-    return true.agg(F.coalesce(F.avg(same.cast("double")), F.lit(1.0))).first()[0]
+        true, found = np.zeros((2, len(ids)), np.int64)
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(at, BLOCK)
+                rows = unit_rows(batch.column("v"))
+                own, space, component = (batch.column(c).to_numpy()[:, None] for c in ("vec_id", "space", "component"))
+                width = min(rows.shape[1], queries.shape[1])
+                near = (rows[:, :width] @ queries[:, :width].T >= limit + ROUNDING) & (space == spaces) & (own != ids)
+                true += near.sum(axis=0)
+                found += (near & (component == components)).sum(axis=0)
+        at = np.flatnonzero(true)
+        yield pa.RecordBatch.from_pydict({"vec_id": ids[at], "true": true[at], "found": found[at]})
+
+    each = placed.mapInArrow(compare, "vec_id long, true long, found long").groupBy("vec_id").agg((F.sum("found") / F.sum("true")).alias("share"))
+    return each.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def _link_counts(usable: DataFrame, groups: DataFrame, limit: float) -> DataFrame:
     """(vec_id, n_links): each component is cut into parts, and each part compared with every part."""
-    parts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    parts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
     members = groups.withColumnRenamed("node", "vec_id").join(parts, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     left = members.select("vec_id", "component", F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("left"))
