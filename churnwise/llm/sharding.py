@@ -3,12 +3,14 @@
 The groups' hashes put them in an order and into ``UNITS`` ranges of it, so the
 table of sizes that the search works on is bounded however many groups there are;
 with fewer groups than that, nearly every group is a range of its own. The
-smallest shard capacity for which filling shards one after the other needs no more
-than the wanted number is found by bisection, and the order is cut there.
+smallest shard capacity that the wanted number can do with is found by bisection. It is the upper
+limit; within it, each shard is closed near the even share of what remains, so that a very
+large group doesn't leave other shards empty.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -18,45 +20,54 @@ from churnwise.session import freeze
 UNIT_BITS = 16
 SLICES = 1024
 
-# Over ``units``, an array of (unit, bytes) in order. Each step walks over the units once:
-# a shard is closed when the next unit would take it over the capacity tried.
-# transform(array(x), name -> ...) works ``x`` out once and names it.
-CUTS = """
-transform(array(named_struct('most', array_max(units.bytes), 'even', cast(ceil(total / {shards}) as bigint))), s ->
-  transform(array(
-    aggregate(
-      sequence(0, 1 + cast(ceil(log2(1 + s.most)) as int)),
-      named_struct('low', greatest(s.most, s.even), 'high', s.most + s.even),
-      (range, step) -> if(
-        aggregate(
-          units,
-          named_struct('shards', 1L, 'used', 0L),
-          (f, u) -> if(f.used + u.bytes > (range.low + range.high) div 2,
-                       named_struct('shards', f.shards + 1L, 'used', u.bytes),
-                       named_struct('shards', f.shards, 'used', f.used + u.bytes))
-        ).shards <= {shards},
-        named_struct('low', range.low, 'high', (range.low + range.high) div 2),
-        named_struct('low', least(range.high, (range.low + range.high) div 2 + 1L), 'high', range.high)
-      )
-    ).high), capacity ->
-    aggregate(
-      units,
-      named_struct('used', 0L, 'cuts', array(-1L)),
-      (f, u) -> if(f.used + u.bytes > capacity,
-                   named_struct('used', u.bytes, 'cuts', concat(f.cuts, array(u.unit))),
-                   named_struct('used', f.used + u.bytes, 'cuts', f.cuts))
-    ).cuts
-  )[0]
-)[0]
-"""
+
+def even_cuts(sizes: np.ndarray, shards: int) -> list[int]:
+    """Places in ``sizes`` that the shards begin at; none is empty if there are enough units."""
+    n, ends = len(sizes), np.cumsum(sizes)
+
+    def fits(capacity: int) -> bool:
+        at = used = 0
+        while at < n and used < shards:
+            at, used = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + capacity, "right")), used + 1
+        return at == n
+
+    low = max(int(sizes.max()), -(-int(ends[-1]) // shards))
+    high = low + int(sizes.max())
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+
+    # Shards that the units from each one on need at least.
+    need, used, count = [0] * n, 0, 1
+    for i in range(n - 1, -1, -1):
+        used, count = (used + int(sizes[i]), count) if used + sizes[i] <= low else (int(sizes[i]), count + 1)
+        need[i] = count
+
+    # Units above the even share of the others are shards of their own, as far as possible.
+    large = np.zeros(n, bool)
+    while (more := sizes * (shards - large.sum()) > sizes[~large].sum()).sum() > large.sum():
+        large = more
+    small_from, large_from = (np.cumsum(x[::-1])[::-1] for x in (np.where(large, 0, sizes), large))
+
+    cuts, used, share = [0], 0, small_from[0] / (shards - large_from[0])
+    for i, size in enumerate(sizes.tolist()):
+        left = shards - len(cuts)
+        full = used >= share / 2 if large[i] else large[i - 1] or used + size / 2 > share
+        if i > cuts[-1] and (used + size > low or n - i <= left or full and need[i] <= left):
+            cuts.append(i)
+            used, share = 0, small_from[i] / max(1, left - large_from[i])
+        used += size
+    return cuts
 
 
 def shard_cuts(df: DataFrame, unit: Column, size: Column, shards: int) -> list[int]:
-    """First unit of each shard, from the smallest capacity that ``shards`` shards can do with."""
-    sizes = df.select(unit.alias("unit"), size.cast("long").alias("bytes")).groupBy("unit").agg(F.sum("bytes").alias("bytes"))
-    units = sizes.agg(F.array_sort(F.collect_list(F.struct("unit", "bytes"))).alias("units"), F.sum("bytes").alias("total"))
-    row = units.where(F.size("units") > 0).select(F.expr(CUTS.format(shards=f"{shards}L")).alias("cuts")).first()
-    return list(row.cuts) if row else [-1]
+    """First unit of each shard."""
+    sizes = df.select(unit.alias("unit"), size.cast("long").alias("bytes")).groupBy("unit").agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+    units = sizes.toArrow().sort_by("unit")
+    if not len(units):
+        return [-1]
+    first = units.column("unit").to_numpy()
+    return [-1, *first[even_cuts(units.column("bytes").to_numpy(), shards)[1:]].tolist()]
 
 
 def add_shards(df: DataFrame, shards: int, group: Column, size: Column, order: Column) -> DataFrame:
