@@ -1,8 +1,8 @@
 """Jaccard join of texts on word n-grams, by prefix trees over globally ordered sets.
 
 A text's set is its distinct n-grams as hashes. Texts that begin alike under some of many random orders are brought
-together: a band holds the first n-grams of some of the orders, and there are so many bands
-that a linked pair hardly ever (about once in 10**8) differs in all of them. Each such
+together: a band holds the first n-grams of a few orders of its own, and there are so many bands
+that a linked pair hardly ever (at most about once in 10**9) differs in all of them. Each such
 group is then joined exactly in a prefix tree, whose n-grams are ordered from rare to common: the overlap with a shared path is counted once
 for all sets below it, and a subtree is left when the n-grams that remain can't make up the
 required overlap.
@@ -29,7 +29,6 @@ SIMILARITY = (80, 100)
 BUCKET_BYTES = 64_000_000  # text bytes for each bucket of bands
 GROUP_ROWS = 4000  # sets that one task joins at a time
 PIVOTS = 32
-ORDERS = 128
 MISS = 1e-9
 
 
@@ -56,28 +55,25 @@ def band_shape(num: int, den: int) -> tuple[int, int]:
 
 def band_hashes(sets: list[np.ndarray], bands: int, orders: int) -> np.ndarray:
     """A row for each set, with one hash for each band: of the first n-gram in each of the band's orders."""
-    factors, shifts, chosen = _orders(bands, orders)
-    first = np.full((len(sets), ORDERS), 2**32 - 1, np.uint32)
+    factors, shifts = _orders(bands * orders)
+    first = np.full((len(sets), bands * orders), 2**32 - 1, np.uint32)
     for row, grams in zip(first, sets):
         low = (grams & np.uint64(0xFFFFFFFF)).astype(np.uint32)[:, None]
-        for at in range(0, len(low), 256):
-            block = low[at : at + 256] ^ shifts
+        for at in range(0, len(low), 64):
+            block = low[at : at + 64] ^ shifts
             block *= factors
             np.minimum(row, block.min(axis=0), out=row)
     out = np.repeat(np.arange(1, bands + 1, dtype=np.uint64)[None], len(sets), axis=0)
-    mixed = mix(first.astype(np.uint64))
-    for own in chosen.reshape(bands, orders).T:
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + mixed[:, own])
+    for own in range(orders):
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + mix(first[:, own::orders].astype(np.uint64)))
     return out
 
 
 @functools.cache
-def _orders(bands: int, orders: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Factors and shifts that make the random orders, and the orders of each band."""
+def _orders(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts that make ``n`` random orders."""
     random = np.random.default_rng(99)
-    factors = (random.integers(0, 2**31, ORDERS) * 2 + 1).astype(np.uint32)
-    shifts = random.integers(0, 2**32, ORDERS, dtype=np.uint32)
-    return factors, shifts, np.concatenate([random.choice(ORDERS, orders, replace=False) for _ in range(bands)])
+    return (random.integers(0, 2**31, n) * 2 + 1).astype(np.uint32), random.integers(0, 2**32, n, dtype=np.uint32)
 
 
 def _planes(values: np.ndarray, width: int = 8) -> bytes:
