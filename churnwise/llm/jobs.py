@@ -15,6 +15,7 @@ from churnwise.llm.private_data import KINDS, fit_trees, private_spans
 from churnwise.llm.quality import fit_quality, quality_score
 from churnwise.llm.sharding import add_shards
 from churnwise.llm.token_alignment import aligned_tokens, with_link_strength
+from churnwise.llm.url_filter import Rule, judge_pages
 from churnwise.llm.vectors import near_duplicates
 from churnwise.session import freeze
 
@@ -132,3 +133,17 @@ def token_alignment(spark: SparkSession, data_dir: str, a: str = "byte_bpe_50k.j
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     found = with_link_strength(docs.withColumn("groups_sha256", digest).drop("groups"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, rules: list[Rule] = URL_RULES) -> DataFrame:
+    """Which web pages to keep, judged by their addresses alone."""
+    return judge_pages(read(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +106,7 @@ class Tokenizer:
             raise ValueError(f"{name} is neither a .json nor a .model tokenizer")
         self.bytes = [entries.get(i, b"") for i in range(max(entries) + 1)]
         self.lengths = np.array([len(b) for b in self.bytes])
-        self.names = np.array([str(i) for i in range(len(self.bytes))], object)
+        self.names = {close: np.array([f"{i}{close}" for i in range(len(self.bytes))], object) for close in ",|;"}
 
 
 @lru_cache(maxsize=4)
@@ -128,10 +129,10 @@ def _align(texts: list[str | None], a: Tokenizer, b: Tokenizer, by: str) -> dict
     ids = [list(model.encode(filled)) for model in (a, b)]
     for k, text in enumerate(filled):
         whole = b" " + text.encode()
-        if not text or any(b"".join([model.bytes[i] for i in own[k]]) != whole for model, own in zip((a, b), ids)):
+        if not text or any(b"".join(map(model.bytes.__getitem__, own[k])) != whole for model, own in zip((a, b), ids)):
             ids[0][k] = ids[1][k] = []
     counts = [np.array([len(x) for x in own], np.int64) for own in ids]
-    flat = [np.fromiter((i for x in own for i in x), np.int64, int(n.sum())) for own, n in zip(ids, counts)]
+    flat = [np.fromiter(chain.from_iterable(own), np.int64, int(n.sum())) for own, n in zip(ids, counts)]
     ends = [np.cumsum(model.lengths[own]) for model, own in zip((a, b), flat)]
     row = [np.repeat(np.arange(size), n) for n in counts]
 
@@ -141,9 +142,8 @@ def _align(texts: list[str | None], a: Tokenizer, b: Tokenizer, by: str) -> dict
 
     # Groups as text: ids of one side joined by commas, a bar between the sides, a semicolon between groups.
     last = [np.append(g[1:] != g[:-1], True)[: len(g)] for g in group]
-    closing = [np.where(last[0], "|", ",").astype(object), np.where(last[1], ";", ",").astype(object)]
     order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    written = np.concatenate([model.names[own] + close for model, own, close in zip((a, b), flat, closing)])[order].tolist()
+    written = np.concatenate([np.where(end, model.names[close][own], model.names[","][own]) for model, own, end, close in zip((a, b), flat, last, "|;")])[order].tolist()
     cuts = np.concatenate([[0], np.cumsum(counts[0] + counts[1])]).tolist()
     groups = ["".join(written[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
 
