@@ -14,7 +14,7 @@ from churnwise.llm.passages import drop_repeats
 from churnwise.llm.private_data import KINDS, fit_trees, private_spans
 from churnwise.llm.quality import fit_quality, quality_score
 from churnwise.llm.sharding import add_shards
-from churnwise.llm.token_alignment import aligned_tokens, with_link_strength
+from churnwise.llm.token_alignment import align_tokens, with_link_strength
 from churnwise.llm.url_filter import Rule, judge_pages
 from churnwise.llm.vectors import near_duplicates
 from churnwise.session import freeze
@@ -129,7 +129,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common its links are in all documents."""
-    docs = read(spark, data_dir, "documents").select("doc_id", aligned_tokens(F.col("text"), a, b).alias("found")).select("doc_id", "found.*")
+    docs = align_tokens(read(spark, data_dir, "documents").select("doc_id", "text"), a, b).drop("text")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     found = with_link_strength(docs.withColumn("groups_sha256", digest).drop("groups"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

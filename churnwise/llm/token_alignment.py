@@ -20,15 +20,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from churnwise.llm.storage import saved
 from churnwise.llm.words import slices
 from churnwise.session import ship_package
 
-SLICE = 1_000_000  # bytes of text aligned together
+SLICE = 300_000  # bytes of text aligned together
+BROADCAST_PAIRS = 2_000_000  # pairs of ids, some 50 MB
 LINKS = ("end", "overlap", "group")
 
 
@@ -76,26 +78,41 @@ def linked(a_ends: np.ndarray, b_ends: np.ndarray, by: str) -> tuple[np.ndarray,
     return product(matrices[0], transposed(matrices[1]))
 
 
+# How byte-level BPE vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_vocabulary(content: bytes) -> dict[bytes, int]:
+    """Ids of a byte-level BPE's entries, without special tokens.
+
+    The file writes a byte as its Latin-1 character if that is printable, and the others as characters from 256 on. Its ids
+    must follow the order of its merges.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
+    model = json.loads(content)["model"]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    ids = [model["vocab"][m] for m in merged]
+    if ids != list(range(256, 256 + len(ids))):
+        raise ValueError("the ids of a byte-level BPE must follow the order of its merges")
+    return {bytes(byte[c] for c in entry): i for entry, i in model["vocab"].items()}
+
+
 class Tokenizer:
     """Token ids of texts, and the bytes that each id stands for.
 
-    ``name`` tells the kind: ``.json`` is a byte-level BPE of the tokenizers library, ``.model`` a sentencepiece model that
+    ``name`` tells the kind: ``.json`` is a byte-level BPE (:func:`byte_vocabulary`), ``.model`` a sentencepiece model that
     puts a space before the text. The other kind gets that space here, so both cut the same bytes.
     """
 
     def __init__(self, name: str, content: bytes):
         if name.endswith(".json"):
-            import tokenizers
-
-            model = tokenizers.Tokenizer.from_buffer(content)
-            model.encode_special_tokens = True
-            # Byte-level vocabularies write a byte as its Latin-1 character if that is printable, the others as characters from 256 on.
-            printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-            others = [b for b in range(256) if b not in printable]
-            byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-            special = {t["content"] for t in json.loads(content)["added_tokens"]}
-            entries = {i: t.encode() if t in special else bytes(byte[c] for c in t) for t, i in model.get_vocab().items()}
-            self.encode = lambda texts: [e.ids for e in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+            import tiktoken
+
+            ids = byte_vocabulary(content)
+            model = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+            entries = {i: entry for entry, i in ids.items()}
+            self.encode = lambda texts: [model.encode_ordinary(" " + t) for t in texts]
         elif name.endswith(".model"):
             import sentencepiece
 
@@ -165,28 +182,31 @@ def _align(texts: list[str | None], a: Tokenizer, b: Tokenizer, by: str) -> dict
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a: int, b: int, times: int>>"
 
 
-def aligned_tokens(text: Column, a: str, b: str, by: str = "end") -> Column:
-    """How the tokens of two tokenizers line up in each text, as a struct.
+def align_tokens(docs: DataFrame, a: str, b: str, by: str = "end") -> DataFrame:
+    """``docs`` with how the tokens of two tokenizers line up in its ``text``.
 
     ``a`` and ``b`` name tokenizer files (:func:`read_tokenizer`), which travel to the tasks. ``n_a`` and ``n_b`` count
-    tokens; ``groups`` lists their ids between common ends as ``a1,a2|b1;a3|b2,b3``; ``links`` has each pair of
+    tokens, ``n_groups`` the groups between common ends; ``groups`` lists their ids as ``a1,a2|b1;a3|b2,b3``; ``links`` has each pair of
     ids linked by ``by`` (:func:`linked`) and how many times. A text that is null or empty, or that a
-    tokenizer doesn't give back byte for byte, has no tokens: zeros and empty lists.
+    tokenizer doesn't give back byte for byte, has no tokens: zeros and empty lists. Columns with these names are replaced.
     """
     if by not in LINKS:
         raise ValueError(f"links go by one of {LINKS}, not {by}")
-    spark = SparkSession.active()
-    ship_package(spark)
-    files = spark.sparkContext.broadcast([read_tokenizer(a), read_tokenizer(b)])
+    ship_package(docs.sparkSession)
+    files = docs.sparkSession.sparkContext.broadcast([read_tokenizer(a), read_tokenizer(b)])
+    added = StructType.fromDDL(ALIGNED)
+    own = [c for c in docs.columns if c.lower() not in added.names]
 
-    @F.arrow_udf(f"struct<{ALIGNED}>")
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches):
         models = [loaded(*file) for file in files.value]
-        parts = [_align(part.to_pylist(), *models, by) for _, part in slices(texts, SLICE)] or [_align([], *models, by)]
-        names = list(parts[0])
-        return pa.StructArray.from_arrays([pa.concat_arrays([p[name] for p in parts]) for name in names], names)
+        for batch in batches:
+            for at, texts in slices(batch.column("text"), SLICE):
+                found = _align(texts.to_pylist(), *models, by)
+                rows = batch.slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in own], *found.values()], [*own, *found])
 
-    return align.asNondeterministic()(text)
+    docs = docs.select(*[F.col(f"`{c}`") for c in own])
+    return docs.mapInArrow(align, StructType([*docs.schema.fields, *added.fields]))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -208,7 +228,9 @@ def with_link_strength(aligned: DataFrame) -> DataFrame:
     added = ("links", "n_links", "n_best", "count_sum")
     own = [c for c in aligned.columns if c.lower() not in added]
     rows = saved(aligned.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("own"), "links", F.monotonically_increasing_id().alias("row")), "token_alignment")
-    counts = link_counts(rows)
+    counts = saved(link_counts(rows), "token_alignment")
+    if counts.count() <= BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
     each = rows.select("row", F.inline("links")).join(counts, ["a", "b"])
     total = each.groupBy("row").agg(
         F.sum("times").alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from churnwise.llm.token_alignment import aligned_tokens, link_counts, read_tokenizer, with_link_strength
+from churnwise.llm.token_alignment import align_tokens, link_counts, read_tokenizer, with_link_strength
 
 A, B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
@@ -42,12 +41,12 @@ def byte_ranges(text: str) -> tuple[list[tuple[int, int, int]], ...]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame([(i, t, "z") for i, t in enumerate(TEXTS)], "id long, text string, count_sum string").repartition(3)
+    return spark.createDataFrame([(i, t, "z") for i, t in enumerate(TEXTS)], "id long, text string, links string").repartition(3)
 
 
 @pytest.mark.parametrize("by", ["end", "overlap", "group"])
 def test_links_equal_all_pairs(docs, by):
-    found = {r.id: r.found for r in docs.select("id", aligned_tokens(F.col("text"), A, B, by).alias("found")).collect()}
+    found = {r.id: r for r in align_tokens(docs, A, B, by).collect()}
     for i, text in enumerate(TEXTS):
         a, b = byte_ranges(text or "")
         ends = sorted({e for *_, e in a} & {e for *_, e in b})
@@ -61,7 +60,7 @@ def test_links_equal_all_pairs(docs, by):
 
 
 def test_common_links(docs):
-    aligned = docs.select("id", "count_sum", aligned_tokens(F.col("text"), A, B).alias("f")).select("id", "count_sum", "f.*")
+    aligned = align_tokens(docs, A, B)
     pairs = {i: Counter((x[0], y[0]) for a, b in [byte_ranges(t or "")] for x in a for y in b if x[2] == y[2]) for i, t in enumerate(TEXTS)}
     total = sum(pairs.values(), Counter())
     best = {b: max(n for (_, y), n in total.items() if y == b) for _, b in total}
