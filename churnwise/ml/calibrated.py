@@ -20,12 +20,21 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.ml.calibration import apply_sigmoid, fit_sigmoid
-from churnwise.ml.learners import FEATURES, LABEL, WEIGHT, Learner
-from churnwise.ml.mlp import MlpModel
+from churnwise.ml.learners import (
+    FEATURES,
+    LABEL,
+    WEIGHT,
+    BoostedTreesLearner,
+    KernelSvmLearner,
+    Learner,
+    LogisticLearner,
+    RandomForestLearner,
+)
+from churnwise.ml.mlp import MlpLearner, MlpModel
 from churnwise.operators.features import Preprocessor, fit_preprocessor
 from churnwise.operators.metrics import ranking_metrics
 from churnwise.operators.sampling import with_balanced_weight
@@ -37,6 +46,8 @@ MODEL_CLASSES = {
     "LinearSVCModel": LinearSVCModel,
 }
 
+LEARNER_CLASSES = {c.__name__: c for c in (LogisticLearner, KernelSvmLearner, RandomForestLearner, BoostedTreesLearner, MlpLearner)}
+
 
 # Rows per partition of a cached design matrix: iterative solvers launch one
 # task per partition per iteration, so tiny partitions only add overhead.
@@ -84,6 +95,7 @@ class CalibratedModel:
     numeric: list[str]
     categorical: list[str]
     threshold: float = 0.5
+    types: dict[str, str] = field(default_factory=dict)  # of the predictor columns, as in the training table
     fold_average_precision: dict = field(default_factory=dict)
 
     @property
@@ -104,6 +116,26 @@ class CalibratedModel:
         mean = sum(probs[1:], probs[0]) / F.lit(float(len(probs)))
         return cur.withColumn(out, mean).drop(*[f"_p{k}" for k in range(len(self.members))])
 
+    def score_table(self, df: DataFrame, out: str = "predicted_churn_probability", flag: str = "predicted_churn") -> DataFrame:
+        """``df``, its values unchanged, plus the probability and a 0/1 flag for those at or above ``threshold``.
+
+        Predictors are read in the types they had in training, so a table of texts from a CSV file will do; text that
+        doesn't fit its type counts as missing. Fails if predictors are absent, naming all of them. Other columns
+        play no part, and ones named like the output are replaced.
+        """
+        predictors = [*self.numeric, *self.categorical]
+        missing = sorted(set(predictors) - set(df.columns))
+        if missing:
+            raise ValueError(f"columns missing for scoring: {', '.join(missing)}")
+        typed = [_as_type(F.col(f"`{c}`"), df.schema[c].dataType.simpleString(), self.types[c]).alias(c) for c in predictors]
+        scored = self.predict(df.select(F.struct("*").alias("_input"), *typed), "_probability")
+        own = [F.col("_input")[c].alias(c) for c in df.columns if c not in (out, flag)]
+        return scored.select(*own, F.col("_probability").alias(out), (F.col("_probability") >= self.threshold).cast("int").alias(flag))
+
+
+def _as_type(column: Column, stored: str, wanted: str) -> Column:
+    return column if stored == wanted else column.try_cast(wanted)
+
 
 def fit_calibrated(learner: Learner, train: DataFrame, numeric, categorical, label: str, fold: str,
                    parallelism: int = 5) -> CalibratedModel:
@@ -141,7 +173,8 @@ def fit_calibrated(learner: Learner, train: DataFrame, numeric, categorical, lab
     per_fold = ranking_metrics(scores, [fold], y=LABEL, p="_score").collect()
     scores.unpersist()
     train.unpersist()
-    model = CalibratedModel(learner, members, list(numeric), list(categorical))
+    types = {c: train.schema[c].dataType.simpleString() for c in [*numeric, *categorical]}
+    model = CalibratedModel(learner, members, list(numeric), list(categorical), types=types)
     model.fold_average_precision = {r[fold]: r["average_precision"] for r in per_fold}
     return model
 
@@ -156,14 +189,19 @@ def fit_plain(learner: Learner, train: DataFrame, numeric, categorical, label: s
 
 
 def save_bundle(model: CalibratedModel, holdout: DataFrame, path: str, extra: dict | None = None) -> None:
-    """Save the fold models, preprocessing, sigmoids, feature list, threshold and holdout rows together."""
+    """Save all that :func:`load_bundle` needs, and the holdout rows, replacing an earlier bundle at ``path``.
+
+    ``metadata`` names the learner with its settings, the predictors with their types, preprocessing, sigmoids and threshold,
+    and holds ``extra``. Each fold model has a folder of its own.
+    """
     spark = holdout.sparkSession
     meta = {
         "learner": model.learner.name,
         "learner_class": type(model.learner).__name__,
-        "learner_settings": {k: v for k, v in model.learner.__dict__.items() if isinstance(v, (int, float, str, bool))},
+        "learner_settings": {k: v for k, v in model.learner.__dict__.items() if isinstance(v, (int, float, str, bool, tuple))},
         "numeric": model.numeric,
         "categorical": model.categorical,
+        "types": model.types,
         "feature_columns": model.feature_names,
         "threshold": model.threshold,
         "members": [],
@@ -183,8 +221,8 @@ def save_bundle(model: CalibratedModel, holdout: DataFrame, path: str, extra: di
     holdout.write.mode("overwrite").parquet(os.path.join(path, "holdout"))
 
 
-def load_bundle(spark: SparkSession, path: str, learner: Learner) -> tuple[CalibratedModel, DataFrame, dict]:
-    """The saved model, its holdout rows and its metadata."""
+def load_bundle(spark: SparkSession, path: str) -> tuple[CalibratedModel, DataFrame, dict]:
+    """The saved model, its holdout rows and its metadata, from the files at ``path`` alone."""
     meta = json.loads(spark.read.json(os.path.join(path, "metadata")).first()["metadata"])
     members = []
     for k, m in enumerate(meta["members"]):
@@ -194,5 +232,7 @@ def load_bundle(spark: SparkSession, path: str, learner: Learner) -> tuple[Calib
         else:
             fitted = MODEL_CLASSES[m["model_class"]].load(target)
         members.append(Member(Preprocessor(**m["prep"]), fitted, m["slope"], m["intercept"]))
-    model = CalibratedModel(learner, members, meta["numeric"], meta["categorical"], meta["threshold"])
+    settings = {k: tuple(v) if isinstance(v, list) else v for k, v in meta["learner_settings"].items()}
+    learner = LEARNER_CLASSES[meta["learner_class"]](**settings)
+    model = CalibratedModel(learner, members, meta["numeric"], meta["categorical"], meta["threshold"], meta["types"])
     return model, spark.read.parquet(os.path.join(path, "holdout")), meta

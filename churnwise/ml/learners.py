@@ -153,26 +153,18 @@ class KernelSvmLearner(Learner):
     components: int = 300
     max_iter: int = 200
 
-    def _map(self, dim: int):
-        rng = np.random.default_rng(SEED)
-        w = rng.normal(0.0, math.sqrt(2.0 * self.gamma), size=(self.components, dim))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=self.components)
-        scale = math.sqrt(2.0 / self.components)
+    def prepare(self, df, features=FEATURES):
+        ship_package(df.sparkSession)
+        gamma, components = self.gamma, self.components
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def rff(x: pd.Series) -> pd.Series:
             m = np.stack(x.to_numpy())
-            return pd.Series(list(scale * np.cos(m @ w.T + b)))
-
-        return rff
+            rng = np.random.default_rng(SEED)  # the same map for every batch of this width
+            w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, m.shape[1]))
+            b = rng.uniform(0.0, 2.0 * math.pi, size=components)
+            return pd.Series(list(math.sqrt(2.0 / components) * np.cos(m @ w.T + b)))
 
-    dim: int | None = None
-
-    def prepare(self, df, features=FEATURES):
-        ship_package(df.sparkSession)
-        if self.dim is None:
-            self.dim = len(df.select(vector_to_array(features).alias("a")).first()["a"])
-        rff = self._map(self.dim)
         return df.withColumn(features, array_to_vector(rff(vector_to_array(F.col(features)))))
 
     def fit(self, train):

@@ -65,6 +65,36 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
     return r.withColumn("fold", (((F.col("_pos") - 1) % k) + 1).cast("int")).drop("_h", "_pos")
 
 
+def _dealt_groups(df: DataFrame, key: str, label: str, tag: str, seed: int) -> DataFrame:
+    """(key, _pos): every key once, keys with the same number of rows of each class side by side, in hash order."""
+    classes = df.groupBy(key, label).agg(F.count(F.lit(1)).alias("_n"))
+    groups = classes.groupBy(key).agg(F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce(F.col(label).cast("string"), F.lit("")), "_n"))), ",").alias("_classes"))
+    groups = groups.withColumn("_h", portable_hash(tag, key, seed))
+    return ranked(groups, [], [F.col("_classes").asc(), F.col("_h").asc(), F.col(key).asc()], rank_col="_pos").select(key, "_pos")
+
+
+def _join_groups(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    named = groups.withColumnRenamed(key, "_key")
+    return df.join(named, df[key].eqNullSafe(named["_key"])).drop("_key")
+
+
+def group_split(df: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Add ``split`` = 'test' or 'train' so that all rows of a key share it.
+
+    Keys with the same number of rows of each class are dealt evenly, so both parts keep the class shares. Rows
+    with a null key are one group.
+    """
+    groups = _dealt_groups(df, key, label, "split", seed)
+    due = F.floor(F.col("_pos") * test_size + 1e-9) > F.floor((F.col("_pos") - 1) * test_size + 1e-9)
+    return _join_groups(df, groups.select(key, F.when(due, "test").otherwise("train").alias("split")), key)
+
+
+def group_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Add ``fold`` 1..k so that all rows of a key share it, keys dealt as in :func:`group_split`."""
+    groups = _dealt_groups(df, key, label, "fold", seed)
+    return _join_groups(df, groups.select(key, ((F.col("_pos") - 1) % k + 1).cast("int").alias("fold")), key)
+
+
 def sample_n(df: DataFrame, key: str, n: int, seed: int = SEED, tag: str = "sample") -> DataFrame:
     """The ``n`` rows with the smallest hash (ties by key), with ``sample_rank``.
 
@@ -99,6 +129,6 @@ def attach_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
 
 __all__: Sequence[str] = (
     "attach_labels",
-    "class_counts", "holdout_quotas", "stratified_split", "stratified_folds", "sample_n", "balanced_weights",
+    "class_counts", "holdout_quotas", "stratified_split", "stratified_folds", "group_split", "group_folds", "sample_n", "balanced_weights",
     "with_balanced_weight",
 )

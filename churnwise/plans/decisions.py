@@ -11,6 +11,7 @@ from churnwise.functions.columns import SEED
 from churnwise.operators import metrics as M
 from churnwise.operators import retention as R
 from churnwise.plans.evaluation import oof_rows, row_bound, test_rows
+from churnwise.session import job_folder
 
 BY_MODEL = ["model_name"]
 CONTACT_BUDGET = 0.20
@@ -56,8 +57,8 @@ def retention_campaign(spark: SparkSession, data_dir: str, budget: float = CONTA
 def threshold_policy(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Per model, the threshold with the best out-of-fold F1 and its held-out metrics.
 
-    With ``output_path`` the policy (model, threshold, selection metric, seed)
-    is also written there as JSON lines, replacing any earlier one.
+    The policy (model, threshold, selection metric, seed) is also written to ``output_path`` (a fresh job folder by default)
+    as JSON lines, replacing any earlier one.
     """
     sweep = M.threshold_sweep(oof_rows(spark, data_dir), BY_MODEL)
     w = Window.partitionBy("model_name").orderBy(F.col("f1").desc(), F.col("threshold").asc())
@@ -73,8 +74,8 @@ def threshold_policy(spark: SparkSession, data_dir: str, output_path: str | None
         "model_name", "decision_threshold", F.lit("f1").alias("selection_metric"), F.lit(SEED).cast("int").alias("seed"),
         "oof_f1", *[rates[m].alias(m) for m in M.THRESHOLD_METRICS],
     )
-    if output_path is not None:
-        policy.select("model_name", "decision_threshold", "selection_metric", "seed").write.mode("overwrite").json(output_path)
+    output_path = output_path or job_folder(spark, "threshold_policy")
+    policy.select("model_name", "decision_threshold", "selection_metric", "seed").write.mode("overwrite").json(output_path)
     return policy
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.ml.calibration import fit_sigmoid, sigmoid_table
 from churnwise.operators import metrics as M
+from churnwise.session import job_folder
 from churnwise.sources.tables import read_table, write_table
 
 CAMPAIGN_THRESHOLD = 0.30
@@ -209,8 +210,8 @@ def probability_density(spark: SparkSession, data_dir: str, bins: int = 20) -> D
 def calibration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Held-out ROC-AUC, Brier score and log loss per model.
 
-    With ``output_dir`` the report and the ten-bin reliability curve per model
-    are written there, replacing earlier copies.
+    The report and the ten-bin reliability curve per model are written to ``output_dir`` (a fresh job folder by
+    default), replacing earlier copies.
     """
     t = test_rows(spark, data_dir)
     by = ["model_name"]
@@ -219,10 +220,10 @@ def calibration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     report = losses.join(ranks, by).select(
         "model_name", F.col("rows").alias("test_rows"), "roc_auc", "brier_score", "log_loss"
     )
-    if output_dir is not None:
-        write_table(report, os.path.join(output_dir, "calibration_report"))
-        write_table(M.reliability_curve(t, by, bins=10), os.path.join(output_dir, "reliability_curve"))
-    return report
+    output_dir = output_dir or job_folder(spark, "calibration_report")
+    write_table(report, os.path.join(output_dir, "calibration_report"))
+    write_table(M.reliability_curve(t, by, bins=10), os.path.join(output_dir, "reliability_curve"))
+    return spark.read.parquet(os.path.join(output_dir, "calibration_report"))
 
 
 def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

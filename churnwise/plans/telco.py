@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnwise.functions import fixed_model as FM
 from churnwise.functions.columns import churn_label
 from churnwise.operators import clean, explain, features, profile, sampling
+from churnwise.session import job_folder
 from churnwise.sources.tables import read_table, write_table
 
 KEY = "customerID"
@@ -138,13 +139,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every customer scored by the fixed model: input columns plus probability and 0/1 flag.
 
-    The feature contract is checked first; with ``output_path`` the scored
-    table is written there, replacing any earlier one.
+    The feature contract is checked first. The scored table is written to ``output_path`` (a fresh job
+    folder by default), replacing any earlier one, and the written copy is returned.
     """
-    scored = score(raw_customers(spark, data_dir))
-    if output_path is not None:
-        write_table(scored, output_path)
-    return scored
+    output_path = output_path or job_folder(spark, "batch_scoring")
+    write_table(score(raw_customers(spark, data_dir)), output_path)
+    return spark.read.parquet(output_path)
 
 
 def apply_threshold(p: F.Column, threshold: float) -> F.Column:
@@ -169,14 +169,11 @@ def attribution_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model inputs ranked by mean absolute attribution; per-customer rows written alongside."""
-    rows = explain.linear_attributions(raw_customers(spark, data_dir), KEY)
-    if output_dir is not None:
-        write_table(rows, os.path.join(output_dir, "attribution_rows"))
-        rows = spark.read.parquet(os.path.join(output_dir, "attribution_rows"))
-    summary = explain.attribution_importance(rows)
-    if output_dir is not None:
-        write_table(summary, os.path.join(output_dir, "attribution_summary"))
-    return summary
+    output_dir = output_dir or job_folder(spark, "attribution_summary")
+    rows, summary = os.path.join(output_dir, "attribution_rows"), os.path.join(output_dir, "attribution_summary")
+    write_table(explain.linear_attributions(raw_customers(spark, data_dir), KEY), rows)
+    write_table(explain.attribution_importance(spark.read.parquet(rows)), summary)
+    return spark.read.parquet(summary)
 
 
 def probability_shapley(spark: SparkSession, data_dir: str) -> DataFrame:

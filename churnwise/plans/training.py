@@ -26,7 +26,7 @@ from churnwise.ml.mlp import MlpLearner
 from churnwise.ml.treeshap import explain, read_trees
 from churnwise.operators import metrics as M
 from churnwise.operators.features import CUSTOMER_PREDICTORS, customer_features
-from churnwise.operators.sampling import stratified_folds, stratified_split
+from churnwise.operators.sampling import group_folds, stratified_folds, stratified_split
 from churnwise.plans import subscriber as subscriber_jobs
 from churnwise.plans import telco
 from churnwise.session import job_folder
@@ -73,14 +73,11 @@ def _holdout_metrics(scored: DataFrame, label: str, threshold: float = 0.5) -> D
     return base.crossJoin(auc).select("test_rows", "test_churners", "roc_auc", "brier_score", "accuracy")
 
 
-def baseline_training(spark: SparkSession, data_dir: str, output_path: str | None = None, test_size: float = 0.2,
-                      folds: int = 5) -> DataFrame:
-    """Train the calibrated, class-balanced logistic baseline and report its held-out quality.
+def train_baseline(spark: SparkSession, data_dir: str, output_path: str, test_size: float = 0.2, folds: int = 5) -> DataFrame:
+    """Train the calibrated, class-balanced logistic baseline and save it with its scored holdout rows, which are returned.
 
-    Holdout: a stratified 20% by portable hash. Calibration folds: five
-    stratified folds of the training rows. With ``output_path`` the model,
-    feature list, threshold, seed and the scored holdout rows are saved
-    together, and the metrics are read back from the saved holdout.
+    Holdout: a stratified part by portable hash. Calibration folds: stratified folds of the training rows. Model, predictors,
+    threshold, seed and holdout are saved together at ``output_path``, replacing any earlier ones.
     """
     loaded = telco.customer_load(spark, data_dir)
     numeric, categorical = telco.baseline_roles(loaded)
@@ -88,11 +85,13 @@ def baseline_training(spark: SparkSession, data_dir: str, output_path: str | Non
     train = stratified_folds(split.where(F.col("split") == "train").drop("split"), KEY, "Churn", folds, SEED)
     test = split.where(F.col("split") == "test").drop("split")
     model = fit_calibrated(LogisticLearner(C=1.0), train, numeric, categorical, "Churn", "fold")
-    scored = model.predict(test).select(KEY, "Churn", P)
-    if output_path is not None:
-        save_bundle(model, scored, output_path, {"seed": SEED, "test_size": test_size, "calibration_folds": folds})
-        scored = spark.read.parquet(os.path.join(output_path, "holdout"))
-    return _holdout_metrics(scored, "Churn")
+    save_bundle(model, model.predict(test), output_path, {"seed": SEED, "test_size": test_size, "calibration_folds": folds})
+    return spark.read.parquet(os.path.join(output_path, "holdout"))
+
+
+def baseline_training(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Train and save the logistic baseline and report the quality of its saved holdout predictions."""
+    return _holdout_metrics(train_baseline(spark, data_dir, output_path or job_folder(spark, "baseline_training")), "Churn")
 
 
 def _given_folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -100,39 +99,38 @@ def _given_folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return rows.where(F.col("split") == "oof"), rows.where(F.col("split") == "test")
 
 
-def fit_on_given_folds(spark: SparkSession, data_dir: str, learner: Learner, output_path: str | None = None) -> DataFrame:
+def fit_on_given_folds(spark: SparkSession, data_dir: str, learner: Learner, output_path: str) -> DataFrame:
     """Fit ``learner`` with five-fold sigmoid calibration on the training customers and score the test customers.
 
     Training and test customers and the folds come from the scored candidates'
-    table; features are the 32 engineered predictors.
+    table; features are the 32 engineered predictors. The model and the scored rows are saved at ``output_path``.
     """
     train, test = _given_folds(spark, data_dir)
     model = fit_calibrated(learner, train, list(CUSTOMER_PREDICTORS), [], "Churn", "fold")
     scored = model.predict(test).select(KEY, F.least(F.greatest(F.col(P), F.lit(0.0)), F.lit(1.0)).alias(P))
-    if output_path is not None:
-        save_bundle(model, scored, output_path, {"seed": SEED})
-    return scored
+    save_bundle(model, scored, output_path, {"seed": SEED})
+    return spark.read.parquet(os.path.join(output_path, "holdout"))
 
 
 def rbf_svm_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Class-balanced RBF-kernel SVM with sigmoid calibration; held-out customers scored."""
-    return fit_on_given_folds(spark, data_dir, KernelSvmLearner(C=300.0, gamma=0.01), output_path)
+    return fit_on_given_folds(spark, data_dir, KernelSvmLearner(C=300.0, gamma=0.01), output_path or job_folder(spark, "rbf_svm_fit"))
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Class-balanced random forest with sigmoid calibration; held-out customers scored."""
-    return fit_on_given_folds(spark, data_dir, RandomForestLearner(num_trees=300, max_depth=8, min_rows=5), output_path)
+    return fit_on_given_folds(spark, data_dir, RandomForestLearner(num_trees=300, max_depth=8, min_rows=5), output_path or job_folder(spark, "random_forest_fit"))
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Gradient-boosted trees with sigmoid calibration; held-out customers scored."""
-    return fit_on_given_folds(spark, data_dir, BoostedTreesLearner(num_trees=200, step=0.05, max_depth=3, min_rows=5), output_path)
+    return fit_on_given_folds(spark, data_dir, BoostedTreesLearner(num_trees=200, step=0.05, max_depth=3, min_rows=5), output_path or job_folder(spark, "boosted_trees_fit"))
 
 
 def mlp_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """ReLU network with early stopping and sigmoid calibration; held-out customers scored."""
     learner = MlpLearner(hidden=(128,), alpha=1e-4, learning_rate=1e-3)
-    return fit_on_given_folds(spark, data_dir, learner, output_path)
+    return fit_on_given_folds(spark, data_dir, learner, output_path or job_folder(spark, "mlp_fit"))
 
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,19 +178,19 @@ def subscriber_model_training(spark: SparkSession, data_dir: str, output_path: s
                               features_path: str | None = None) -> DataFrame:
     """Calibrated logistic baseline on subscriber features; per-class report over the holdout.
 
-    With ``features_path`` the feature table is first written there; with
-    ``output_path`` the model and scored holdout rows are saved together.
+    The feature table is first written to ``features_path``; the model and its scored holdout rows are saved together at
+    ``output_path``. Both default to a fresh folder. All rows of a subscriber share a calibration fold.
     """
+    home = output_path or job_folder(spark, "subscriber_model_training")
     feats = subscriber_jobs.subscriber_features(spark, data_dir, output_path=features_path)
     numeric = [c for c in feats.columns if c not in ("msno", "Churn", "gender")]
     split = stratified_split(feats, "msno", "Churn", 0.2, SEED)
-    train = stratified_folds(split.where(F.col("split") == "train").drop("split"), "msno", "Churn", 5, SEED)
+    train = group_folds(split.where(F.col("split") == "train").drop("split"), "msno", "Churn", 5, SEED)
     test = split.where(F.col("split") == "test").drop("split")
     model = fit_calibrated(LogisticLearner(C=1.0), train, numeric, ["gender"], "Churn", "fold")
     scored = model.predict(test).select("msno", "Churn", P)
-    if output_path is not None:
-        save_bundle(model, scored, output_path, {"seed": SEED})
-        scored = spark.read.parquet(os.path.join(output_path, "holdout"))
+    save_bundle(model, scored, home, {"seed": SEED})
+    scored = spark.read.parquet(os.path.join(home, "holdout"))
     report = M.classification_report(scored.withColumn("_g", F.lit(1)), 0.5, ["_g"], y="Churn", p=P)
     return report.select("label", "precision", "recall", "f1", "support")
 

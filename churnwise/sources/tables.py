@@ -112,6 +112,13 @@ SCHEMAS = {
 VERSION_SUFFIXES = ("_v3", "_v2", "")
 
 
+# A null is an empty field and empty text a quoted one, as other tools write them. Reading looks for nulls by a
+# marker that no text holds, since Spark otherwise takes both for a null. White space is part of a value.
+NULL_MARKER = "\x00null"
+CSV_READ = {"header": True, "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_WRITE = {**CSV_READ, "nullValue": "", "emptyValue": '""'}
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
@@ -133,7 +140,7 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
     fails by their name.
     """
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=schema is None)
+        df = spark.read.options(**CSV_READ).csv(path, inferSchema=schema is None)
     else:
         df = spark.read.parquet(path)
     df = df.toDF(*[c.strip() for c in df.columns])
@@ -203,6 +210,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table, replacing any earlier one at ``path``."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     else:
         writer.parquet(path)

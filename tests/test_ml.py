@@ -80,7 +80,7 @@ def test_calibrated_model_beats_chance_and_round_trips(spark, tmp_path):
     assert auc > 0.75
     path = str(tmp_path / "bundle")
     save_bundle(model, scored, path, {"seed": 42})
-    loaded, holdout, meta = load_bundle(spark, path, LogisticLearner())
+    loaded, holdout, meta = load_bundle(spark, path)
     again = {r["key"]: r["predicted_churn_probability"] for r in loaded.predict(test).collect()}
     first = {r["key"]: r["predicted_churn_probability"] for r in scored.collect()}
     assert again.keys() == first.keys()

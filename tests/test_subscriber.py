@@ -77,3 +77,16 @@ def test_null_counters_sum_to_zero(spark):
     logs = spark.createDataFrame([("z", 20170101, None, None, None, None, None, None, None)], USER_LOGS)
     r = events.aggregate_usage(logs).first()
     assert (r["num_25_sum"], r["total_secs_sum"], r["total_secs_mean"], r["log_days"]) == (0, 0.0, None, 1)
+
+
+def test_a_delivery_needs_all_its_files(spark, tmp_path, sf0001):
+    from churnwise.plans.subscriber import DELIVERED, delivered_features
+    from churnwise.sources.tables import read_table, write_table
+
+    for table, name in DELIVERED.items():
+        with pytest.raises(FileNotFoundError, match=f"'{name}'"):
+            delivered_features(spark, str(tmp_path), f"{tmp_path}/out.csv")
+        rows = read_table(spark, sf0001, table).limit(5)
+        write_table(rows.drop("is_churn"), f"{tmp_path}/{name}.csv", "csv")
+    with pytest.raises(ValueError, match="is_churn"):
+        delivered_features(spark, str(tmp_path), f"{tmp_path}/out.csv")
