@@ -24,7 +24,7 @@ BROADCAST_BYTES = 64_000_000
 FOUND = "struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<struct<first: bigint, last: bigint>>>"
 
 
-def window_table(items: list[tuple[str, str]], size: int = WINDOW) -> dict[int, tuple[np.ndarray, list[dict[bytes, list[str]]]]]:
+def window_table(items: list[tuple[str | None, str]], size: int = WINDOW) -> dict[int, tuple[np.ndarray, list[dict[bytes, list[str]]]]]:
     """For each window length its sorted hashes and, for each hash, the items by their words.
 
     An item shorter than ``size`` words, but not empty, is one window of its own length.
@@ -37,7 +37,7 @@ def window_table(items: list[tuple[str, str]], size: int = WINDOW) -> dict[int,
             for h, first in zip(*window_hashes(words, length)):
                 tables[length][int(h)][words.text(first, first + length)].add(item)
     return {
-        length: (np.array(sorted(table), np.uint64), [{k: sorted(v) for k, v in table[h].items()} for h in sorted(table)])
+        length: (np.array(sorted(table), np.uint64), [{k: list(v) for k, v in table[h].items()} for h in sorted(table)])
         for length, table in tables.items()
     }
 
@@ -63,11 +63,11 @@ def scan(texts: pa.Array, tables: dict) -> list[dict]:
             begin, end = words.rows[row], words.rows[row + 1]
             own = np.flatnonzero(np.diff(np.concatenate([[False], hit[begin:end], [False]]).astype(np.int8))) if row in items else []
             spans = [{"first": int(a), "last": int(b) - 1} for a, b in zip(own[::2], own[1::2])]
-            out.append({"n_words": int(end - begin), "n_hit": int(hit[begin:end].sum()), "items": sorted(items.get(row, ())), "spans": spans})
+            out.append({"n_words": int(end - begin), "n_hit": int(hit[begin:end].sum()), "items": sorted(i for i in items.get(row, ()) if i is not None), "spans": spans})
     return out
 
 
-def _found_in(text: Column, items: list[tuple[str, str]], size: int) -> Column:
+def _found_in(text: Column, items: list[tuple[str | None, str]], size: int) -> Column:
     tables = window_table(items, size)
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))])
 
@@ -85,20 +85,22 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     ``items`` (ids as sorted strings) and ``spans`` (covered runs of words, ends
     included). Letters A-Z match in either case; all but ASCII letters, digits and
     non-ASCII characters separates words. A null or empty text has no words; null
-    and empty items, and items without an id, are never found. A column that is
+    and empty items are never found. An item without an id covers words but is not listed. A column that is
     already called ``benchmark_text`` is replaced.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select(F.col("item_id").cast("string").alias("item"), "text")
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // table_bytes
     if parts == 1:
         return docs.withColumn("benchmark_text", _found_in(F.col("text"), [tuple(r) for r in items.collect()], size))
+    own = [c for c in docs.columns if c.lower() != "benchmark_text"]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("own"))
     for part in range(parts):
-        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()]
-        docs = docs.withColumn("_found", _found_in(F.col("text"), own, size))
-        docs = freeze(docs.withColumn("benchmark_text", _merged(F.col("benchmark_text"), F.col("_found")) if part else F.col("_found")).drop("_found"))
-    return docs
+        items_of_part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()]
+        rows = rows.withColumn("found", _found_in(F.col("own.text"), items_of_part, size))
+        rows = freeze(rows.select("own", (_merged(F.col("all"), F.col("found")) if part else F.col("found")).alias("all")))
+    return rows.select(*[F.col("own")[c].alias(c) for c in own], F.col("all").alias("benchmark_text"))
 
 
 def _merged(a: Column, b: Column) -> Column:

@@ -163,15 +163,17 @@ def text_language(text: Column, languages: list[str], weights: np.ndarray) -> Co
     language to choose from. Of equal shares the first language by name wins.
     """
     n = len(languages)
+    if not n:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     table, moves = weights[: n << BITS].reshape(-1, n), weights[n << BITS :].reshape(n, n)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         lang, score = [], []
         for _, part in slices(texts):
-            shares = language_shares(part, table, moves) if n else None
+            shares = language_shares(part, table, moves)
             for row, text in enumerate(part):
-                known = n > 0 and has_letter(text.as_py())
+                known = has_letter(text.as_py())
                 best = int(shares[row].argmax()) if known else -1
                 lang.append(languages[best] if known else "und")
                 score.append(min(1.0, float(shares[row][best])) if known else 0.0)

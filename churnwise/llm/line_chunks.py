@@ -54,7 +54,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # Saved, the join shuffles both sides itself and can split a very common block over several tasks.
     repeated = saved(groups.where("n > 1").select("high", "low", "first"), "repeated_lines")
     drop = blocks.join(repeated, ["high", "low"]).where(at != F.col("first"))
-    drop = drop.groupBy("doc_id").agg(F.collect_list("line").alias("_drop"))
+    drop = drop.groupBy("doc_id").agg(F.collect_list("line").alias("drop"))
 
     @F.arrow_udf("struct<kept_text: string, n_lines: bigint, n_removed_lines: bigint>")
     def keep(texts: pa.Array, drop: pa.Array) -> pa.Array:
@@ -77,5 +77,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     added = {"kept_text", "n_lines", "n_removed_lines"}
     own = [c for c in docs.columns if c.lower() not in added]
-    joined = docs.select(*[F.col(f"`{c}`") for c in own]).join(drop, "doc_id", "left")
-    return joined.withColumn("_kept", keep.asNondeterministic()("text", "_drop")).select(*[F.col(f"`{c}`") for c in own], "_kept.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in own if c.lower() != "text"]).alias("own")
+    joined = docs.select("doc_id", "text", others).join(drop, "doc_id", "left").withColumn("kept", keep.asNondeterministic()("text", "drop"))
+    return joined.select(*[F.col("text").alias(c) if c.lower() == "text" else F.col("own")[c].alias(c) for c in own], "kept.*")

@@ -83,12 +83,13 @@ def mix_sources(docs: DataFrame, source: Column, tokens: Column, order: Column,
     a row in the random order; rows that are equal in it follow each other.
     """
     added = {"source_weight", "epoch", "block", "slot"}
-    keep = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    keep = [c for c in docs.columns if c.lower() not in added]
     size = F.greatest(F.coalesce(tokens, F.lit(0)), F.lit(1)).cast("long")
     # A key that is never null, so that the join and the running sums share one partitioning.
     key = F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
     place = F.xxhash64(F.lit(seed), order)
-    rows = docs.withColumns({"_source": key, "_slice": F.shiftrightunsigned(place, 54).cast("int"), "_place": place, "_tokens": size})
+    own = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_own")
+    rows = docs.select(own, key.alias("_source"), F.shiftrightunsigned(place, 54).cast("int").alias("_slice"), place.alias("_place"), size.alias("_tokens"))
     slices = freeze(rows.groupBy("_source", "_slice").agg(F.sum("_tokens").alias("_sum")))
     mixture = fit_mixture(slices.groupBy(F.col("_source").alias("source")).agg(F.sum("_sum").alias("tokens")), **targets)
     if mixture is None:
@@ -109,4 +110,4 @@ def mix_sources(docs: DataFrame, source: Column, tokens: Column, order: Column,
     along = (F.col("_begin") + F.col("epoch") * F.col("_total")) / F.col("source_weight")
     drawn = drawn.withColumn("block", F.floor(along / block_tokens).cast("long"))
     shuffled = W.partitionBy("block").orderBy(F.xxhash64("_place", "epoch"), "_place")
-    return drawn.withColumn("slot", F.row_number().over(shuffled) - 1).select(*keep, *sorted(added))
+    return drawn.withColumn("slot", F.row_number().over(shuffled) - 1).select(*[F.col("_own")[c].alias(c) for c in keep], *sorted(added))

@@ -137,6 +137,7 @@ def drop_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     added = {"kept_text", "n_words", "n_removed"}
     own = [c for c in docs.columns if c.lower() not in added]
     # Texts go through the join packed, and are unpacked again only for those who read them.
-    joined = docs.select(*[F.col(f"`{c}`") for c in own]).withColumn("text", packed("text")).join(found.withColumnRenamed("places", "_places"), "doc_id", "left")
-    kept = joined.withColumn("_kept", keep.asNondeterministic()("text", "_places"))
-    return kept.select(*[unpacked(F.col("text")).alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in own], "_kept.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in own if c.lower() != "text"]).alias("own")
+    joined = docs.select("doc_id", packed("text").alias("text"), others).join(found, "doc_id", "left")
+    kept = joined.withColumn("kept", keep.asNondeterministic()("text", "places"))
+    return kept.select(*[unpacked(F.col("text")).alias(c) if c.lower() == "text" else F.col("own")[c].alias(c) for c in own], "kept.*")

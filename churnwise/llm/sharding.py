@@ -82,11 +82,12 @@ def add_shards(df: DataFrame, shards: int, group: Column, size: Column, order: C
     unit = F.shiftrightunsigned(F.xxhash64(group), 64 - UNIT_BITS)
     cuts = shard_cuts(df, unit, size, shards)
     shard = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= unit)) - 1
-    dealt = df.withColumns({"shard": shard, "_slice": F.pmod(F.xxhash64(order), F.lit(SLICES)).cast("int"), "_order": order})
+    own = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    dealt = df.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("_own"), shard.alias("shard"), F.pmod(F.xxhash64(order), F.lit(SLICES)).cast("int").alias("_slice"), order.alias("_order"))
     before = W.partitionBy("shard").orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
     counts = freeze(dealt.groupBy("shard", "_slice").agg(F.count(F.lit(1)).alias("_rows")))
     offsets = counts.select("shard", "_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(W.partitionBy("shard", "_slice").orderBy("_order"))
     return dealt.join(offsets, ["shard", "_slice"]).withColumn("slot", F.col("_before") + place - 1).select(
-        *[F.col(f"`{c}`") for c in df.columns if c.lower() not in ("shard", "slot")], "shard", "slot"
+        *[F.col("_own")[c].alias(c) for c in own], "shard", "slot"
     )
