@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import events
@@ -26,21 +27,21 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_output(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
     """The stream's output table; ``empty`` (its schema, no rows) when nothing was written."""
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(empty.schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in jobs.NO_FILES:
+            raise
         return empty
 
 
 def _current_or_empty(spark: SparkSession, path: str, columns, empty: DataFrame) -> DataFrame:
     """The newest row per subscriber from an upsert log; ``empty`` when no micro-batch wrote one."""
-    from pyspark.errors import AnalysisException
-
     try:
         return jobs.current_rollup(spark, path, "msno", columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in jobs.NO_FILES:
+            raise
         return empty.select("msno", *columns)
 
 

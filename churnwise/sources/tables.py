@@ -144,8 +144,11 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
     else:
         df = spark.read.parquet(path)
     df = df.toDF(*[c.strip() for c in df.columns])
-    if schema is None:
-        return df
+    return df if schema is None else as_declared(df, schema)
+
+
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df``, a table or a stream, with declared names and types as :func:`read_path` gives them."""
     df = rename_aliases(df, {old: new for old, new in EVENT_ALIASES.items() if new in schema.names})
     types = {f.name: f.dataType for f in schema}
     stored = {f.name: f.dataType for f in df.schema}

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,23 +26,32 @@ from churnwise.operators.clean import transaction_cleaning, usage_cleaning
 from churnwise.operators.events import transaction_aggregates, usage_aggregates
 from churnwise.session import job_folder
 from churnwise.sources.requests import parsed, records, request_checks, typed_member
-from churnwise.sources.tables import SCHEMAS
+from churnwise.sources.tables import SCHEMAS, as_declared
+
+# What Spark reports where nothing has been written yet.
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``folder`` with the table's declared schema.
+    """A file stream over ``folder``, its columns in their declared names and types.
 
-    Without ``pattern`` it reads ``<table>.parquet`` there, a single file or a folder of part
-    files; ``pattern`` selects files of ``folder`` itself.
+    The columns are those of the files that are there when the stream starts. Without ``pattern`` it reads ``<table>.parquet`` there, a single file or a folder of part
+    files, and fails if there is none; ``pattern`` selects files of ``folder`` itself, which may still be empty.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    stored = SCHEMAS[table]
+    try:
+        stored = spark.read.options(**({"pathGlobFilter": pattern} if pattern else {})).parquet(folder if pattern else f"{folder}/{table}.parquet").schema
+    except AnalysisException as error:
+        if not pattern or error.getCondition() not in NO_FILES:
+            raise
+    reader = spark.readStream.schema(stored)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     else:
         folder = f"{folder}/{{{table}.parquet}}"  # a stream takes a single file only by a glob
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return as_declared(reader.parquet(folder), SCHEMAS[table])
 
 
 def workspace(spark: SparkSession, job: str) -> str:
@@ -72,7 +82,7 @@ def scored_rows(requests: DataFrame, model_name: str = FM.MODEL_NAME, model_vers
     e = F.col("_e")
     p = FM.probability(
         typed_member(e, "Contract", "text"), typed_member(e, "InternetService", "text"),
-        typed_member(e, "tenure", "int"), typed_member(e, "MonthlyCharges", "number"),
+        typed_member(e, "tenure", "number"), typed_member(e, "MonthlyCharges", "number"),
     )
     ok = F.col("record_index").isNotNull()
     return rows.select(

@@ -30,10 +30,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    found = similar_texts(docs)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*columns(docs))
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Of rows that share an id one stays. A row without an id goes by its text, after all ids.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("key"), F.struct(*columns(docs)).alias("doc"))
+    found = similar_texts(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    kept = keyed.join(found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")), "key", "left_anti")
+    again = keyed.groupBy("key").count().where("count > 1").select("key")
+    if not again.isEmpty():
+        kept = kept.join(again, "key", "left_anti").unionAll(kept.join(again, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("doc.*")
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

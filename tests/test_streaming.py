@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from churnwise.operators import events
 from churnwise.plans import streams
-from churnwise.sources.tables import USER_LOGS, read_table
+from churnwise.sources.tables import SCORE_REQUESTS, USER_LOGS, read_table
 from churnwise.streaming import jobs
 from compare import diff
 
@@ -30,3 +32,23 @@ def test_transaction_stream_equals_batch(spark, sf0001):
     live = streams.transaction_rollup_stream(spark, sf0001)
     batch = events.aggregate_transactions(read_table(spark, sf0001, "payment_transactions")).select(live.columns)
     assert diff([tuple(r) for r in live.collect()], [tuple(r) for r in batch.collect()]) is None
+
+
+def test_stored_names_and_missing_tables(spark, sf0001, tmp_path):
+    """The old name of the distinct-songs counter counts too, and a missing table is an error."""
+    from pyspark.errors import AnalysisException
+
+    from churnwise.plans import subscriber
+
+    read_table(spark, sf0001, "user_logs").withColumnRenamed("num_unq", "num_uniq").write.parquet(f"{tmp_path}/user_logs.parquet")
+    found, wanted = streams.usage_rollup_stream(spark, str(tmp_path)), subscriber.usage_rollup(spark, sf0001)
+    assert found.agg({"num_unq_sum": "sum"}).first() == wanted.agg({"num_unq_sum": "sum"}).first()
+    with pytest.raises(AnalysisException, match="payment_transactions"):
+        streams.transaction_rollup_stream(spark, str(tmp_path))
+
+
+def test_a_very_long_tenure_is_scored(spark):
+    # A made-up request.
+    body = '{"records": [{"customerID": "x", "Contract": "One year", "InternetService": "DSL", "tenure": 3000000000, "MonthlyCharges": 20}]}'
+    row = jobs.scored_rows(spark.createDataFrame([(1, None, "web", body)], SCORE_REQUESTS)).first()
+    assert row.status == "ok" and row.predicted_churn_probability == 0.0
