@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.ml.attribution import linear_attributions, mean_probability, permutation_auc
-from churnwise.ml.calibrated import load_bundle
-from churnwise.plans.training import KEY, train_baseline
+from churnwise.ml.calibrated import fit_calibrated, load_bundle, save_bundle
+from churnwise.ml.learners import LogisticLearner
+from churnwise.operators import metrics as M
+from churnwise.operators.clean import member_dedupe
+from churnwise.operators.events import transactions_as_of
+from churnwise.operators.sampling import stratified_folds
+from churnwise.plans.training import KEY, P, SEED, train_baseline
 from churnwise.session import job_folder
-from churnwise.sources.tables import TELCO_CUSTOMERS, read_path, write_table
+from churnwise.sources.tables import TELCO_CUSTOMERS, read_path, read_table, write_table
 
 SCORED = [T.StructField("predicted_churn_probability", T.DoubleType()), T.StructField("predicted_churn", T.IntegerType())]
 
@@ -51,3 +56,46 @@ def trained_model_explanation(spark: SparkSession, data_dir: str, output_path: s
         "feature", "baseline_auc", "permuted_auc", "importance_mean", rank["importance_mean"].alias("importance_rank"),
         "mean_abs_attribution", rank["mean_abs_attribution"].alias("attribution_rank"),
     )
+
+
+SNAPSHOTS = {"train": "2016-12-01", "test": "2017-02-01"}
+GRACE_DAYS = 30  # after a membership's end in which a payment still counts as a renewal
+LEAST_OF_CLASS = 5  # training rows of each outcome that a model needs
+HISTORY_DATES = ("first_transaction_date", "last_transaction_date", "latest_membership_expire_date")
+
+
+def ending_memberships(members: DataFrame, transactions: DataFrame, snapshots: dict[str, str]) -> DataFrame:
+    """Memberships that end in the month of a snapshot, as known at the snapshot, and whether they were renewed.
+
+    Subscribers without a profile stay. Dates become days from the snapshot, so that the months compare.
+    """
+    history = transactions_as_of(transactions, snapshots)
+    expiry = F.col("latest_membership_expire_date")
+    ending = history.where((expiry >= F.col("snapshot")) & (expiry <= F.last_day("snapshot")))
+    churned = F.when(F.col("next_payment") <= F.date_add(expiry, GRACE_DAYS), 0).otherwise(1)
+    days = {f"{c}_days": F.datediff(c, "snapshot") for c in HISTORY_DATES}
+    rows = ending.withColumns({"expire_date": expiry, "churned": churned, **days}).drop("snapshot", "next_payment", *HISTORY_DATES)
+    return rows.join(member_dedupe(members).select("msno", "city", "bd", "gender", "registered_via"), "msno", "left")
+
+
+def time_holdout_validation(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Learn churn from memberships that ended in one month and predict those that end two months later.
+
+    Each row sees only the transactions dated before its snapshot, so the result shows how the model would have done at that time. The
+    rows, the model with its predictions and their ROC-AUC, average precision and Brier score (``report``) are written to
+    ``output_path``, a fresh folder by default. Without enough training rows of both outcomes there are no predictions.
+    """
+    home = output_path or job_folder(spark, "time_holdout_validation")
+    write_table(ending_memberships(read_table(spark, data_dir, "member_profiles"), read_table(spark, data_dir, "payment_transactions"), SNAPSHOTS), os.path.join(home, "memberships"))
+    rows = spark.read.parquet(os.path.join(home, "memberships"))
+    train, test = rows.where("part = 'train'"), rows.where("part = 'test'")
+    columns = ["part", "msno", "expire_date", "transaction_count", "churned"]
+    outcomes = {r.churned: r["count"] for r in train.groupBy("churned").count().collect()}
+    if min(outcomes.get(0, 0), outcomes.get(1, 0)) < LEAST_OF_CLASS:
+        return rows.select(*columns, F.lit(None).cast("double").alias(P))
+    numeric = [c for c in rows.columns if c not in ("part", "msno", "expire_date", "churned", "gender")]
+    model = fit_calibrated(LogisticLearner(), stratified_folds(train, "msno", "churned", 5, SEED), numeric, ["gender"], "churned", "fold")
+    save_bundle(model, model.predict(test).select(*columns, P), os.path.join(home, "model"), {"seed": SEED, "snapshots": SNAPSHOTS})
+    predicted = spark.read.parquet(os.path.join(home, "model", "holdout"))
+    write_table(M.ranking_metrics(predicted, ["part"], y="churned", p=P, with_brier=True), os.path.join(home, "report"))
+    return train.select(*columns, F.lit(None).cast("double").alias(P)).unionByName(predicted)

@@ -10,7 +10,7 @@ from churnwise.ml.calibrated import load_bundle
 from churnwise.operators.sampling import group_folds, group_split
 from churnwise.plans import models, telco
 from churnwise.plans.training import train_baseline
-from churnwise.sources.tables import read_path, write_table
+from churnwise.sources.tables import read_path, read_table, write_table
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,39 @@ def test_csv_tells_null_from_empty_text(spark, tmp_path):
 
     again = read_path(spark, f"{tmp_path}/t", T.StructType([T.StructField("id", T.IntegerType())]), "csv")
     assert sorted(map(tuple, again.collect())) == rows
+
+
+def test_memberships_are_judged_by_what_was_known(spark, sf001, tmp_path):
+    """Rows against a plain count over all transactions, and the same predictions when later transactions change."""
+    import datetime as dt
+
+    def day(number):
+        try:
+            return dt.datetime.strptime(str(number), "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    paid = read_table(spark, sf001, "payment_transactions")
+    history: dict[str, list] = {}
+    for r in paid.collect():
+        if r.msno is not None and day(r.transaction_date):
+            history.setdefault(r.msno, []).append((day(r.transaction_date), day(r.membership_expire_date), r.is_cancel))
+    wanted = {}
+    for part, start, end in (("train", dt.date(2016, 12, 1), dt.date(2016, 12, 31)), ("test", dt.date(2017, 2, 1), dt.date(2017, 2, 28))):
+        for msno, rows in history.items():
+            known = [r for r in rows if r[0] < start]
+            expiry = max((r[1] for r in known if r[1]), default=None)
+            if expiry and start <= expiry <= end:
+                renewed = any(start <= d <= expiry + dt.timedelta(30) and c != 1 for d, _, c in rows)
+                wanted[part, msno] = (expiry, len(known), int(not renewed))
+    found = models.time_holdout_validation(spark, sf001, f"{tmp_path}/one").collect()
+    assert {(r.part, r.msno): (r.expire_date, r.transaction_count, r.churned) for r in found} == wanted and len(found) == len(wanted)
+    assert all((r.predicted_churn_probability is None) == (r.part == "train") for r in found)
+    assert spark.read.parquet(f"{tmp_path}/one/report").count() == 1
+
+    read_table(spark, sf001, "member_profiles").write.parquet(f"{tmp_path}/member_profiles.parquet")
+    late = F.col("transaction_date") >= 20170201
+    paid.where(~late | F.col("transaction_date").isNull()).union(paid.where(late).withColumn("is_cancel", F.lit(1)).limit(50)).write.parquet(f"{tmp_path}/payment_transactions.parquet")
+    again = {r.msno: r.predicted_churn_probability for r in models.time_holdout_validation(spark, str(tmp_path)).where("part = 'test'").collect()}
+    first = {r.msno: r.predicted_churn_probability for r in found if r.part == "test"}
+    assert again.keys() == first.keys() and all(again[k] == pytest.approx(p, abs=1e-9) for k, p in first.items())
