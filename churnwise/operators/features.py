@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import col
@@ -274,6 +274,35 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     return Preprocessor(numeric, categorical, medians, means, scales, modes, levels, scale_numeric)
 
 
+def long_design(df: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """(key, feature, feature_index, value): the features of :func:`fit_preprocessor`, one row each for every row of ``df``.
+
+    Levels are a table of their own that each text value is joined with, so a column may have any number of them.
+    """
+    prep = fit_preprocessor(df, numeric, [])
+    none = df.sparkSession.createDataFrame([], f"{key} string, feature string, feature_index int, value double")
+    entries = [F.struct(F.lit(n).alias("feature"), F.lit(i).alias("feature_index"), c.alias("value")) for i, (n, c) in enumerate(zip(prep.feature_names, prep.feature_columns()))]
+    numbers = df.select(key, F.inline(F.array(*entries))) if entries else none
+    if not categorical:
+        return numbers
+    modes = df.agg(*[F.mode(F.col(c).cast("string"), True).alias(f"m{i}") for i, c in enumerate(categorical)]).first()
+    cells = df.select(key, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_column"), F.coalesce(F.col(c).cast("string"), F.lit(modes[f"m{i}"])).alias("_value")) for i, c in enumerate(categorical)
+    ])))
+    # A null only fills up with a level that the column has, so these are the levels of the column itself.
+    levels = cells.where(F.col("_value").isNotNull()).select("_column", F.col("_value").alias("_level")).distinct()
+    names = F.array(*[F.lit(f"cat__{c}_") for c in categorical])
+    counts = levels.groupBy("_column").agg(F.count(F.lit(1)).alias("_levels"))
+    first = Window.orderBy("_column").rowsBetween(Window.unboundedPreceding, -1)  # one row per column
+    offsets = counts.select("_column", (F.coalesce(F.sum("_levels").over(first), F.lit(0)) + len(entries)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_column").orderBy("_level")) - 1
+    levels = levels.withColumn("_place", place).join(offsets, "_column")
+    return numbers.unionByName(cells.join(levels, "_column").select(
+        key, F.concat(names[F.col("_column")], "_level").alias("feature"), (F.col("_offset") + F.col("_place")).cast("int").alias("feature_index"),
+        F.coalesce((F.col("_value") == F.col("_level")).cast("double"), F.lit(0.0)).alias("value"),
+    ))
+
+
 def column_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values when even), None when all null.
 

@@ -104,42 +104,33 @@ def _ranked_by_range(df, group_cols, order, rank_col, running, totals, slices):
     return out.drop("_slice", "_off_n", *sums, *[f"_off{c}" for c in sums], *[f"_all{c}" for c in sums])
 
 
-DEFAULT_MAX_PERCENTILE_ROWS = 1_000_000
-
-
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
-                    max_rows: int = DEFAULT_MAX_PERCENTILE_ROWS) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles ``(group..., q, value)`` of non-null ``value`` per group.
 
-    Position ``q (n - 1)`` in the sorted values, interpolated between its two
-    neighbours. Groups up to ``max_rows`` rows use Spark's ``percentile``,
-    which keeps a group's distinct values in one buffer; larger inputs rank
-    the values with ``ranked`` and pick the two order statistics by a join,
-    so no group is held in one task.
+    Position ``q (n - 1)`` in the sorted values, interpolated between its two neighbours. They are found by
+    counting twice. Rounded to single precision, values keep their order and fall into blocks; the blocks' sizes
+    tell which of them hold the neighbours. Then only the values of those blocks are counted. Equal values are counted
+    before any shuffle, so a value that most rows share costs no more than another.
     """
     group_cols = list(group_cols)
-    x = F.col(value).cast("double")
-    rows = df.select(*group_cols, x.alias("_x")).where(F.col("_x").isNotNull())
-    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    spark = df.sparkSession
-    q_table = spark.createDataFrame([(float(q),) for q in qs], "q double")
-    if largest <= max_rows:
-        agg = rows.groupBy(*group_cols).agg(F.percentile("_x", F.array(*[F.lit(float(q)) for q in qs])).alias("_v"))
-        return agg.select(*group_cols, F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))))
-    wanted = sizes.crossJoin(F.broadcast(q_table)).withColumn("_pos", (F.col("_n") - 1) * F.col("q"))
-    wanted = wanted.withColumns({
-        "_lo": F.floor("_pos").cast("long") + 1,
-        "_hi": F.ceil("_pos").cast("long") + 1,
-    })
-    ranks = ranked(rows, group_cols, [F.col("_x").asc()], rank_col="_r", total_rows=largest)
-    picks = wanted.select(*group_cols, "q", F.col("_lo").alias("_r")).unionByName(
-        wanted.select(*group_cols, "q", F.col("_hi").alias("_r"))).distinct()
-    # Two rows per group and quantile: a small table to broadcast.
-    hit = join_on_groups(ranks, F.broadcast(picks), [*group_cols, "_r"])
-    lo = hit.select(*group_cols, "q", F.col("_r").alias("_lo"), F.col("_x").alias("_vlo"))
-    hi = hit.select(*group_cols, "q", F.col("_r").alias("_hi"), F.col("_x").alias("_vhi"))
-    out = join_on_groups(join_on_groups(wanted, lo, [*group_cols, "q", "_lo"]), hi, [*group_cols, "q", "_hi"])
-    pos, low, high = F.col("_pos"), F.floor("_pos"), F.ceil("_pos")
-    interpolated = F.when(low == high, F.col("_vlo")).otherwise((high - pos) * F.col("_vlo") + (pos - low) * F.col("_vhi"))
-    return out.select(*group_cols, "q", interpolated.alias("value"))
+    rows = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()).withColumn("_block", F.col("_x").cast("float"))
+
+    def before(*within: str, order: str) -> Column:
+        """Rows of the same group with a smaller ``order``."""
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(window), F.lit(0))
+
+    blocks = rows.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.withColumns({"_before": before(*group_cols, order="_block"), "_all": F.sum("_n").over(Window.partitionBy(*group_cols))})
+    position = [F.lit(float(q)) * (F.col("_all") - 1) for q in qs]
+    ends = [F.struct(F.lit(float(q)).alias("q"), pos.alias("_pos"), (end(pos) - F.col("_before")).alias("_at")) for q, pos in zip(qs, position) for end in (F.floor, F.ceil)]
+    wanted = blocks.select(*group_cols, "_block", F.filter(F.array(*ends), lambda e: (e["_at"] >= 0) & (e["_at"] < F.col("_n"))).alias("_ends")).where(F.size("_ends") > 0)
+
+    # Up to two blocks per group and quantile: a small table to broadcast.
+    keys = [*group_cols, "_block"]
+    inside = join_on_groups(rows, F.broadcast(wanted), keys).groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_n"), F.first("_ends").alias("_ends"))
+    inside = inside.withColumn("_before", before(*keys, order="_x"))
+    found = inside.select(*group_cols, "_x", F.inline(F.filter("_ends", lambda e: (e["_at"] >= F.col("_before")) & (e["_at"] < F.col("_before") + F.col("_n")))))
+    low, high, pos = F.min("_x"), F.max("_x"), F.first("_pos")
+    interpolated = F.when(low == high, low).otherwise((F.ceil(pos) - pos) * low + (pos - F.floor(pos)) * high)
+    return found.groupBy(*group_cols, "q").agg(interpolated.alias("value"))

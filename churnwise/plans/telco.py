@@ -118,16 +118,7 @@ def baseline_roles(loaded: DataFrame) -> tuple[list[str], list[str]]:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's preprocessed feature values in long form (fitted on all rows)."""
     loaded = customer_load(spark, data_dir)
-    numeric, categorical = baseline_roles(loaded)
-    prep = features.fit_preprocessor(loaded, numeric, categorical)
-    names = prep.feature_names
-    if not names:
-        return spark.createDataFrame([], "customerID string, feature string, feature_index int, value double")
-    entries = F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.lit(i).alias("feature_index"), c.alias("value"))
-        for i, (n, c) in enumerate(zip(names, prep.feature_columns()))
-    ])
-    return loaded.select(KEY, F.inline(entries))
+    return features.long_design(loaded, KEY, *baseline_roles(loaded))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,14 @@ def test_split_and_folds_are_balanced(spark, sf001):
         sizes = [r["count"] for r in folds if r["churn"] == churn]
         assert max(sizes) - min(sizes) <= 1
 
+
+
+def test_a_column_may_have_any_number_of_levels(spark):
+    from churnwise.operators.features import long_design
+
+    rows = [(f"k{i}", float(i % 7), None if i == 5 else f"v{i // 2:04}", None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, x double, wide string, nothing string").repartition(3)
+    found = long_design(df, "key", ["x"], ["wide", "nothing"])
+    assert found.count() == 3000 * 1501
+    ones = {r.key: (r.feature, r.feature_index) for r in found.where("value = 1 AND feature LIKE 'cat%'").collect()}
+    assert ones == {k: (f"cat__wide_{v or 'v0000'}", 1 + int((v or "v0000")[1:])) for k, _, v, _ in rows}

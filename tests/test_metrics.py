@@ -123,15 +123,23 @@ def test_bootstrap_close_to_resampling_spread(spark):
     assert 0.005 < r["roc_auc_std"] < 0.05 and 0.001 < r["brier_score_std"] < 0.05
 
 
-def test_exact_quantiles_match_percentile_on_both_plans(spark):
+def test_exact_quantiles_match_sorted_values(spark):
+    """With heavy ties, values that single precision can't tell apart, odd numbers and a null group."""
+    import numpy as np
+
     from churnwise.operators.ordering import exact_quantiles
 
-    rng = random.Random(9)
-    rows = [("m" if i % 3 else "n", f"c{i}", rng.choice([0.1, 0.5, rng.random()]), 0) for i in range(900)]
-    df = scored(spark, rows)
-    qs = [0.0, 0.02, 0.25, 0.5, 0.75, 0.98, 1.0]
-    small = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "predicted_churn_probability", qs).collect()}
-    large = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "predicted_churn_probability", qs, max_rows=50).collect()}
-    assert small.keys() == large.keys() and len(small) == 14
-    for k in small:
-        assert small[k] == pytest.approx(large[k], abs=1e-12)
+    rng = np.random.default_rng(3)
+    groups = {
+        "ties": np.repeat([0.1, 0.30000000000000004, 5.0], [700, 2, 298]), "close": 1e6 + rng.random(501) * 1e-4, "one": np.array([-2.5]),
+        None: np.concatenate([rng.normal(size=300), [0.0, -0.0, 1e300, -1e300, 1e-320]]), "two": np.array([1.0, 2.0]),
+    }
+    rows = [(g, float(x)) for g, values in groups.items() for x in values] + [("ties", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.7, 0.75, 0.9, 1.0]
+    found = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "x", qs).collect()}
+    assert found.keys() == {(g, q) for g in groups for q in qs}
+    for (g, q), value in found.items():
+        assert value == pytest.approx(np.quantile(groups[g], q), rel=1e-12, abs=1e-300)
+    whole = [x for _, x in rows if x is not None]
+    assert exact_quantiles(df, [], "x", [0.5]).first()["value"] == pytest.approx(np.median(whole), rel=1e-12)
