@@ -9,16 +9,17 @@ always move together.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions.columns import clipped_log_loss, join_on_groups, ratio_or_zero
 from churnwise.operators.ordering import exact_quantiles, ranked
-from churnwise.session import ship_package
+from churnwise.session import freeze, ship_package
 
 Y = "actual_churn"
 P = "predicted_churn_probability"
@@ -276,75 +277,90 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str], lo: int = 5, hi: int =
     )
 
 
-def _uniform(*cols: Column, salt: int = 0) -> Column:
-    """A repeatable uniform number in (0, 1] from a hash of the given columns."""
-    bits = F.xxhash64(F.lit(salt), *cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
-    return (bits + F.lit(1.0)) / F.lit(float(1 << 53))
+def _score_runs(batches, rows: int = 1000):
+    """(group, frame) for consecutive rows of one group, at most ``rows`` at a time."""
+    for pdf in batches:
+        groups = pdf["_group"].to_numpy()
+        ends = [*(np.flatnonzero(groups[1:] != groups[:-1]) + 1), len(pdf)]
+        start = 0
+        for end in ends:
+            for at in range(start, end, rows):
+                yield groups[at], pdf.iloc[at:min(end, at + rows)]
+            start = end
 
 
-# Cells up to this many rows draw one exact Poisson(1) weight per row; larger
-# cells draw a single Poisson(c) weight by the normal approximation, whose
-# error is negligible at that size.
-EXACT_POISSON_LIMIT = 30
-
-
-def poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at ``u``, as one generated-code CASE chain."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k):
-        cdf += term
-        term /= (k + 1)
-        expr = F.when(u <= F.lit(cdf), F.lit(k)) if expr is None else expr.when(u <= F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(max_k))
-
-
-def poisson_draw(lam: Column, u: Column, u2: Column) -> Column:
-    """A Poisson(lam) draw: exact for lam = 1, round(lam + sqrt(lam) z) otherwise.
-
-    ``z`` is a Box-Muller normal from the uniforms ``u`` and ``u2``; callers
-    use the approximation only for large means.
-    """
-    lam = lam.cast("double")
-    z = F.sqrt(-2.0 * F.log(u)) * F.cos(2.0 * math.pi * u2)
-    approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(lam == 1.0, poisson_one(u)).otherwise(approx).cast("long")
+def _resampled(pdf, repeats: int) -> tuple[np.ndarray, np.ndarray]:
+    """Poisson weights (scores x repeats) of the positive and of the negative rows with each score."""
+    drawn = np.empty((2, len(pdf), repeats))
+    for i, (key, pos, neg) in enumerate(zip(pdf["_key"].to_numpy(), pdf["_pos"].to_numpy(), pdf["_neg"].to_numpy())):
+        drawn[:, i] = np.random.Generator(np.random.Philox(key=int(key) & (2 ** 64 - 1))).poisson([[pos], [neg]], (2, repeats))
+    return drawn[0], drawn[1]
 
 
 def bootstrap_std(scored: DataFrame, by: Sequence[str], repeats: int = 400, seed: int = 42, y: str = Y, p: str = P) -> DataFrame:
     """Sample standard deviation of ROC-AUC, average precision and Brier over resamples.
 
-    Resampling with replacement is replaced by independent Poisson(1) weights
-    per row (the distributed bootstrap). Rows of a group with the same score
-    and label are interchangeable, so they are first counted into cells. A
-    cell of at most 30 rows draws one Poisson(1) weight per row; a larger cell
-    draws a single Poisson(c) weight (their sum's distribution), so heavily
-    tied scores expand by cells, not rows. Draws come from a hash of seed,
-    replicate, cell and copy, so results repeat. Replicates holding one class
-    only are skipped.
+    Resampling with replacement is replaced by independent Poisson(1) weights per row (the distributed bootstrap). Rows
+    of a group with equal scores and labels get the sum of their weights in one draw. Draws depend on
+    seed, group and score alone, so results repeat.
+
+    Scores are sorted once, into slices that tasks walk through twice with an array of weights per score: first for the totals of
+    each slice, then for the metrics, which need the weights above each score. Only totals travel
+    in between: ``2 x repeats`` numbers for every slice and group. Resamples of one class only are skipped.
     """
     by = list(by)
-    cells = scored.groupBy(*by, F.col(p).alias(p), F.col(y).alias(y)).agg(F.count(F.lit(1)).alias("_c"))
-    # A replicate holds at most as many distinct scores as there are cells.
-    bound = cells.count()
-    small = F.col("_c") <= EXACT_POISSON_LIMIT
-    copies = cells.select(
-        *by, p, y, F.when(small, F.lit(1)).otherwise(F.col("_c")).alias("_lam"),
-        F.explode(F.sequence(F.lit(1), F.when(small, F.col("_c")).otherwise(F.lit(1)).cast("int"))).alias("_copy"),
-    )
-    reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("replicate")
-    expanded = copies.select(*by, p, y, "_lam", "_copy", reps)
-    ident = [F.lit(seed), F.col("replicate"), *[F.col(c).cast("string") for c in by], F.col(p), F.col(y), F.col("_copy")]
-    weighted = expanded.withColumn("_w", poisson_draw(F.col("_lam"), _uniform(*ident, salt=1), _uniform(*ident, salt=2)))
-    weighted = weighted.where(F.col("_w") > 0)
-    groups = [*by, "replicate"]
-    per_rep = ranking_metrics(weighted, groups, y, p, weight="_w", with_brier=True, group_rows=bound)
-    per_rep = per_rep.where(F.col("roc_auc").isNotNull())
-    return per_rep.groupBy(*by).agg(
-        F.stddev_samp("roc_auc").alias("roc_auc_std"),
-        F.stddev_samp("average_precision").alias("average_precision_std"),
-        F.stddev_samp("brier_score").alias("brier_score_std"),
+    spark = scored.sparkSession
+    ship_package(spark)
+    one = F.col(y) == 1
+    scores = scored.groupBy(F.to_json(F.struct(*by)).alias("_group"), F.col(p).cast("double").alias("_score")).agg(
+        F.count_if(one).alias("_pos"), F.count_if(~F.coalesce(one, F.lit(False))).alias("_neg"),
+    ).withColumn("_key", F.xxhash64(F.lit(seed), "_group", "_score"))
+    order = [F.col("_group").asc(), F.col("_score").desc()]
+    slices = freeze(scores.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id()))
+
+    def totals(batches):
+        found = {}
+        for group, pdf in _score_runs(batches):
+            weights = np.stack([w.sum(axis=0) for w in _resampled(pdf, repeats)])
+            key = (int(pdf["_slice"].iloc[0]), group)
+            found[key] = found.get(key, 0) + weights
+        for (at, group), weights in found.items():
+            yield pd.DataFrame({"_slice": [at], "_group": [group], "_weights": [weights.ravel()]})
+
+    above, before = {}, {}
+    for r in sorted(slices.mapInPandas(totals, "_slice int, _group string, _weights array<double>").collect(), key=lambda r: r["_slice"]):
+        if r["_group"] in above:
+            before[r["_slice"], r["_group"]] = above[r["_group"]]
+        above[r["_group"]] = above.get(r["_group"], 0) + np.array(r["_weights"]).reshape(2, repeats)
+    shared = spark.sparkContext.broadcast(before)
+
+    def metrics(batches):
+        running, sums = {}, {}
+        for group, pdf in _score_runs(batches):
+            pos, neg = _resampled(pdf, repeats)
+            if group not in running:
+                running[group] = shared.value.get((int(pdf["_slice"].iloc[0]), group), np.zeros((2, repeats)))
+                sums[group] = np.zeros((5, repeats))
+            cum_pos, cum_neg = running[group][0] + pos.cumsum(axis=0), running[group][1] + neg.cumsum(axis=0)
+            score = pdf["_score"].to_numpy()[:, None]
+            sums[group] += [
+                pos.sum(axis=0), neg.sum(axis=0), (neg * (cum_pos - pos / 2)).sum(axis=0),
+                (pos * cum_pos / np.maximum(cum_pos + cum_neg, 1)).sum(axis=0), (pos * (score - 1) ** 2 + neg * score ** 2).sum(axis=0),
+            ]
+            running[group] = np.stack([cum_pos[-1], cum_neg[-1]])
+        for group, values in sums.items():
+            yield pd.DataFrame({"_group": group, "_replicate": range(repeats), **dict(zip(("_p", "_n", "_auc", "_ap", "_brier"), values))})
+
+    parts = slices.mapInPandas(metrics, "_group string, _replicate int, _p double, _n double, _auc double, _ap double, _brier double")
+    whole = parts.groupBy("_group", "_replicate").agg(*[F.sum(c).alias(c) for c in ("_p", "_n", "_auc", "_ap", "_brier")])
+    spread = whole.where("_p > 0 AND _n > 0").groupBy("_group").agg(
+        F.stddev_samp(F.expr("_auc / (_p * _n)")).alias("roc_auc_std"),
+        F.stddev_samp(F.expr("_ap / _p")).alias("average_precision_std"),
+        F.stddev_samp(F.expr("_brier / (_p + _n)")).alias("brier_score_std"),
         F.count(F.lit(1)).alias("resamples_used"),
     )
+    named = F.from_json("_group", scored.select(*by).schema)
+    return spread.select(*[named[c].alias(c) for c in by], "roc_auc_std", "average_precision_std", "brier_score_std", "resamples_used")
 
 
 def evaluate(scored: DataFrame, t: float, by: Sequence[str], y: str = Y, p: str = P, group_rows: int | None = None) -> DataFrame:

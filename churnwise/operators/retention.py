@@ -189,3 +189,29 @@ def lift_by_decile(scored: DataFrame, by: Sequence[str], y: str = "actual_churn"
         F.try_divide(rate, F.when(overall != 0, overall)).alias("lift"),
         F.try_divide(F.sum("churners").over(w).cast("double"), F.when(F.col("_all") != 0, F.col("_all")).cast("double")).alias("captured_share"),
     )
+
+
+def campaign_effect(campaign: DataFrame, by: Sequence[str], customer_value: float = 200.0, contact_cost: float = 5.0) -> DataFrame:
+    """What contacting customers achieved, per group and risk tier, measured against customers left alone.
+
+    ``campaign`` has one row per customer with ``tier``, ``contacted`` (true, or false for the control group) and ``left`` (0 or 1). The
+    difference of the two churn rates comes with its 95% interval, as the share of would-be leavers saved and as net value per contact.
+    Every tier has a row; what needs the rate of an empty group is null.
+    """
+    tiers = campaign.sparkSession.createDataFrame([(t,) for _, t, _ in TIERS], "tier string")
+    groups = campaign.select(*by).distinct().crossJoin(F.broadcast(tiers))
+    counts = campaign.groupBy(*by, "tier").agg(
+        F.count_if("contacted").alias("contacted"), F.count_if(~F.col("contacted")).alias("controls"),
+        F.avg(F.when(F.col("contacted"), F.col("left"))).alias("contacted_churn_rate"),
+        F.avg(F.when(~F.col("contacted"), F.col("left"))).alias("control_churn_rate"),
+    )
+    a, b, difference = F.col("contacted_churn_rate"), F.col("control_churn_rate"), F.col("rate_difference")
+    margin = 1.96 * F.sqrt(a * (1 - a) / F.col("contacted") + b * (1 - b) / F.col("controls"))
+    full = join_on_groups(groups, counts, [*by, "tier"], "left").fillna(0, ["contacted", "controls"]).withColumn("rate_difference", b - a)
+    return full.select(
+        *by, "tier", "contacted", "controls", "contacted_churn_rate", "control_churn_rate", "rate_difference",
+        F.when(difference.isNotNull(), difference - margin).alias("difference_low"),
+        F.when(difference.isNotNull(), difference + margin).alias("difference_high"),
+        F.try_divide(difference, b).alias("save_rate"),
+        (customer_value * difference - contact_cost).alias("net_value_per_contact"),
+    )

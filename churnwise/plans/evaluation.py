@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import join_on_groups, ratio_or_zero
 from churnwise.ml.calibration import fit_sigmoid, sigmoid_table
 from churnwise.operators import metrics as M
 from churnwise.session import job_folder
@@ -231,3 +232,27 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     oof = oof_rows(spark, data_dir)
     fitted = fit_sigmoid(oof, ["model_name"], "predicted_churn_probability", "actual_churn")
     return sigmoid_table(spark, fitted, ["model_name"])
+
+
+# Customer columns whose groups a model should serve equally well.
+SUBGROUPS = ("gender", "SeniorCitizen", "Partner", "Dependents")
+
+
+def subgroup_performance(spark: SparkSession, data_dir: str, threshold: float = CAMPAIGN_THRESHOLD) -> DataFrame:
+    """Held-out quality of each model among men and women, seniors, and customers with partners or dependents.
+
+    Scored rows are read once and stacked, one row per attribute, so that all groups are measured together.
+    """
+    customers = read_table(spark, data_dir, "telco_customers").select("customerID", F.array(*[
+        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("group_value")) for c in SUBGROUPS
+    ]).alias("_groups"))
+    rows = test_rows(spark, data_dir).join(customers, "customerID").select("model_name", M.Y, M.P, F.inline("_groups"))
+    by = ["model_name", "attribute", "group_value"]
+    quality = M.evaluate(rows, threshold, by, group_rows=row_bound(spark, data_dir))
+    sizes = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(M.Y).cast("long").alias("churners"), F.avg(M.Y).alias("churn_rate"), F.avg(M.P).alias("mean_probability"),
+    )
+    return join_on_groups(sizes, quality, by).select(
+        *by, "customers", "churners", "churn_rate", "mean_probability", "brier_score", "roc_auc", "flagged_rate", "recall", "precision",
+        ratio_or_zero(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_positive_rate"),
+    )

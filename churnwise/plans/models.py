@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.functions.columns import blank_to_null_double
 from churnwise.ml.attribution import linear_attributions, mean_probability, permutation_auc
 from churnwise.ml.calibrated import fit_calibrated, load_bundle, save_bundle
 from churnwise.ml.learners import LogisticLearner
+from churnwise.ml.treeshap import explain_leaf_table
 from churnwise.operators import metrics as M
 from churnwise.operators.clean import member_dedupe
-from churnwise.operators.events import transactions_as_of
-from churnwise.operators.sampling import stratified_folds
-from churnwise.plans.training import KEY, P, SEED, train_baseline
+from churnwise.operators.events import subscriber_features, transactions_as_of
+from churnwise.operators.retention import expected_value, rank_by_risk
+from churnwise.operators.sampling import group_folds, stratified_folds
+from churnwise.plans.telco import raw_customers
+from churnwise.plans.training import KEY, P, SEED, train_baseline, train_subscriber_model
 from churnwise.session import job_folder
 from churnwise.sources.tables import TELCO_CUSTOMERS, read_path, read_table, write_table
 
@@ -99,3 +105,79 @@ def time_holdout_validation(spark: SparkSession, data_dir: str, output_path: str
     predicted = spark.read.parquet(os.path.join(home, "model", "holdout"))
     write_table(M.ranking_metrics(predicted, ["part"], y="churned", p=P, with_brier=True), os.path.join(home, "report"))
     return train.select(*columns, F.lit(None).cast("double").alias(P)).unionByName(predicted)
+
+
+def tree_attribution_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each input adds to every customer's log-odds of churn under the saved boosted trees (``boosted_tree_leaves``)."""
+    customers = raw_customers(spark, data_dir).withColumn("TotalCharges", F.coalesce(blank_to_null_double("TotalCharges"), F.lit(0.0)))
+    return explain_leaf_table(customers, read_table(spark, data_dir, "boosted_tree_leaves"), KEY)
+
+
+def unlabelled_subscriber_outreach(spark: SparkSession, data_dir: str, output_path: str | None = None, budget: float = 0.20) -> DataFrame:
+    """Score the subscribers whose outcome isn't known yet and mark the share with the highest risk for contact.
+
+    The model learns from the labelled subscribers. It is saved with the contact list (``contacts``) at ``output_path``, a fresh folder by
+    default, replacing earlier ones. Subscribers without payments or listening logs are scored too.
+    """
+    home = output_path or job_folder(spark, "unlabelled_subscriber_outreach")
+    train_subscriber_model(spark, data_dir, os.path.join(home, "model"))
+    model, _, _ = load_bundle(spark, os.path.join(home, "model"))
+    tables = [read_table(spark, data_dir, t) for t in ("subscriber_labels", "member_profiles", "payment_transactions", "user_logs")]
+    unknown = tables[1].where(F.col("msno").isNotNull()).select("msno").distinct().join(tables[0], "msno", "left_anti")
+    rows = subscriber_features(unknown.withColumn("is_churn", F.lit(None).cast("int")), *tables[1:])
+    scored = model.predict(rows).select("msno", "transaction_count", "log_row_count", P)
+    write_table(scored, os.path.join(home, "scores"))
+    scored = spark.read.parquet(os.path.join(home, "scores"))
+    contacts = max(1, math.floor(budget * scored.count() + 1e-9))
+    ranked = expected_value(rank_by_risk(scored, [], key="msno")).withColumn("is_contacted", F.col("risk_rank") <= contacts)
+    write_table(ranked.select("msno", "transaction_count", "log_row_count", P, "risk_rank", F.col("expected_value").alias("expected_net_value"), "is_contacted"), os.path.join(home, "contacts"))
+    return spark.read.parquet(os.path.join(home, "contacts"))
+
+
+FROZEN_ON = "2016-11-01"
+LEARNED_MONTHS = ("2015-07-01", "2016-09-01")
+WATCHED_MONTHS = ("2016-11-01", "2017-02-01")
+
+
+def _months(first: str, last: str) -> dict[str, str]:
+    return {str(d.date()): str(d.date()) for d in pd.date_range(first, last, freq="MS")}
+
+
+def calibration_monitoring(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Does the churn that a frozen model predicts for music subscribers still match what happens, month by month?
+
+    The model learns from memberships that ended in earlier months and is saved; each later month is scored with the saved one. The
+    scored subscribers (``scored``), the model and a reliability curve per month (``reliability``) are written to
+    ``output_path``, a fresh folder by default. Every watched month has a row. Without enough subscribers of both
+    outcomes to learn from, all that needs a probability is null.
+    """
+    home = output_path or job_folder(spark, "calibration_monitoring")
+    members, payments = read_table(spark, data_dir, "member_profiles"), read_table(spark, data_dir, "payment_transactions")
+    learned, watched = _months(*LEARNED_MONTHS), _months(*WATCHED_MONTHS)
+    write_table(ending_memberships(members, payments, learned | watched), os.path.join(home, "memberships"))
+    rows = spark.read.parquet(os.path.join(home, "memberships"))
+    train, test = rows.where(F.col("part").isin(*learned)), rows.where(F.col("part").isin(*watched))
+    outcomes = {r.churned: r["count"] for r in train.groupBy("churned").count().collect()}
+    if min(outcomes.get(0, 0), outcomes.get(1, 0)) < LEAST_OF_CLASS:
+        scored = test.select("part", "msno", "churned", F.lit(None).cast("double").alias(P))
+    else:
+        numeric = [c for c in rows.columns if c not in ("part", "msno", "expire_date", "churned", "gender")]
+        fitted = fit_calibrated(LogisticLearner(), group_folds(train, "msno", "churned", 5, SEED), numeric, ["gender"], "churned", "fold")
+        save_bundle(fitted, test.select("part", "msno", "churned"), os.path.join(home, "model"), {"seed": SEED, "frozen_on": FROZEN_ON})
+        model, _, _ = load_bundle(spark, os.path.join(home, "model"))
+        scored = model.predict(test).select("part", "msno", "churned", P)
+    write_table(scored, os.path.join(home, "scored"))
+    scored = spark.read.parquet(os.path.join(home, "scored"))
+    known = scored.where(F.col(P).isNotNull())
+    write_table(M.reliability_curve(known, ["part"], y="churned", p=P), os.path.join(home, "reliability"))
+
+    months = spark.createDataFrame([(m,) for m in watched], "part string")
+    counts = scored.groupBy("part").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.sum("churned").alias("churners"), F.avg("churned").alias("observed_churn_rate"),
+        F.avg(P).alias("mean_probability"), F.avg(F.pow(F.col(P) - F.col("churned"), 2)).alias("brier_score"),
+    )
+    auc = M.ranking_metrics(known, ["part"], y="churned", p=P).select("part", "roc_auc")
+    return months.join(counts, "part", "left").join(auc, "part", "left").select(
+        F.col("part").cast("date").alias("snapshot"), F.coalesce("subscribers", F.lit(0)).alias("subscribers"), F.coalesce("churners", F.lit(0)).alias("churners"),
+        "observed_churn_rate", "mean_probability", (F.col("mean_probability") - F.col("observed_churn_rate")).alias("calibration_gap"), "brier_score", "roc_auc",
+    )

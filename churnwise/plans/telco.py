@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions import fixed_model as FM
-from churnwise.functions.columns import churn_label
+from churnwise.functions.columns import blank_to_null_double, churn_label
 from churnwise.operators import clean, explain, features, profile, sampling
+from churnwise.operators.drift import column_drift
+from churnwise.operators.survival import survival_curve
 from churnwise.session import job_folder
+from churnwise.sources.requests import unpack_records
 from churnwise.sources.tables import read_table, write_table
 
 KEY = "customerID"
@@ -192,3 +195,32 @@ def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean probability with tenure or monthly charges forced to each of 18 grid values."""
     return explain.partial_dependence(raw_customers(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Expected revenue of every customer who has not left over the next twelve months.
+
+    It rests on how long customers with the same type of contract stayed. Their survival curves are written to ``output_path``
+    (a fresh job folder by default), replacing any earlier ones.
+    """
+    customers = labelled_customers(spark, data_dir).select(KEY, "Contract", "tenure", "MonthlyCharges", F.col("churn").alias("_left"))
+    curve = survival_curve(customers, "Contract", "tenure", "_left")
+    output_path = output_path or job_folder(spark, "customer_lifetime_value")
+    write_table(curve, output_path)
+    ahead = spark.read.parquet(output_path).select("Contract", F.col("month").alias("tenure"), "survival_ahead", "expected_months")
+    return customers.where("_left = 0").join(ahead, ["Contract", "tenure"]).select(
+        KEY, "Contract", "tenure", "MonthlyCharges", F.col("survival_ahead").alias("survival_12m"), "expected_months",
+        (F.col("expected_months") * F.col("MonthlyCharges")).alias("expected_revenue"),
+    )
+
+
+NUMERIC_INPUTS = ("SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges")
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the customers in scoring requests differ from the known customers, input by input."""
+    known = raw_customers(spark, data_dir)
+    inputs = [c for c in known.columns if c not in (KEY, "Churn")]
+    incoming = unpack_records(read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"]))
+    sides = [df.withColumn("TotalCharges", blank_to_null_double(F.col("TotalCharges").cast("string"))) for df in (known, incoming)]
+    return column_drift(*sides, [c for c in inputs if c in NUMERIC_INPUTS], [c for c in inputs if c not in NUMERIC_INPUTS])

@@ -174,28 +174,33 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, inner_folds: int = 5,
     return out
 
 
-def subscriber_model_training(spark: SparkSession, data_dir: str, output_path: str | None = None,
-                              features_path: str | None = None) -> DataFrame:
-    """Calibrated logistic baseline on subscriber features; per-class report over the holdout.
+def train_subscriber_model(spark: SparkSession, data_dir: str, output_path: str, features_path: str | None = None) -> DataFrame:
+    """Train the calibrated logistic baseline on subscriber features and save it with its scored holdout rows, which are returned.
 
-    The feature table is first written to ``features_path``; the model and its scored holdout rows are saved together at
-    ``output_path``. Both default to a fresh folder. All rows of a subscriber share a calibration fold.
+    The feature table is first written to ``features_path`` (a fresh folder by default). All rows of a subscriber share a calibration fold.
     """
-    home = output_path or job_folder(spark, "subscriber_model_training")
     feats = subscriber_jobs.subscriber_features(spark, data_dir, output_path=features_path)
     numeric = [c for c in feats.columns if c not in ("msno", "Churn", "gender")]
     split = stratified_split(feats, "msno", "Churn", 0.2, SEED)
     train = group_folds(split.where(F.col("split") == "train").drop("split"), "msno", "Churn", 5, SEED)
     test = split.where(F.col("split") == "test").drop("split")
     model = fit_calibrated(LogisticLearner(C=1.0), train, numeric, ["gender"], "Churn", "fold")
-    scored = model.predict(test).select("msno", "Churn", P)
-    save_bundle(model, scored, home, {"seed": SEED})
-    scored = spark.read.parquet(os.path.join(home, "holdout"))
+    save_bundle(model, model.predict(test).select("msno", "Churn", P), output_path, {"seed": SEED})
+    return spark.read.parquet(os.path.join(output_path, "holdout"))
+
+
+def subscriber_model_training(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                              features_path: str | None = None) -> DataFrame:
+    """Calibrated logistic baseline on subscriber features; per-class report over the saved holdout.
+
+    Model and holdout rows are saved together at ``output_path``, a fresh folder by default.
+    """
+    home = output_path or job_folder(spark, "subscriber_model_training")
+    scored = train_subscriber_model(spark, data_dir, home, features_path)
     report = M.classification_report(scored.withColumn("_g", F.lit(1)), 0.5, ["_g"], y="Churn", p=P)
     return report.select("label", "precision", "recall", "f1", "support")
 
 
-
 BENCHMARK_LEARNERS = (
     LogisticLearner(C=1.0),
     KernelSvmLearner(C=300.0, gamma=0.01),
