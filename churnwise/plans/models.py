@@ -128,7 +128,7 @@ def unlabelled_subscriber_outreach(spark: SparkSession, data_dir: str, output_pa
     scored = model.predict(rows).select("msno", "transaction_count", "log_row_count", P)
     write_table(scored, os.path.join(home, "scores"))
     scored = spark.read.parquet(os.path.join(home, "scores"))
-    contacts = max(1, math.floor(budget * scored.count() + 1e-9))
+    contacts = max(1, math.floor(budget * scored.count()))
     ranked = expected_value(rank_by_risk(scored, [], key="msno")).withColumn("is_contacted", F.col("risk_rank") <= contacts)
     write_table(ranked.select("msno", "transaction_count", "log_row_count", P, "risk_rank", F.col("expected_value").alias("expected_net_value"), "is_contacted"), os.path.join(home, "contacts"))
     return spark.read.parquet(os.path.join(home, "contacts"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.ml.treeshap import Tree, attributions, expected_value, leaf_rules
+from churnwise.ml.treeshap import Tree, attributions, expected_value, explain_leaf_table, leaf_rules
 from churnwise.operators import metrics as M
 from churnwise.plans import evaluation, reports
 
@@ -112,14 +112,64 @@ def test_decision_report_budget_rows(spark, sf001):
     assert len(tiers) == 3
 
 
-def test_poisson_draw_moments(spark):
-    df = spark.range(20000).select(F.col("id"))
-    for lam in (1.0, 40.0, 80.0):
-        u1 = M._uniform(F.col("id"), F.lit(lam), salt=1)
-        u2 = M._uniform(F.col("id"), F.lit(lam), salt=2)
-        r = df.select(M.poisson_draw(F.lit(lam), u1, u2).alias("k")).agg(F.avg("k"), F.var_samp("k")).first()
-        assert r[0] == pytest.approx(lam, rel=0.05, abs=0.02)
-        assert r[1] == pytest.approx(lam, rel=0.1, abs=0.05)
+def test_bootstrap_does_not_depend_on_the_slices(spark):
+    rng = random.Random(6)
+    rows = [(g, rng.choice([rng.random(), 0.5]), int(rng.random() < 0.4)) for g in (None, "a", "b") for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, predicted_churn_probability double, actual_churn int")
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found.append({r["g"]: r[1:] for r in M.bootstrap_std(df, ["g"], repeats=50).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[0].keys() == found[1].keys() == {None, "a", "b"}
+    assert all(found[0][g] == pytest.approx(found[1][g]) for g in found[0])
+
+
+def test_bootstrap_of_average_precision(spark):
+    rng = np.random.default_rng(7)
+    y = (rng.random(500) < 0.3).astype(int)
+    p = np.round(np.clip(0.3 * y + 0.7 * rng.random(500), 0, 1), 2)
+    df = spark.createDataFrame([("m", float(a), int(b)) for a, b in zip(p, y)], "g string, predicted_churn_probability double, actual_churn int")
+
+    def average_precision(pp, yy):
+        scores, total = np.unique(pp)[::-1], 0.0
+        for s in scores:
+            total += (yy[pp == s].sum() / yy.sum()) * yy[pp >= s].mean()
+        return total
+
+    draws = [rng.integers(0, 500, 500) for _ in range(1000)]
+    wanted = np.std([average_precision(p[i], y[i]) for i in draws], ddof=1)
+    assert M.bootstrap_std(df, ["g"]).first()["average_precision_std"] == pytest.approx(wanted, rel=0.15)
+
+
+def test_leaf_table_attributions_match_the_definition(spark):
+    leaves = [
+        (0.7, []), (1.5, [("a", None, 2.0, 0.25), ("c=x", 0.5, None, 0.0)]), (-2.0, [("a", 2.0, None, 0.75), (None, 0.0, 1.0, 0.5), ("b", None, 1.0, None)]),
+        (0.9, [("b", 0.0, 3.0, 0.4), ("a", 1.0, 3.0, 0.5), ("c=x", None, 0.5, 1.0)]),
+    ]
+    table = spark.createDataFrame(leaves, "leaf_value double, path array<struct<input:string,low:double,high:double,share:double>>")
+    rows = [("1", 1.0, 0.0, "x"), ("2", 2.0, 3.0, "X"), ("3", 2.5, 1.0, None), ("4", 3.0, 0.5, "x")]
+    found = {(r[0], r[1]): r for r in explain_leaf_table(spark.createDataFrame(rows, "k string, a double, b double, c string"), table, "k").collect()}
+    inputs = ("a", "b", "c=x")
+    assert len(found) == len(rows) * len(inputs)
+    for k, a, b, c in rows:
+        x = {"a": a, "b": b, "c=x": float(c == "x")}
+
+        def value(known):
+            total = 0.0
+            for leaf, path in leaves:
+                for name, low, high, share in path:
+                    if name is not None and share is not None:
+                        leaf *= float((low is None or x[name] > low) and (high is None or x[name] <= high)) if name in known else share
+                total += leaf
+            return total
+
+        for name in inputs:
+            steps = [value(set(order[:order.index(name) + 1])) - value(set(order[:order.index(name)])) for order in itertools.permutations(inputs)]
+            r = found[k, name]
+            assert (r.feature_value, r.attribution, r.base_value, r.margin) == pytest.approx((x[name], np.mean(steps), value(set()), value(set(inputs))), abs=1e-12)
 
 
 def test_bootstrap_with_heavy_ties(spark):

@@ -136,3 +136,39 @@ def test_memberships_are_judged_by_what_was_known(spark, sf001, tmp_path):
     again = {r.msno: r.predicted_churn_probability for r in models.time_holdout_validation(spark, str(tmp_path)).where("part = 'test'").collect()}
     first = {r.msno: r.predicted_churn_probability for r in found if r.part == "test"}
     assert again.keys() == first.keys() and all(again[k] == pytest.approx(p, abs=1e-9) for k, p in first.items())
+
+
+def test_only_subscribers_without_outcome_are_contacted(spark, sf001, tmp_path):
+    found = models.unlabelled_subscriber_outreach(spark, sf001, str(tmp_path)).collect()
+    labelled = {r.msno for r in read_table(spark, sf001, "subscriber_labels").collect()}
+    profiles = {r.msno for r in read_table(spark, sf001, "member_profiles").collect()}
+    assert sorted(r.msno for r in found) == sorted(profiles - labelled)
+    found.sort(key=lambda r: r.risk_rank)
+    assert [r.risk_rank for r in found] == list(range(1, len(found) + 1))
+    assert [r.msno for r in found] == [r.msno for r in sorted(found, key=lambda r: (-r.predicted_churn_probability, r.msno))]
+    assert sum(r.is_contacted for r in found) == max(1, len(found) // 5) and found[0].is_contacted
+    assert all(r.expected_net_value == pytest.approx(50 * r.predicted_churn_probability - 5) for r in found)
+
+
+def test_a_frozen_model_is_watched_month_by_month(spark, sf001, tmp_path):
+    found = {str(r.snapshot): r for r in models.calibration_monitoring(spark, sf001, f"{tmp_path}/all").collect()}
+    assert sorted(found) == ["2016-11-01", "2016-12-01", "2017-01-01", "2017-02-01"]
+    scored = spark.read.parquet(f"{tmp_path}/all/scored").toPandas()
+    for month, rows in scored.groupby("part"):
+        r, p, y = found[month], rows["predicted_churn_probability"], rows["churned"]
+        assert (r.subscribers, r.churners) == (len(rows), y.sum())
+        assert (r.calibration_gap, r.brier_score) == pytest.approx((p.mean() - y.mean(), ((p - y) ** 2).mean()))
+
+    # What is paid after the model was frozen changes neither the model nor the first month's probabilities.
+    read_table(spark, sf001, "member_profiles").write.parquet(f"{tmp_path}/member_profiles.parquet")
+    read_table(spark, sf001, "payment_transactions").where("transaction_date < 20161101").write.parquet(f"{tmp_path}/payment_transactions.parquet")
+    models.calibration_monitoring(spark, str(tmp_path), f"{tmp_path}/early")
+    first = [spark.read.parquet(f"{tmp_path}/{run}/scored").where("part = '2016-11-01'").toPandas().set_index("msno")["predicted_churn_probability"] for run in ("all", "early")]
+    assert len(first[0]) == len(first[1]) and (first[0] - first[1]).abs().max() < 1e-9
+
+
+def test_months_without_subscribers_are_shown(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "member_profiles").write.parquet(f"{tmp_path}/member_profiles.parquet")
+    read_table(spark, sf0001, "payment_transactions").limit(0).write.parquet(f"{tmp_path}/payment_transactions.parquet")
+    found = models.calibration_monitoring(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r[1:]) for r in found] == [(0, 0, None, None, None, None, None)] * 4
