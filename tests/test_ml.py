@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnwise.ml.calibrated import design, fit_calibrated, fit_plain, load_bundle, save_bundle
 from churnwise.ml.calibration import fit_sigmoid
 from churnwise.ml.learners import LogisticLearner
+from churnwise.ml.mlp import MlpLearner, forward
 from churnwise.operators import metrics as M
 
 
@@ -129,3 +131,17 @@ def test_random_search_ranks_by_mean_fold_precision(spark):
     assert best["rank"] == 1 and all(0 <= r["std_average_precision"] < 0.3 for r in out)
     assert sample_settings("random_forest", 5) == sample_settings("random_forest", 5)
     assert all(s["max_depth"] <= 30 for s in sample_settings("random_forest", 50))
+
+
+def test_network_learns_what_a_line_cannot(spark):
+    rng = np.random.default_rng(3)
+
+    def draw(n):
+        x = rng.uniform(-1, 1, (n, 2))
+        return x, (x[:, 0] > 0) ^ (x[:, 1] > 0)
+
+    x, y = draw(1600)
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, label double")
+    model = MlpLearner(hidden=(32,), learning_rate=1e-2, epochs=40).fit(rows.select(array_to_vector("x").alias("features"), "label"))
+    x, y = draw(1000)
+    assert ((forward(model.params, x) > 0) == y).mean() > 0.93
