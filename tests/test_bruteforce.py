@@ -209,3 +209,13 @@ def test_permutation_repeats_and_merged_reliability_edges(spark, sf001):
     plain = M.reliability_curve(df, ["g"]).count()
     merged = M.reliability_curve(df, ["g"], merge_duplicates=True).collect()
     assert sum(r["rows"] for r in merged) == 100 and len(merged) <= plain
+
+
+def test_attributions_of_many_rows_are_shared_out(spark):
+    """A table read as one partition, as a small file is."""
+    test = "struct<input: string, low: double, high: double, share: double>"
+    leaves = spark.createDataFrame([(1.0, [("a", None, 0.5, 0.25)]), (3.0, [("a", 0.5, None, 0.75)])], f"leaf_value double, path array<{test}>")
+    rows = spark.range(50_000).selectExpr("CAST(id AS string) AS key", "id % 2 AS a").coalesce(1)
+    found = explain_leaf_table(rows, leaves, "key").groupBy(F.spark_partition_id()).agg(F.count("key").alias("n"), F.min("attribution").alias("low"), F.max("attribution").alias("high")).collect()
+    assert sum(r.n for r in found) == 50_000 and max(r.n for r in found) < 25_000
+    assert {(r.low, r.high) for r in found} == {(-1.5, 0.5)}
