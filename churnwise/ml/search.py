@@ -86,8 +86,9 @@ def random_search(spark: SparkSession, train: DataFrame, numeric, categorical, l
         preps[k] = fit_preprocessor(train.where(F.col(fold) != k), numeric, categorical, scale_numeric=learner.scale)
     designs = {}
     for k in folds:
-        fit_df = cached_design(design(train.where(F.col(fold) != k), preps[k], label, weighted=BASE_LEARNERS[family].weighted))
-        held = cached_design(design(train.where(F.col(fold) == k), preps[k], label))
+        learner, fit_rows, held_rows = BASE_LEARNERS[family], train.where(F.col(fold) != k), train.where(F.col(fold) == k)
+        fit_df = cached_design(design(fit_rows, preps[k], label, weighted=learner.weighted), fit_rows.count(), learner.rows_per_task)
+        held = cached_design(design(held_rows, preps[k], label), held_rows.count(), learner.rows_per_task)
         designs[k] = (fit_df, held)
 
     def run(task):

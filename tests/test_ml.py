@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from churnwise.ml.calibrated import design, fit_calibrated, fit_plain, load_bundle, save_bundle
+from churnwise.ml.calibrated import cached_design, design, fit_calibrated, fit_plain, load_bundle, save_bundle
 from churnwise.ml.calibration import fit_sigmoid
 from churnwise.ml.learners import LogisticLearner
 from churnwise.ml.mlp import MlpLearner, forward
@@ -145,3 +145,21 @@ def test_network_learns_what_a_line_cannot(spark):
     model = MlpLearner(hidden=(32,), learning_rate=1e-2, epochs=40).fit(rows.select(array_to_vector("x").alias("features"), "label"))
     x, y = draw(1000)
     assert ((forward(model.params, x) > 0) == y).mean() > 0.93
+
+
+def test_training_rows_are_spread_evenly(spark):
+    """A table read as one partition, as a small file is."""
+    rows = spark.range(10_000).selectExpr("id", "array(id / 10000D, 1D) AS x", "CAST(id % 2 AS double) AS label").coalesce(1)
+    sizes = [r["count"] for r in cached_design(rows, 10_000, 2_500).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 3_000
+
+
+def test_network_trains_in_several_parts(spark):
+    class Small(MlpLearner):
+        rows_per_task = 500
+
+    rng = np.random.default_rng(4)
+    x = rng.uniform(-1, 1, (2_000, 2))
+    rows = spark.createDataFrame([(a.tolist(), float(a[0] > a[1])) for a in x], "x array<double>, label double").coalesce(1)
+    model = Small(hidden=(8,), learning_rate=1e-2, epochs=20).fit(rows.select(array_to_vector("x").alias("features"), "label"))
+    assert ((forward(model.params, x) > 0) == (x[:, 0] > x[:, 1])).mean() > 0.95
