@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from churnwise.session import freeze, ship_package
 
 KINDS = ("email", "ip", "card", "phone", "number", "address")
-SAMPLE_ROWS = 20_000
 PRECISION = 0.95
 TREES, DEPTH = 10, 3
 
@@ -172,24 +171,24 @@ def _training_rows(batches):
         yield pa.RecordBatch.from_pydict({"features": pa.array(features, pa.list_(pa.float64())), "label": pa.array(label, pa.float64()), "kept": pa.array(kept, pa.bool_())})
 
 
-def fit_trees(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Trees | None:
-    """Trees for the proposals in at most ``sample_rows`` texts, those with the smallest hashes of their ids.
+def fit_trees(docs: DataFrame) -> Trees | None:
+    """Trees for the proposals in all texts.
 
     Proposals that the checks confirm are examples of personal data, and so are the same addresses and numbers :func:`rewritten`.
-    A quarter of the texts is kept from the trees, to set the threshold on.
+    A quarter of the texts is kept from the trees, to set the threshold on. Examples with the same features are counted and
+    learned as one with that weight.
     None if the checks confirm all of the proposals or none, or there are too few to learn from.
     """
     ship_package(docs.sparkSession)
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id").select("text")
-    rows = freeze(texts.mapInArrow(_training_rows, "features array<double>, label double, kept boolean").coalesce(4))
+    examples = docs.select("text").where(F.col("text").isNotNull()).mapInArrow(_training_rows, "features array<double>, label double, kept boolean")
+    rows = freeze(examples.groupBy("features", "label", "kept").agg(F.count(F.lit(1)).cast("double").alias("n")))
     rows = rows.withColumn("vector", array_to_vector("features"))
     counts = {(r.kept, r.label): r["count"] for r in rows.groupBy("kept", "label").count().collect()}
     if min(counts.get((kept, label), 0) for kept in (True, False) for label in (0.0, 1.0)) < 1:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(rows.where(~F.col("kept")))
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(rows.where(~F.col("kept")))
     level = F.round(vector_to_array("probability")[1], 2)
-    levels = model.transform(rows.where("kept")).groupBy(level.alias("level")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("level")).collect()
+    levels = model.transform(rows.where("kept")).groupBy(level.alias("level")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
     threshold, right, total = 2.0, 0.0, 0
     for row in levels:
         right, total = right + row.right, total + row.n

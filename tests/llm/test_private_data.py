@@ -50,6 +50,15 @@ def test_trees_add_rewritten_forms(spark):
     assert added == {"someone [at] server [dot] example", "(49) 555 010 0199"}
 
 
+def test_trees_learn_from_every_text(spark):
+    rng = random.Random(9)
+    # Few texts have personal data, and none of those has an id.
+    rows = [(i, f"order {digits(rng, 7, 11)}") for i in range(300)] + [(None, line(rng)) for _ in range(300)]
+    trees = fit_trees(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "ask someone [at] server [dot] example or call"
+    assert {text[s.start : s.end] for s in find_spans(text, trees)[1]} == {"someone [at] server [dot] example"}
+
+
 def test_long_texts_full_of_personal_data(spark):
     rng = random.Random(8)
     rows = [(i, line(rng)) for i in range(400)]
