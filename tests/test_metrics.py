@@ -143,3 +143,17 @@ def test_exact_quantiles_match_sorted_values(spark):
         assert value == pytest.approx(np.quantile(groups[g], q), rel=1e-12, abs=1e-300)
     whole = [x for _, x in rows if x is not None]
     assert exact_quantiles(df, [], "x", [0.5]).first()["value"] == pytest.approx(np.median(whole), rel=1e-12)
+
+
+def test_ranks_of_a_large_group_are_shared_out(spark):
+    rows = spark.range(700_000).withColumn("g", F.lit(1))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # else these narrow rows are put together again
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        ranks = ranked(rows, ["g"], [F.col("id").asc()], "rk")
+        found = ranks.groupBy(F.spark_partition_id()).agg(F.count("id").alias("n"), F.count_if(F.col("rk") != F.col("id") + 1).alias("wrong")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sum(r.n for r in found) == 700_000 and max(r.n for r in found) < 700_000
+    assert sum(r.wrong for r in found) == 0
