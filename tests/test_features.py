@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import churn_label
 from churnwise.operators import features as FE
+from churnwise.operators.ordering import exact_quantiles
 from churnwise.plans import telco
 
 
@@ -83,3 +84,9 @@ def test_a_column_may_have_any_number_of_levels(spark):
     assert found.count() == 3000 * 1501
     ones = {r.key: (r.feature, r.feature_index) for r in found.where("value = 1 AND feature LIKE 'cat%'").collect()}
     assert ones == {k: (f"cat__wide_{v or 'v0000'}", 1 + int((v or "v0000")[1:])) for k, _, v, _ in rows}
+
+
+def test_quantiles_are_counted_without_sorting_rows(spark):
+    rows = spark.range(1_000).selectExpr("id % 3 AS g", "CAST(id % 50 AS double) AS v")
+    plan = exact_quantiles(rows, ["g"], "v", [0.25, 0.5])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
