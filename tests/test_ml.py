@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.ml.calibrated import cached_design, design, fit_calibrated, fit_plain, load_bundle, save_bundle
 from churnwise.ml.calibration import fit_sigmoid
-from churnwise.ml.learners import LogisticLearner
+from churnwise.ml.learners import KernelSvmLearner, LogisticLearner
 from churnwise.ml.mlp import MlpLearner, forward
 from churnwise.operators import metrics as M
 
@@ -163,3 +163,17 @@ def test_network_trains_in_several_parts(spark):
     rows = spark.createDataFrame([(a.tolist(), float(a[0] > a[1])) for a in x], "x array<double>, label double").coalesce(1)
     model = Small(hidden=(8,), learning_rate=1e-2, epochs=20).fit(rows.select(array_to_vector("x").alias("features"), "label"))
     assert ((forward(model.params, x) > 0) == (x[:, 0] > x[:, 1])).mean() > 0.95
+
+
+def test_kernel_svm_scores_without_passing_mapped_rows_on(spark):
+    rng = np.random.default_rng(6)
+    x = rng.uniform(-1, 1, (1_500, 2))
+    y = (x ** 2).sum(axis=1) < 0.6
+    rows = spark.createDataFrame([(a.tolist(), float(b), 1.0) for a, b in zip(x, y)], "x array<double>, label double, weight double")
+    rows = rows.withColumn("features", array_to_vector("x")).coalesce(1).cache()
+    learner = KernelSvmLearner(gamma=1.0, components=50, max_iter=30)
+    model = learner.fit(learner.prepare(rows))
+    scored = learner.score(model, learner.prepare(rows), "margin")
+    found = scored.collect()
+    assert np.mean([(r["margin"] > 0) == r["label"] for r in found]) > 0.95
+    assert len(found[0]["features"]) == 2
