@@ -154,6 +154,12 @@ def test_training_rows_are_spread_evenly(spark):
     assert len(sizes) == 4 and max(sizes) < 3_000
 
 
+def test_few_training_rows_are_still_computed_in_several_tasks(spark):
+    rows = spark.range(0, 1_000, 1, 8).withColumn("task", F.spark_partition_id())
+    packed = cached_design(rows, 1_000, 2_500)
+    assert packed.rdd.getNumPartitions() == 1 and packed.select("task").distinct().count() == 8
+
+
 def test_network_trains_in_several_parts(spark):
     class Small(MlpLearner):
         rows_per_task = 500
